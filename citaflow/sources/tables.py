@@ -35,10 +35,10 @@ class Store:
     its exchange.
     """
 
-    def __init__(self, spark: SparkSession, location: str, **overrides: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.location = location
-        self._cache: dict[str, DataFrame] = dict(overrides)
+        self.location = root
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -52,7 +52,7 @@ class Store:
         """A copy where some tables are replaced, e.g. by a job's new state."""
         merged = dict(self._cache)
         merged.update(tables)
-        return Store(self.spark, self.location, **merged)
+        return Store(self.spark, self.location, merged)
 
 
 def read_tables(spark: SparkSession, location: str) -> Store:
