@@ -48,16 +48,20 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     after the last one it fills up to closing.  The cursor before a row is
     the larger of opening and the running maximum of earlier ends, so one
     window function over (keys, day) replaces the loop.  The window reuses
-    the join's partitioning on (keys, day): no extra shuffle.  ``join_keys``
+    the join's partitioning on (keys, day): no extra shuffle.  Without
+    ``clamp`` intervals starting after closing still stop the cursor, so
+    slots may run past closing before them.  ``join_keys``
     (default ``keys``) names the columns shared with ``busy_days``; the other
     keys ride along from ``windows``.
     """
     part = keys + ["day"]
     on = (join_keys or keys) + ["day"]
+    overlap = [F.col("b.end_ts") > F.col("w.open_ts")]
+    if clamp:
+        overlap.append(F.col("b.start_ts") < F.col("w.close_ts"))
     joined = windows.alias("w").join(
         busy_days.alias("b"),
-        [F.col(f"w.{k}") == F.col(f"b.{k}") for k in on]
-        + [F.col("b.start_ts") < F.col("w.close_ts"), F.col("b.end_ts") > F.col("w.open_ts")],
+        [F.col(f"w.{k}") == F.col(f"b.{k}") for k in on] + overlap,
         "left",
     ).select(*[F.col(f"w.{k}") for k in part], "w.open_ts", "w.close_ts",
              "b.start_ts", "b.end_ts")
