@@ -145,3 +145,44 @@ def slot_supply_by_clinic_day(spark: SparkSession, data_dir: str, first: date =
             .select("clinic_id", "day", "doctors",
                     F.coalesce("free_slots", F.lit(0)).alias("free_slots"),
                     F.coalesce("doctors_with_slots", F.lit(0)).alias("doctors_with_slots")))
+
+
+# Reference SQL (DuckDB dialect) for the calendar parsing and current state.
+_INTERVALS_CTE = """
+WITH v AS (SELECT DISTINCT ON (calendar_id, id, updated) * FROM calendar_events),
+parsed AS (
+  SELECT calendar_id, id AS event_id, updated, summary, description, status,
+         CASE WHEN "start".dateTime IS NOT NULL
+              THEN CAST(timezone('UTC', try_cast("start".dateTime AS TIMESTAMPTZ)) - INTERVAL 6 HOUR AS TIMESTAMP)
+              ELSE CAST(try_strptime("start"."date", '%Y-%m-%d') AS TIMESTAMP) END AS start_ts,
+         CASE WHEN "end".dateTime IS NOT NULL
+              THEN CAST(timezone('UTC', try_cast("end".dateTime AS TIMESTAMPTZ)) - INTERVAL 6 HOUR AS TIMESTAMP)
+              ELSE CAST(try_strptime("end"."date", '%Y-%m-%d') AS TIMESTAMP) END AS end_ts,
+         ("start".dateTime IS NULL AND "start"."date" IS NOT NULL) AS all_day
+  FROM v),
+current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY calendar_id, event_id ORDER BY updated DESC) AS rk
+                 FROM parsed) WHERE rk = 1 AND status <> 'cancelled')
+"""
+
+CALENDAR_INTERVALS_SQL = _INTERVALS_CTE + """
+SELECT calendar_id, event_id, updated, start_ts, end_ts, all_day,
+       coalesce(end_ts > start_ts, false) AS valid, status
+FROM parsed
+"""
+
+CURRENT_CALENDAR_EVENTS_SQL = _INTERVALS_CTE + """
+SELECT calendar_id, event_id, summary, description, start_ts, end_ts, all_day, status, updated
+FROM current
+"""
+
+BUSY_INTERVALS_SQL = _INTERVALS_CTE + """
+SELECT calendar_id, start_ts, end_ts, count(*) AS events
+FROM current WHERE end_ts > start_ts GROUP BY calendar_id, start_ts, end_ts
+"""
+
+EVENTS_IN_WINDOW_SQL = _INTERVALS_CTE + """
+SELECT calendar_id, event_id, start_ts, end_ts, summary, description
+FROM current
+WHERE end_ts > start_ts AND start_ts < TIMESTAMP '2026-03-29 12:00:00' AND end_ts > TIMESTAMP '2026-03-13 12:00:00'
+"""

@@ -46,3 +46,21 @@ def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("created_at").alias("last_at"),
         F.count(F.when((F.col("type") == "ai") & F.col("text").startswith(CONFIRMATION_PREFIX), 1))
         .alias("confirmations"))
+
+
+# Reference SQL (DuckDB dialect) for the per-session summary.
+SESSION_OUTCOMES_SQL = """
+WITH m AS (
+  SELECT session_id, created_at,
+         CASE WHEN json_valid(message) THEN json_extract_string(message, '$.type') END AS type,
+         CASE WHEN json_valid(message) THEN coalesce(json_extract_string(message, '$.text'),
+                                                    json_extract_string(message, '$.content')) END AS text
+  FROM chat_history)
+SELECT session_id, count(*) AS messages,
+       count(*) FILTER (WHERE type = 'human') AS human,
+       count(*) FILTER (WHERE type = 'ai') AS ai,
+       min(created_at) AS first_at, max(created_at) AS last_at,
+       count(*) FILTER (WHERE type = 'ai' AND starts_with(text, 'Confirmación: Cita agendada para el'))
+         AS confirmations
+FROM m GROUP BY session_id
+"""

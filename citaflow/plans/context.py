@@ -233,3 +233,94 @@ def register_sql(spark: SparkSession, data_dir: str) -> list[str]:
         "(SELECT max_by(id, struct(updated_at, id)) FROM patient p "
         "WHERE p.phone_number_str = phone AND p.first_name = first AND p.last_name = last)")
     return names + [CONTEXT_VIEW]
+
+
+# Reference SQL (DuckDB dialect) stating what the flat context reports return.
+_CONTEXT_CTE = """
+WITH mb AS (
+  SELECT clinic_id, arg_min(id, id) AS branch_id, arg_min(branch_name, id) AS branch_name,
+         arg_min(location_id, id) AS location_id
+  FROM clinic_branch GROUP BY clinic_id),
+ctx AS (
+  SELECT c.id AS clinic_id, c.clinic_name, c.phone_number AS clinic_phone, mb.branch_id,
+         mb.branch_name, l.city
+  FROM clinic c JOIN mb ON mb.clinic_id = c.id LEFT JOIN location l ON l.id = mb.location_id
+  WHERE c.status = 'active')
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'patient' AS table_name, count(*) AS rows FROM patient
+UNION ALL SELECT 'appointment', count(*) FROM appointment
+UNION ALL SELECT 'clinic', count(*) FROM clinic
+"""
+
+BRANCH_COUNTS_SQL = """
+SELECT c.id AS clinic_id, c.clinic_name, count(b.id) AS branches
+FROM clinic c LEFT JOIN clinic_branch b ON b.clinic_id = c.id
+GROUP BY c.id, c.clinic_name
+"""
+
+MAIN_BRANCH_SQL = """
+SELECT clinic_id, arg_min(id, id) AS branch_id, arg_min(branch_name, id) AS branch_name,
+       arg_min(branch_phone_number, id) AS branch_phone_number,
+       arg_min(location_id, id) AS location_id, count(*) AS branches
+FROM clinic_branch GROUP BY clinic_id
+"""
+
+CONTEXT_SUMMARY_SQL = _CONTEXT_CTE + """
+SELECT count(*) AS total_rows, count(DISTINCT clinic_phone) AS distinct_phones,
+       count(DISTINCT city) AS distinct_cities FROM ctx
+"""
+
+CONTEXT_COMPLETENESS_SQL = _CONTEXT_CTE + """
+SELECT clinic_id, clinic_name,
+       EXISTS (SELECT 1 FROM clinic_working_hours h WHERE h.clinic_id = ctx.clinic_id) AS has_hours,
+       EXISTS (SELECT 1 FROM doctor d WHERE d.clinic_id = ctx.clinic_id) AS has_doctors,
+       false AS has_questions
+FROM ctx
+"""
+
+CONTEXT_BY_PHONE_SQL = _CONTEXT_CTE + """
+SELECT DISTINCT s.whatsapp_phone AS phone, ctx.clinic_id, ctx.clinic_name, ctx.branch_name, ctx.city
+FROM crm_clinic_sheet s JOIN ctx ON ctx.clinic_phone = s.whatsapp_phone
+WHERE s.whatsapp_phone <> ''
+"""
+
+DOCTOR_ROSTER_SQL = _CONTEXT_CTE + """
+SELECT ctx.clinic_id, ctx.clinic_name,
+       coalesce(string_agg('Dr. ' || d.first_name || ' ' || d.last_name || ' - General', chr(10)
+                           ORDER BY d.id), '') AS roster,
+       CAST(count(d.id) AS INTEGER) AS doctor_count
+FROM ctx LEFT JOIN doctor d ON d.clinic_id = ctx.clinic_id
+GROUP BY ctx.clinic_id, ctx.clinic_name
+"""
+
+LIST_HOURS_SQL = _CONTEXT_CTE + """
+SELECT ctx.clinic_id, ctx.clinic_name,
+       CAST(row_number() OVER (PARTITION BY h.clinic_id ORDER BY h.day_of_week, h.id) AS INTEGER) AS pos,
+       h.day_of_week,
+       CASE h.day_of_week WHEN 1 THEN 'Lunes' WHEN 2 THEN 'Martes' WHEN 3 THEN 'Miércoles'
+         WHEN 4 THEN 'Jueves' WHEN 5 THEN 'Viernes' WHEN 6 THEN 'Sábado' WHEN 7 THEN 'Domingo' END
+         AS day_name,
+       h.opening_time, h.closing_time
+FROM ctx JOIN clinic_working_hours h ON h.clinic_id = ctx.clinic_id
+"""
+
+LIST_DOCTOR_SPECIALTIES_SQL = _CONTEXT_CTE + """
+SELECT ctx.clinic_id, ctx.clinic_name, d.id AS doctor_id, d.first_name || ' ' || d.last_name AS full_name,
+       CAST(NULL AS VARCHAR) AS specialty_name, CAST(NULL AS BOOLEAN) AS is_primary
+FROM ctx JOIN doctor d ON d.clinic_id = ctx.clinic_id
+"""
+
+OPEN_STATUS_BY_DATE_SQL = _CONTEXT_CTE + """
+, days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY))
+                       AS DATE) AS day),
+first_hours AS (SELECT clinic_id, day_of_week, min(id) AS id, arg_min(opening_time, id) AS opening_time,
+                       arg_min(closing_time, id) AS closing_time
+                FROM clinic_working_hours GROUP BY clinic_id, day_of_week)
+SELECT ctx.clinic_id, days.day,
+       CASE WHEN h.id IS NULL THEN 'Cerrado' ELSE 'Abierto' END AS status,
+       h.opening_time, h.closing_time
+FROM ctx CROSS JOIN days
+LEFT JOIN first_hours h ON h.clinic_id = ctx.clinic_id AND h.day_of_week = isodow(days.day)
+"""

@@ -101,3 +101,17 @@ def sync_crm(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF
     stages nothing."""
     outcome, _ = run_sync(spark, data_dir, as_of)
     return outcome
+
+
+# Reference SQL (DuckDB dialect) for the CRM diff reports.
+KNOWN_CLINIC_NAMES_SQL = """
+SELECT clinic_name, count(*) AS clinics FROM clinic GROUP BY clinic_name
+"""
+
+UNKNOWN_CRM_CLINICS_SQL = """
+SELECT 'clinic' AS sheet, sheet_row, clinic_name FROM crm_clinic_sheet s
+WHERE NOT EXISTS (SELECT 1 FROM clinic c WHERE c.clinic_name = s.clinic_name)
+UNION ALL
+SELECT 'doctor' AS sheet, sheet_row, clinic_name FROM crm_doctor_sheet s
+WHERE NOT EXISTS (SELECT 1 FROM clinic c WHERE c.clinic_name = s.clinic_name)
+"""

@@ -72,3 +72,28 @@ def duplicate_patient_candidates(spark: SparkSession, data_dir: str) -> DataFram
             .join(exact, ["first_name", "last_name", "phone_number_str"])
             .select("id", "group_id", F.col("group_size").cast("int"),
                     (F.col("same") > 1).alias("is_exact")))
+
+
+# Reference SQL (DuckDB dialect) for the flat patient reports.
+PATIENT_AGES_SQL = """
+SELECT id, birth_date,
+       CAST(year(DATE '2026-07-01') - year(birth_date)
+            - CASE WHEN CAST(birth_date + to_years(CAST(year(DATE '2026-07-01') - year(birth_date) AS INTEGER))
+                             AS DATE) > DATE '2026-07-01' THEN 1 ELSE 0 END AS INTEGER) AS age
+FROM patient
+"""
+
+VALIDATE_PATIENT_FEED_SQL = """
+SELECT id,
+       (first_name IS NOT NULL AND last_name IS NOT NULL AND phone_number_str IS NOT NULL
+        AND birth_date IS NOT NULL) AS valid,
+       CASE WHEN first_name IS NOT NULL AND last_name IS NOT NULL AND phone_number_str IS NOT NULL
+                 AND birth_date IS NOT NULL THEN NULL
+            ELSE 'Missing fields: ' || concat_ws(', ',
+                   CASE WHEN first_name IS NULL THEN 'first_name' END,
+                   CASE WHEN last_name IS NULL THEN 'last_name' END,
+                   CASE WHEN phone_number_str IS NULL THEN 'phone_number_str' END,
+                   CASE WHEN birth_date IS NULL THEN 'birth_date' END) END AS error,
+       coalesce(data_source, 'ai_agent') AS source
+FROM patient
+"""

@@ -216,3 +216,26 @@ def write_cascade_delete(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     for name, df in tables.items():
         write_table(df, os.path.join(out_dir, name))
     return result
+
+
+# Reference SQL (DuckDB dialect): every failing foreign key, one row each.
+FIND_ORPHANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, c.id, '{col}' AS column_name, CAST(c.{col} AS BIGINT) AS missing "
+    f"FROM {t} c WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} r WHERE r.id = c.{col})"
+    for t, col, p in FOREIGN_KEYS)
+
+CASCADE_DELETE_SQL = """
+WITH roots AS (SELECT id AS clinic_id FROM clinic WHERE status = 'inactive'),
+blocking AS (
+  SELECT clinic_id, count(*) AS n FROM (
+    SELECT clinic_id FROM doctor UNION ALL SELECT clinic_id FROM appointment) GROUP BY clinic_id),
+b AS (SELECT clinic_id, count(*) AS n FROM clinic_branch GROUP BY clinic_id),
+h AS (SELECT clinic_id, count(*) AS n FROM clinic_working_hours GROUP BY clinic_id)
+SELECT r.clinic_id,
+       CASE WHEN coalesce(blocking.n, 0) = 0 THEN 'deleted' ELSE 'refused' END AS outcome,
+       CASE WHEN coalesce(blocking.n, 0) = 0 THEN coalesce(b.n, 0) ELSE 0 END AS branches_deleted,
+       CASE WHEN coalesce(blocking.n, 0) = 0 THEN coalesce(h.n, 0) ELSE 0 END AS hours_deleted,
+       coalesce(blocking.n, 0) AS blocking
+FROM roots r LEFT JOIN blocking ON blocking.clinic_id = r.clinic_id
+LEFT JOIN b ON b.clinic_id = r.clinic_id LEFT JOIN h ON h.clinic_id = r.clinic_id
+"""

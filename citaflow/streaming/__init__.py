@@ -1,0 +1 @@
+"""Micro-batch jobs: file-source streams with checkpoints and exactly-once state."""
