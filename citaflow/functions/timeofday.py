@@ -62,6 +62,15 @@ def clinic_time(iso_text: Column, offset_hours: int = CLINIC_OFFSET_HOURS) -> Co
     return utc_wall + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
 
 
+def clock_12h(ts: Column) -> Column:
+    """'h:mm AM' / 'h:mm PM' in 12-hour English form without a leading zero,
+    built from the hour and minute fields (cheaper than a pattern format)."""
+    h = F.hour(ts)
+    hour12 = ((h + 11) % 12 + 1).cast("string")
+    minute = F.lpad(F.minute(ts).cast("string"), 2, "0")
+    return F.concat(hour12, F.lit(":"), minute, F.when(h < 12, F.lit(" AM")).otherwise(F.lit(" PM")))
+
+
 def slot_label(start: Column, end: Column) -> Column:
     """'2:00 PM - 2:30 PM' style label of a slot."""
-    return F.concat(F.date_format(start, "h:mm a"), F.lit(" - "), F.date_format(end, "h:mm a"))
+    return F.concat(clock_12h(start), F.lit(" - "), clock_12h(end))

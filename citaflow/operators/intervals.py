@@ -56,6 +56,11 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     """
     part = keys + ["day"]
     on = (join_keys or keys) + ["day"]
+    # Partition on (calendar, day) explicitly: the optimizer would otherwise
+    # reuse a partitioning on the calendar alone and put a shared calendar's
+    # whole period into one task.
+    windows = windows.repartition(*on)
+    busy_days = busy_days.repartition(*on)
     overlap = [F.col("b.end_ts") > F.col("w.open_ts")]
     if clamp:
         overlap.append(F.col("b.start_ts") < F.col("w.close_ts"))
@@ -97,9 +102,12 @@ def union_length(windows: DataFrame, busy_days: DataFrame, keys: list[str]) -> D
 
     Only (keys, day) with at least one overlapping interval appear.  Sorted
     by start, each interval adds the part of it beyond the running maximum
-    of earlier ends, so overlaps count once.
+    of earlier ends, so overlaps count once.  Like the sweep, it partitions
+    on (keys, day) so no calendar is handled by a single task.
     """
     part = keys + ["day"]
+    windows = windows.repartition(*part)
+    busy_days = busy_days.repartition(*part)
     joined = windows.alias("w").join(
         busy_days.alias("b"),
         [F.col(f"w.{k}") == F.col(f"b.{k}") for k in part]

@@ -51,7 +51,8 @@ def events_in_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Current events overlapping [as_of - days_before, as_of + days_after)."""
     lo = ts_lit(as_of) - F.make_dt_interval(F.lit(days_before))
     hi = ts_lit(as_of) + F.make_dt_interval(F.lit(days_after))
-    current = cal.current_events(_events(spark, data_dir))
+    current = cal.current_events(_events(spark, data_dir), [
+        "calendar_id", "event_id", "start_ts", "end_ts", "summary", "description", "valid"])
     return (current.where(F.col("valid") & (F.col("start_ts") < hi) & (F.col("end_ts") > lo))
             .select("calendar_id", "event_id", "start_ts", "end_ts", "summary", "description"))
 

@@ -25,16 +25,17 @@ def _bound(col: str) -> Column:
         F.when(F.col(f"{col}.date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), all_day))
 
 
-def calendar_intervals(events: DataFrame) -> DataFrame:
+def calendar_intervals(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per event version (calendar_id, event id, updated).
 
     Start and end become clinic wall-clock TIMESTAMP_NTZ values: a
     ``dateTime`` with an offset is moved to the clinic's fixed UTC-6, an
     all-day ``date`` is midnight (end date exclusive).  Exact repeated rows
     of the export count once.  ``valid`` marks intervals with both bounds
-    and a positive length.
+    and a positive length.  ``dedupe=False`` skips removing the repeats, for
+    callers whose reduction is unaffected by identical copies.
     """
-    versions = events.dropDuplicates(["calendar_id", "id", "updated"])
+    versions = events.dropDuplicates(["calendar_id", "id", "updated"]) if dedupe else events
     return (versions.select(
         "calendar_id",
         F.col("id").alias("event_id"),
@@ -48,22 +49,29 @@ def calendar_intervals(events: DataFrame) -> DataFrame:
     ).withColumn("valid", F.coalesce(F.col("end_ts") > F.col("start_ts"), F.lit(False))))
 
 
-def current_events(events: DataFrame) -> DataFrame:
+CURRENT_COLUMNS = ["calendar_id", "event_id", "summary", "description", "start_ts", "end_ts",
+                   "all_day", "status", "updated", "valid"]
+
+
+def current_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of every (calendar_id, event id); cancelled ones removed.
 
     The reduction is a grouped ``max_by`` on ``updated``, which Spark splits
     into a map-side partial aggregate and a final one, so a busy calendar
-    never funnels all its versions through one sort.
+    never funnels all its versions through one sort.  Exact repeats of a
+    version are identical, so they cannot change the result and are not
+    removed first.  ``columns`` limits
+    what the reduction carries: the optimizer cannot prune fields inside
+    the aggregated struct, so callers that need only the bounds say so and
+    long texts never reach the shuffle.
     """
-    parsed = calendar_intervals(events)
+    wanted = columns or CURRENT_COLUMNS
+    parsed = calendar_intervals(events, dedupe=False)
+    carried = [c for c in wanted if c not in ("calendar_id", "event_id", "updated", "status")]
     latest = (parsed.groupBy("calendar_id", "event_id")
-              .agg(F.max_by(F.struct(*[c for c in parsed.columns
-                                      if c not in ("calendar_id", "event_id")]),
-                            F.col("updated")).alias("v"))
+              .agg(F.max_by(F.struct("updated", "status", *carried), F.col("updated")).alias("v"))
               .select("calendar_id", "event_id", "v.*"))
-    return latest.where(F.col("status") != F.lit("cancelled")).select(
-        "calendar_id", "event_id", "summary", "description", "start_ts", "end_ts",
-        "all_day", "status", "updated", "valid")
+    return latest.where(F.col("status") != F.lit("cancelled")).select(*wanted)
 
 
 def event_version_counts(events: DataFrame) -> DataFrame:
@@ -84,6 +92,6 @@ def busy_intervals(events: DataFrame) -> DataFrame:
     Tentative events are busy; inverted, zero-length and unparsable
     intervals are not.  ``events`` counts the current events per pair.
     """
-    current = current_events(events).where("valid")
+    current = current_events(events, ["calendar_id", "event_id", "start_ts", "end_ts", "valid"]).where("valid")
     return (current.groupBy("calendar_id", "start_ts", "end_ts")
             .agg(F.count(F.lit(1)).alias("events")))
