@@ -48,20 +48,26 @@ def validate(decoded: DataFrame) -> DataFrame:
     once in a first projection and the rules read those columns.
     """
     p = F.col("payload")
-    extracted = decoded.select(
-        "seq", "status", "error",
-        *[pl.missing(p, k).alias(f"_miss_{k}") for k in REQUIRED + ["birth_date"]],
-        pl.field_text(p, "first_name").alias("_first"),
-        pl.field_text(p, "last_name").alias("_last"),
-        pl.field_text(p, "phone").alias("_phone_raw"),
-        pl.field_text(p, "birth_date").alias("_birth_raw"),
-        pl.field_text(p, "appointment_date").alias("_date"),
-        pl.field_text(p, "appointment_time").alias("_time"),
-        pl.field(p, "doctor_id").alias("_doctor"),
-        pl.field(p, "clinic_id").alias("_clinic"),
-        pl.field(p, "appointment_reason").alias("_reason"),
-        pl.field_text(p, "sessionId").alias("session_id"),
-        pl.field(p, "self_evaluation").alias("_eval"))
+    keys = REQUIRED + ["birth_date", "appointment_date", "appointment_time", "sessionId",
+                       "doctor_id", "clinic_id", "appointment_reason"]
+    fields = decoded.select("seq", "status", "error", pl.field(p, "self_evaluation").alias("_eval"),
+                            *[pl.field(p, k).alias(f"_v_{k}") for k in keys])
+    typed = fields.select("*", *[pl.vtype(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys])
+
+    def text(k):
+        v, t = F.col(f"_v_{k}"), F.col(f"_t_{k}")
+        return F.when(t == "STRING", F.try_variant_get(v, "$", "string")).when(
+            t != "VOID", F.to_json(v))
+
+    extracted = typed.select(
+        "seq", "status", "error", "_eval",
+        *[(F.col(f"_v_{k}").isNull() | (F.col(f"_t_{k}") == "VOID") | (text(k) == "")).alias(f"_miss_{k}")
+          for k in REQUIRED + ["birth_date"]],
+        text("first_name").alias("_first"), text("last_name").alias("_last"),
+        text("phone").alias("_phone_raw"), text("birth_date").alias("_birth_raw"),
+        text("appointment_date").alias("_date"), text("appointment_time").alias("_time"),
+        F.col("_v_doctor_id").alias("_doctor"), F.col("_v_clinic_id").alias("_clinic"),
+        F.col("_v_appointment_reason").alias("_reason"), text("sessionId").alias("session_id"))
     with_eval = pl.with_evaluations(extracted, "_eval")
     birth, birth_state = pl.birth_date_state(F.col("_birth_raw"))
     ts, ts_state = pl.appointment_ts_state(F.col("_date"), F.col("_time"))

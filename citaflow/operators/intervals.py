@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citaflow.functions.timeofday import slot_label
+from citaflow.session import parallelism
 
 
 def days_between(first: date | str, last: date | str) -> Column:
@@ -59,8 +60,9 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     # Partition on (calendar, day) explicitly: the optimizer would otherwise
     # reuse a partitioning on the calendar alone and put a shared calendar's
     # whole period into one task.
-    windows = windows.repartition(*on)
-    busy_days = busy_days.repartition(*on)
+    n = parallelism(windows.sparkSession)
+    windows = windows.repartition(n, *on)
+    busy_days = busy_days.repartition(n, *on)
     overlap = [F.col("b.end_ts") > F.col("w.open_ts")]
     if clamp:
         overlap.append(F.col("b.start_ts") < F.col("w.close_ts"))
@@ -106,8 +108,9 @@ def union_length(windows: DataFrame, busy_days: DataFrame, keys: list[str]) -> D
     on (keys, day) so no calendar is handled by a single task.
     """
     part = keys + ["day"]
-    windows = windows.repartition(*part)
-    busy_days = busy_days.repartition(*part)
+    n = parallelism(windows.sparkSession)
+    windows = windows.repartition(n, *part)
+    busy_days = busy_days.repartition(n, *part)
     joined = windows.alias("w").join(
         busy_days.alias("b"),
         [F.col(f"w.{k}") == F.col(f"b.{k}") for k in part]

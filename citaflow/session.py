@@ -64,3 +64,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy stages: the session's shuffle partitions.
+
+    Adaptive execution merges small shuffle partitions by bytes; rows that
+    are few bytes but costly to process (JSON payloads, slot generation)
+    would then run in a handful of tasks.  A repartition with an explicit
+    count is kept as is.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

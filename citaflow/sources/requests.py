@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.functions import payload as pl
-from citaflow.session import prepare
+from citaflow.session import parallelism, prepare
 from citaflow.sources import schemas
 from citaflow.sources.tables import table_path
 
@@ -23,11 +23,13 @@ def read_requests(spark: SparkSession, location: str) -> DataFrame:
 def distinct_requests(log: DataFrame, channel: str | None = None) -> DataFrame:
     """One row per seq (delivery is at-least-once; copies are identical).
 
-    A grouped ``first`` instead of ``dropDuplicates`` keeps the reduction a
-    partial + final aggregate.
+    The log is hash-partitioned on seq into the session's shuffle partition
+    count, so the per-row decoding and validation that follow run with full
+    parallelism, and the de-duplication reuses that partitioning.
     """
     rows = log if channel is None else log.where(F.col("channel") == channel)
-    return rows.groupBy("seq").agg(*[F.first(c).alias(c) for c in ("received_at", "channel", "body")])
+    return (rows.repartition(parallelism(log.sparkSession), "seq")
+            .dropDuplicates(["seq"]).select("seq", "received_at", "channel", "body"))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -49,11 +51,23 @@ def decode_requests(requests: DataFrame) -> DataFrame:
                .when(F.col("_text").isNotNull(), F.col("_reparsed"))
                .otherwise(F.col("_inner")))
     broken = F.col("_env").isNull() | (F.col("_text").isNotNull() & F.col("_reparsed").isNull())
-    with_payload = staged.select("seq", payload.alias("payload"), broken.alias("_broken"))
-    empty = pl.is_empty_payload(F.col("payload"))
-    is_object = F.coalesce(pl.vtype(F.col("payload")).startswith("OBJECT"), F.lit(False))
+    with_payload = (staged.select("seq", payload.alias("payload"), broken.alias("_broken"))
+                    .withColumn("_type", pl.vtype(F.col("payload"))))
+    t = F.col("_type")
+    p = F.col("payload")
+    scalar = F.when(t == "STRING", F.try_variant_get(p, "$", "string") == "").when(
+        t == "BOOLEAN", ~F.try_variant_get(p, "$", "boolean")).when(
+        t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+        F.try_variant_get(p, "$", "double") == 0)
+    empty = F.coalesce(
+        (t == "VOID") | (t == "OBJECT<>")
+        | (t.startswith("ARRAY") & (F.size(F.try_variant_get(p, "$", "array<variant>")) == 0))
+        | scalar, F.lit(False))
+    is_object = F.coalesce(t.startswith("OBJECT"), F.lit(False))
     status = (F.when(F.col("_broken"), "malformed").when(empty, "empty")
               .when(~is_object, "malformed").otherwise("ok"))
-    error = F.when(status == "malformed", "Malformed JSON").when(status == "empty", "No data provided")
-    return with_payload.select("seq", status.alias("status"), error.alias("error"),
-                               F.when(status == "ok", F.col("payload")).alias("payload"))
+    judged = with_payload.withColumn("status", status)
+    error = (F.when(F.col("status") == "malformed", "Malformed JSON")
+             .when(F.col("status") == "empty", "No data provided"))
+    return judged.select("seq", "status", error.alias("error"),
+                         F.when(F.col("status") == "ok", F.col("payload")).alias("payload"))
