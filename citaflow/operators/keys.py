@@ -16,6 +16,19 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+def max_ids(tables: dict[str, DataFrame], col: str = "id") -> dict[str, int]:
+    """Largest id of several tables in one job: one aggregate row per table,
+    unioned and collected (the result has exactly one row per table)."""
+    parts = [df.agg(F.max(col).alias("m")).select(F.lit(name).alias("t"), "m")
+             for name, df in tables.items()]
+    if not parts:
+        return {}
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r.t: int(r.m) if r.m is not None else 0 for r in union.collect()}
+
+
 def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "id",
                bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Dense ids base+1, base+2, ... in ``order_cols`` order, without a

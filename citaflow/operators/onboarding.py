@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citaflow.functions.text import match_form
 from citaflow.functions.timeofday import hhmmss, time_seconds
-from citaflow.operators.keys import assign_ids, max_id
+from citaflow.operators.keys import assign_ids, max_id, max_ids
 from citaflow.plans.common import ts_lit
 from citaflow.sources import schemas
 
@@ -155,8 +155,12 @@ def process(db, ready: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     judged = ready.withColumn("_ok", hours_ok & doctors_ok)
     good = judged.where("_ok").select(F.col("id").alias("stage_id"), *[c for c in ready.columns if c != "id"])
 
+    id_tables = ["clinic", "location", "clinic_branch", "clinic_subscription", "clinic_evaluation_template",
+                 "clinic_working_hours", "evaluation_question", "doctor", "specialty", "doctor_specialty"]
+    bases = max_ids({name: db[name] for name in id_tables if name in db})
+
     def base(name):
-        return max_id(db[name]) if name in db else 0
+        return bases.get(name, 0)
 
     ranked = assign_ids(good, ["stage_id"], 0, id_col="_rank")
     clinics = ranked.select("*", *[(F.lit(base(t)) + F.col("_rank")).alias(c) for t, c in (

@@ -9,6 +9,7 @@ work folder; inputs are never modified.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,12 @@ class Materializer:
         write_table(df, path)
         return self.spark.read.parquet(path)
 
+    def many(self, frames: dict[str, DataFrame], threads: int = 4) -> dict[str, DataFrame]:
+        """Write independent frames as concurrent Spark jobs and read them back."""
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            futures = {name: pool.submit(self, df, name) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
 
 def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of: datetime,
                    question_ids: list[int], root: str) -> dict[str, DataFrame]:
@@ -50,7 +57,8 @@ def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of:
     validated = keep(validated, "validated")
     out = bk.book(validated, db["patient"], db["appointment"], db["chat_history"], db["doctor"],
                   db["clinic"], question_ids, as_of, keep)
-    return {name: keep(out[name], f"out_{name}") for name in OUTPUT_TABLES}
+    written = keep.many({f"out_{name}": out[name] for name in OUTPUT_TABLES})
+    return {name: written[f"out_{name}"] for name in OUTPUT_TABLES}
 
 
 def run_booking(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF,

@@ -79,10 +79,10 @@ def onboard(spark: SparkSession, db: Store, clinics: DataFrame, doctors: DataFra
     staged = keep(ob.stage(staging, groups, as_of), "staged")
     added = ob.process(db, staged, as_of)
     result = keep(added.pop("staging"), "processed")
-    tables = {name: keep(current_table(spark, db, name).unionByName(added[name]), name)
-              for name in ONBOARDING_TABLES}
     final_staging = staging.unionByName(result.select(*schemas.CLINIC_ONBOARDING.fieldNames()))
-    tables["clinic_onboarding"] = keep(final_staging, "clinic_onboarding")
+    frames = {name: current_table(spark, db, name).unionByName(added[name]) for name in ONBOARDING_TABLES}
+    frames["clinic_onboarding"] = final_staging
+    tables = keep.many(frames)
     outcome = result.select("clinic_name", "onboarding_status", "clinic_id", "doctors_written",
                             "questions_written")
     return outcome, tables

@@ -239,3 +239,57 @@ SELECT r.clinic_id,
 FROM roots r LEFT JOIN blocking ON blocking.clinic_id = r.clinic_id
 LEFT JOIN b ON b.clinic_id = r.clinic_id LEFT JOIN h ON h.clinic_id = r.clinic_id
 """
+
+
+def _seconds_sql(col: str) -> str:
+    """DuckDB expression: seconds since midnight of an H:mm[:ss] text, NULL otherwise."""
+    pattern = "'^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$'"
+    h = f"CAST(regexp_extract({col}, {pattern}, 1) AS INTEGER)"
+    m = f"CAST(regexp_extract({col}, {pattern}, 2) AS INTEGER)"
+    s = f"coalesce(TRY_CAST(nullif(regexp_extract({col}, {pattern}, 4), '') AS INTEGER), 0)"
+    total = f"({h} * 3600 + {m} * 60 + {s})"
+    ok = f"(regexp_matches({col}, {pattern}) AND {m} < 60 AND {s} < 60 AND {total} <= 86400)"
+    return f"(CASE WHEN {ok} THEN {total} END)"
+
+
+def _check_rows_sql() -> str:
+    columns = {
+        "clinic": ["id", "clinic_name", "phone_number", "status", "created_at", "updated_at"],
+        "location": ["id", "country", "city", "address", "created_at", "updated_at"],
+        "clinic_branch": ["id", "branch_name", "branch_phone_number", "location_id", "clinic_id",
+                          "created_at", "updated_at"],
+        "clinic_working_hours": ["id", "clinic_id", "day_of_week", "opening_time", "closing_time",
+                                 "created_at", "updated_at"],
+        "doctor": ["id", "first_name", "last_name", "clinic_id", "created_at", "updated_at"],
+        "patient": ["id", "first_name", "last_name", "phone_number_str", "related_party_phone_number",
+                    "birth_date", "data_source", "created_at", "updated_at"],
+        "appointment": ["id", "chat_history_id", "patient_id", "doctor_id", "clinic_id",
+                        "appointment_timestamp", "status", "data_source", "appointment_reason",
+                        "evaluation_completed", "created_at", "updated_at"],
+        "chat_history": ["id", "session_id", "message", "created_at", "updated_at"],
+    }
+    parts = []
+    for table, cols in columns.items():
+        for col in cols:
+            if (table, col) not in NULLABLE:
+                parts.append(f"SELECT '{table}' AS table_name, id, 'not_null:{col}' AS rule "
+                             f"FROM {table} WHERE {col} IS NULL")
+            limit = MAX_LENGTH.get(col)
+            if col in ("first_name", "last_name") and table in PERSON_TABLES:
+                limit = PERSON_NAME_LENGTH
+            if limit is not None:
+                parts.append(f"SELECT '{table}', id, 'length:{col}' FROM {table} WHERE length({col}) > {limit}")
+    clinic = ", ".join(f"'{s}'" for s in CLINIC_STATUSES)
+    appt = ", ".join(f"'{s}'" for s in APPOINTMENT_STATUSES)
+    parts.append(f"SELECT 'clinic', id, 'check:clinic_status' FROM clinic WHERE status NOT IN ({clinic})")
+    parts.append(f"SELECT 'appointment', id, 'check:appointment_status' FROM appointment "
+                 f"WHERE status NOT IN ({appt})")
+    parts.append("SELECT 'clinic_working_hours', id, 'check:day_of_week' FROM clinic_working_hours "
+                 "WHERE day_of_week NOT BETWEEN 1 AND 7")
+    parts.append("SELECT 'clinic_working_hours', id, 'check:opening_before_closing' FROM clinic_working_hours "
+                 f"WHERE {_seconds_sql('opening_time')} >= {_seconds_sql('closing_time')}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect): every broken NOT NULL, length or CHECK rule.
+CHECK_ROWS_SQL = _check_rows_sql()
