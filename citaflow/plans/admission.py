@@ -18,6 +18,8 @@ stays taken there.
 
 from __future__ import annotations
 
+import bisect
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,11 +66,39 @@ def requests_from_versions(events: DataFrame) -> DataFrame:
         F.col("day").isNotNull()).withColumn("seq", F.xxhash64("updated", "calendar_id", "event_id"))
 
 
-def _decide_one(r, accepted: dict) -> tuple:
+class _Agenda:
+    """Accepted events of one calendar-day.  They never overlap each other,
+    so sorted by start an overlap test only looks at the last event that
+    starts before the candidate ends (binary search, not a scan)."""
+
+    def __init__(self):
+        self.starts: list = []
+        self.items: list = []
+        self.by_id: dict = {}
+
+    def add(self, event_id, start, end):
+        i = bisect.bisect_left(self.starts, start)
+        self.starts.insert(i, start)
+        self.items.insert(i, (start, end, event_id))
+        self.by_id[event_id] = (start, end)
+
+    def remove(self, event_id):
+        start, end = self.by_id.pop(event_id)
+        i = self.items.index((start, end, event_id))
+        del self.starts[i]
+        del self.items[i]
+        return start, end
+
+    def overlaps(self, start, end) -> bool:
+        i = bisect.bisect_left(self.starts, end)
+        return i > 0 and self.items[i - 1][1] > start
+
+
+def _decide_one(r, agenda: _Agenda) -> tuple:
     decision, reason, change = "refused", None, None
     if r.action == "cancel":
-        if r.event_id in accepted:
-            del accepted[r.event_id]
+        if r.event_id in agenda.by_id:
+            agenda.remove(r.event_id)
             decision, change = "accepted", "delete"
         else:
             reason = "unknown_event"
@@ -78,11 +108,15 @@ def _decide_one(r, accepted: dict) -> tuple:
         reason = "past"
     elif pd.isna(r.open_ts) or r.start_ts < r.open_ts or r.end_ts > r.close_ts:
         reason = "out_of_hours"
-    elif any(s < r.end_ts and r.start_ts < e for k, (s, e) in accepted.items() if k != r.event_id):
-        reason = "overlap"
     else:
-        accepted[r.event_id] = (r.start_ts, r.end_ts)
-        decision, change = "accepted", "create" if r.action == "schedule" else "update"
+        previous = agenda.remove(r.event_id) if r.event_id in agenda.by_id else None
+        if agenda.overlaps(r.start_ts, r.end_ts):
+            reason = "overlap"
+            if previous is not None:
+                agenda.add(r.event_id, *previous)
+        else:
+            agenda.add(r.event_id, r.start_ts, r.end_ts)
+            decision, change = "accepted", "create" if r.action == "schedule" else "update"
     return (r.calendar_id, r.day, r.seq, r.event_id, r.action, r.start_ts, r.end_ts,
             decision, reason, change)
 
@@ -90,15 +124,15 @@ def _decide_one(r, accepted: dict) -> tuple:
 def _fold_sorted(batches):
     """Fold rows sorted by (calendar, day, updated, event id); state resets at
     every new (calendar, day) and carries across Arrow batches."""
-    accepted: dict = {}
+    agenda = _Agenda()
     current = None
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
             key = (r.calendar_id, r.day)
             if key != current:
-                accepted, current = {}, key
-            out.append(_decide_one(r, accepted))
+                agenda, current = _Agenda(), key
+            out.append(_decide_one(r, agenda))
         yield pd.DataFrame(out, columns=DECISION.fieldNames())
 
 

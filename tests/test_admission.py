@@ -35,3 +35,42 @@ def test_refused_requests_do_not_block(spark):
     assert got[6] == ("accepted", None, "update")
     assert got[7] == ("accepted", None, "delete")
     assert got[8] == ("accepted", None, "create")
+
+
+def _naive(rows):
+    accepted, out = {}, []
+    for r in rows:
+        if r["action"] == "cancel":
+            ok = r["event_id"] in accepted
+            if ok:
+                del accepted[r["event_id"]]
+        else:
+            clash = any(s < r["end_ts"] and r["start_ts"] < e for k, (s, e) in accepted.items()
+                        if k != r["event_id"])
+            ok = not clash
+            if ok:
+                accepted[r["event_id"]] = (r["start_ts"], r["end_ts"])
+        out.append("accepted" if ok else "refused")
+    return out
+
+
+def test_fold_matches_naive_scan():
+    import random
+
+    import pandas as pd
+
+    from citaflow.plans.admission import _fold_sorted
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        start = _t(8) + dt.timedelta(minutes=5 * rng.randrange(0, 100))
+        action = rng.choice(["schedule", "schedule", "reschedule", "cancel"])
+        rows.append({"calendar_id": "c", "day": D, "seq": i, "event_id": f"e{rng.randrange(60)}",
+                     "action": action, "start_ts": start,
+                     "end_ts": start + dt.timedelta(minutes=5 * rng.randrange(1, 12)),
+                     "arrival": _t(0), "updated": _t(0) + dt.timedelta(seconds=i),
+                     "open_ts": _t(0), "close_ts": _t(23, 59)})
+    pdf = pd.DataFrame(rows)
+    got = pd.concat(list(_fold_sorted([pdf.iloc[:150], pdf.iloc[150:]])))["decision"].tolist()
+    assert got == _naive(rows)
