@@ -72,6 +72,9 @@ def parallelism(spark: SparkSession) -> int:
     Adaptive execution merges small shuffle partitions by bytes; rows that
     are few bytes but costly to process (JSON payloads, slot generation)
     would then run in a handful of tasks.  A repartition with an explicit
-    count is kept as is.
+    count is kept as is.  The count is capped at four tasks per core of the
+    cluster, so a session left at the default 200 partitions does not split
+    a small local job into hundreds of tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
