@@ -115,3 +115,16 @@ UNION ALL
 SELECT 'doctor' AS sheet, sheet_row, clinic_name FROM crm_doctor_sheet s
 WHERE NOT EXISTS (SELECT 1 FROM clinic c WHERE c.clinic_name = s.clinic_name)
 """
+
+CRM_NAME_NEAR_MATCHES_SQL = """
+WITH f AS (
+  SELECT lower(strip_accents(regexp_replace(regexp_replace(clinic_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')))
+           AS form, min(id) AS matched_clinic_id, count(*) AS candidates
+  FROM clinic GROUP BY 1)
+SELECT s.sheet_row, s.clinic_name, f.matched_clinic_id, f.candidates
+FROM crm_clinic_sheet s
+JOIN f ON f.form = lower(strip_accents(regexp_replace(regexp_replace(s.clinic_name, '^\\s+|\\s+$', '', 'g'),
+                                                      '\\s+', ' ', 'g')))
+WHERE s.clinic_name IS NOT NULL AND s.clinic_name <> ''
+  AND NOT EXISTS (SELECT 1 FROM clinic c WHERE c.clinic_name = s.clinic_name)
+"""

@@ -97,3 +97,30 @@ SELECT id,
        coalesce(data_source, 'ai_agent') AS source
 FROM patient
 """
+
+
+def _match_form_sql(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"lower(strip_accents(regexp_replace({trimmed}, '\\s+', ' ', 'g')))"
+
+
+def _phone_sql(col: str) -> str:
+    digits = f"regexp_replace({col}, '[^0-9]', '', 'g')"
+    return (f"(CASE WHEN {col} = '' THEN NULL WHEN contains({col}, '+') THEN '+' || {digits} "
+            f"ELSE '+57' || {digits} END)")
+
+
+DUPLICATE_PATIENT_CANDIDATES_SQL = f"""
+WITH k AS (
+  SELECT id, first_name, last_name, phone_number_str,
+         {_match_form_sql('first_name')} AS kf, {_match_form_sql('last_name')} AS kl,
+         {_phone_sql('phone_number_str')} AS kp
+  FROM patient),
+g AS (SELECT kf, kl, kp, min(id) AS group_id, count(*) AS group_size
+      FROM k WHERE kp IS NOT NULL GROUP BY kf, kl, kp HAVING count(*) > 1),
+e AS (SELECT first_name, last_name, phone_number_str, count(*) AS same
+      FROM k WHERE kp IS NOT NULL GROUP BY first_name, last_name, phone_number_str)
+SELECT k.id, g.group_id, CAST(g.group_size AS INTEGER) AS group_size, e.same > 1 AS is_exact
+FROM k JOIN g ON g.kf = k.kf AND g.kl = k.kl AND g.kp = k.kp
+JOIN e ON e.first_name = k.first_name AND e.last_name = k.last_name AND e.phone_number_str = k.phone_number_str
+"""

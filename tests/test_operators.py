@@ -82,3 +82,32 @@ def test_ages_on_leap_days(spark):
                                 (dt.date(1990, 7, 2), dt.date(2026, 7, 1)), (dt.date(2027, 3, 1), dt.date(2026, 7, 1))],
                                "b date, a date")
     assert [r.age for r in df.select(age_at(F.col("b"), F.col("a")).alias("age")).collect()] == [1, 0, 35, -1]
+
+
+def test_check_media_and_listing(spark, tmp_path):
+    # A media store folder and manifest made up for the test.
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "a.ogg").write_bytes(b"x")
+    listing = media.list_media_store(spark, str(tmp_path))
+    present = listing.first().uri
+    manifest = spark.createDataFrame([(1, present, False), (2, "file:/nowhere/x.ogg", False), (3, None, True)],
+                                     "page_id long, uri string, rejected boolean")
+    got = {r.page_id: r.missing for r in media.check_media(manifest, listing).collect()}
+    assert got == {1: False, 2: True}
+
+
+def test_flatten_transcripts(spark):
+    # Transcription job results made up for the test.
+    rows = [(1, '{"TranscriptionJobStatus": "COMPLETED", "LanguageCode": "es-US", "IdentifiedLanguageScore": 0.9}',
+             '{"results": {"transcripts": [{"transcript": "hola"}]}}', None),
+            (2, '{"TranscriptionJobStatus": "COMPLETED"}', '{"results": {"transcripts": [{"transcript": "hi"}]}}', "en-US"),
+            (3, '{"TranscriptionJobStatus": "COMPLETED"}', '{"results": {"transcripts": []}}', None),
+            (4, '{"TranscriptionJobStatus": "FAILED"}', None, None),
+            (5, '{"TranscriptionJobStatus": "FAILED", "FailureReason": "bad media"}', None, None)]
+    df = spark.createDataFrame(rows, "job_id long, job string, transcript string, requested_language string")
+    got = {r.job_id: (r.transcript, r.language, r.confidence, r.failure_reason)
+           for r in media.flatten_transcripts(df).collect()}
+    assert got[1] == ("hola", "es-US", 0.9, None)
+    assert got[2] == ("hi", "en-US", None, None)
+    assert got[3] == (None, "auto-detected", None, None)
+    assert got[4] == (None, None, None, "Unknown") and got[5][3] == "bad media"
