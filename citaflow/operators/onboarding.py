@@ -47,6 +47,13 @@ def unknown_rows(sheet: DataFrame, known: DataFrame) -> DataFrame:
     return sheet.join(names, sheet.clinic_name == names._known, "left_anti")
 
 
+def append_crm_rows(clinics: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Both sheets as one item list, clinic rows first: (source, sheet_row)
+    orders the items and columns missing from a sheet are NULL."""
+    return (clinics.withColumn("source", F.lit(0))
+            .unionByName(doctors.withColumn("source", F.lit(1)), allowMissingColumns=True))
+
+
 def group_clinics(clinics: DataFrame, doctors: DataFrame) -> DataFrame:
     """One onboarding record per new clinic name.
 

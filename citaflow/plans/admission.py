@@ -38,7 +38,8 @@ DECISION = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("event_id", T.StringType()),
     T.StructField("action", T.StringType()), T.StructField("start_ts", T.TimestampNTZType()),
     T.StructField("end_ts", T.TimestampNTZType()), T.StructField("decision", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("change", T.StringType())])
+    T.StructField("reason", T.StringType()), T.StructField("change", T.StringType()),
+    T.StructField("updated", T.TimestampNTZType())])
 
 
 def requests_from_versions(events: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _decide_one(r, agenda: _Agenda) -> tuple:
             agenda.add(r.event_id, r.start_ts, r.end_ts)
             decision, change = "accepted", "create" if r.action == "schedule" else "update"
     return (r.calendar_id, r.day, r.seq, r.event_id, r.action, r.start_ts, r.end_ts,
-            decision, reason, change)
+            decision, reason, change, r.updated)
 
 
 def _fold_sorted(batches):
@@ -170,3 +171,18 @@ def decide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(open_sec.isNotNull(), day_at(F.col("day"), open_sec)).alias("open_ts"),
         F.when(close_sec.isNotNull(), day_at(F.col("day"), close_sec)).alias("close_ts"))
     return decide(reqs.drop("prev_start"), windows)
+
+
+def admitted_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendars as admission control keeps them: the accepted changes of
+    decide_requests applied in arrival order to an empty calendar."""
+    from citaflow.operators.calendar_changes import apply_calendar_changes
+    decisions = decide_requests(spark, data_dir).where(F.col("decision") == "accepted")
+    changes = decisions.select(F.unix_micros(F.col("updated").cast("timestamp")).alias("seq"), "change",
+                               "calendar_id", "event_id", "start_ts", "end_ts",
+                               F.lit(None).cast("string").alias("summary"),
+                               F.lit(None).cast("string").alias("description"))
+    empty = spark.createDataFrame([], "calendar_id string, event_id string, start_ts timestamp_ntz, "
+                                      "end_ts timestamp_ntz, summary string, description string")
+    current, _ = apply_calendar_changes(empty, changes)
+    return current

@@ -28,7 +28,9 @@ def build_context(db: Store) -> DataFrame:
     """Context rows of clinics with status exactly 'active' and a branch.
 
     Questions, subscriptions and specialties join in only when the store
-    holds those tables.
+    holds those tables.  Only active templates, questions and subscriptions
+    count (their dates are not checked); several active ones give several
+    rows, as the store's view does.
     """
     clinics = db["clinic"].where(F.col("status") == "active").select(
         F.col("id").alias("clinic_id"), "clinic_name", F.col("phone_number").alias("clinic_phone"))
@@ -51,9 +53,25 @@ def build_context(db: Store) -> DataFrame:
         questions = nesting.nest_questions(db["evaluation_question"])
         context = context.join(templates.join(questions, "template_id", "left"), "clinic_id", "left")
         columns += ["template_id", "template_name", "questions"]
+    if "clinic_subscription" in db:
+        subscriptions = db["clinic_subscription"].where(F.col("status") == "active").select(
+            "clinic_id", F.col("id").alias("subscription_id"), "subscription_plan",
+            F.col("start_date").alias("subscription_start"), F.col("end_date").alias("subscription_end"))
+        context = context.join(subscriptions, "clinic_id", "left")
+        columns += ["subscription_id", "subscription_plan", "subscription_start", "subscription_end"]
     return context.select(*columns)
 
 
+def list_questions_of(context: DataFrame) -> DataFrame:
+    """Question text per context clinic in question order; clinics without
+    an active template or questions give no rows."""
+    if "questions" not in context.columns:
+        return context.select("clinic_id", "clinic_name", F.lit(None).cast("int").alias("question_order"),
+                              F.lit(None).cast("string").alias("question_text")).where(F.lit(False))
+    return context.select("clinic_id", "clinic_name", F.inline("questions")).select(
+        "clinic_id", "clinic_name", "question_order", "question_text")
+
+
 def clinic_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested context, also registered as the SQL view ``clinic_context``."""
     context = build_context(read_tables(spark, data_dir))

@@ -74,3 +74,33 @@ def test_fold_matches_naive_scan():
     pdf = pd.DataFrame(rows)
     got = pd.concat(list(_fold_sorted([pdf.iloc[:150], pdf.iloc[150:]])))["decision"].tolist()
     assert got == _naive(rows)
+
+
+def test_apply_calendar_changes(spark):
+    from citaflow.operators.calendar_changes import apply_calendar_changes
+    # Calendar state and changes made up for the test.
+    events = spark.createDataFrame([("c", "a", _t(9), _t(10), "A", None), ("c", "b", _t(11), _t(12), "B", "x")],
+                                   "calendar_id string, event_id string, start_ts timestamp_ntz, "
+                                   "end_ts timestamp_ntz, summary string, description string")
+    changes = spark.createDataFrame(
+        [(1, "update", "c", "a", _t(9, 30), _t(10, 30), None), (2, "delete", "c", "b", None, None, None),
+         (3, "create", "c", "n", _t(14), _t(15), "N"), (4, "update", "c", "zz", _t(1), _t(2), None),
+         (5, "update", "c", "n", None, None, "N2")],
+        "seq long, change string, calendar_id string, event_id string, start_ts timestamp_ntz, "
+        "end_ts timestamp_ntz, summary string")
+    current, unknown = apply_calendar_changes(events, changes)
+    got = {r.event_id: (r.start_ts, r.end_ts, r.summary) for r in current.collect()}
+    assert got == {"a": (_t(9, 30), _t(10, 30), "A"), "n": (_t(14), _t(15), "N2")}
+    assert [r.event_id for r in unknown.collect()] == ["zz"]
+
+
+def test_admitted_calendar_has_no_overlaps(spark, sf0001):
+    from citaflow.plans.admission import admitted_calendar
+    rows = admitted_calendar(spark, sf0001).collect()
+    by_cal = {}
+    for r in rows:
+        by_cal.setdefault(r.calendar_id, []).append((r.start_ts, r.end_ts))
+    for intervals in by_cal.values():
+        intervals.sort()
+        for (s1, e1), (s2, e2) in zip(intervals, intervals[1:]):
+            assert e1 <= s2
