@@ -111,3 +111,28 @@ def test_flatten_transcripts(spark):
     assert got[2] == ("hi", "en-US", None, None)
     assert got[3] == (None, "auto-detected", None, None)
     assert got[4] == (None, None, None, "Unknown") and got[5][3] == "bad media"
+
+
+def test_delete_rows_follows_key_rules(spark):
+    from citaflow.operators.deletes import delete_rows
+    from citaflow.sources.tables import read_tables
+    from tests.store import T0, write_store
+    # Store rows made up for the test.
+    root = write_store(spark, {
+        "clinic": [(1, "Uno", "+573001110000", "inactive", T0, T0), (2, "Dos", "+573002220000", "inactive", T0, T0)],
+        "clinic_branch": [(10, "Sede", "+573001110000", 100, 1, T0, T0), (11, "Sede", "+573002220000", 100, 2, T0, T0)],
+        "clinic_working_hours": [(20, 2, 1, "08:00:00", "17:00:00", T0, T0)],
+        "doctor": [(30, "Luz", "Paz", 1, T0, T0)],
+        "chat_history": [(40, "s", "{}", T0, T0), (41, "s", "{}", T0, T0)],
+        "appointment": [(50, 40, 60, 30, 1, dt.datetime(2026, 2, 1, 9), "scheduled", "x", None, False, T0, T0)],
+    })
+    db = read_tables(spark, root)
+    result, tables = delete_rows(db, "clinic", spark.createDataFrame([(1,), (2,)], "id long"))
+    got = {r.root_id: (r.outcome, r.blocking, dict(r.rows_deleted)) for r in result.collect()}
+    assert got[1][0] == "refused" and got[1][1] == 2
+    assert got[2] == ("deleted", 0, {"clinic": 1, "clinic_branch": 1, "clinic_working_hours": 1})
+    assert sorted(r.id for r in tables["clinic"].collect()) == [1]
+    assert sorted(r.id for r in tables["clinic_branch"].collect()) == [10]
+    result, tables = delete_rows(db, "chat_history", spark.createDataFrame([(40,)], "id long"))
+    assert result.first().outcome == "deleted"
+    assert tables["appointment"].count() == 0 and sorted(r.id for r in tables["chat_history"].collect()) == [41]
