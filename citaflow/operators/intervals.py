@@ -88,9 +88,13 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     ))
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(slot_minutes))
     gap = swept.select(*part, F.explode(gaps).alias("g"))
-    last_start = F.col("g.b") - step
-    slots = gap.where(last_start >= F.col("g.a")).select(
-        *part, F.explode(F.sequence(F.col("g.a"), last_start, step)).alias("slot_start"))
+    micros = (F.unix_micros(F.col("g.b").cast("timestamp"))
+              - F.unix_micros(F.col("g.a").cast("timestamp")))
+    count = F.floor(micros / (slot_minutes * 60_000_000))
+    slots = gap.where(count >= 1).select(
+        *part, F.col("g.a").alias("_a"), F.explode(F.sequence(F.lit(0), count - 1)).alias("_k")).select(
+        *part, (F.col("_a") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_k") * slot_minutes))
+        .alias("slot_start"))
     return slots.select(
         *keys,
         F.col("day").alias("slot_date"),
