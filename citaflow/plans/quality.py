@@ -293,3 +293,43 @@ def _check_rows_sql() -> str:
 
 # Reference SQL (DuckDB dialect): every broken NOT NULL, length or CHECK rule.
 CHECK_ROWS_SQL = _check_rows_sql()
+
+
+# Declared column defaults, applied only to columns a loaded frame omits.
+COLUMN_DEFAULTS = {
+    "patient": {"data_source": "ai_agent"},
+    "appointment": {"data_source": "ai_agent", "evaluation_completed": False},
+    "doctor_specialty": {"is_primary": False},
+    "clinic_evaluation_template": {"is_active": True},
+    "evaluation_question": {"is_active": True},
+    "clinic_onboarding": {"country": "Colombia", "branch_name": "Principal Branch",
+                          "subscription_plan": "Basic", "evaluation_template_name": "General",
+                          "opening_time": "08:00:00", "closing_time": "18:00:00",
+                          "operating_days": "1,2,3,4,5", "onboarding_status": "Pending"},
+}
+# Tables whose timestamps are nullable and have no default.
+NO_TIMESTAMP_DEFAULT = {"specialty", "doctor_specialty"}
+
+
+def fill_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+    """Complete a frame to its table's schema: omitted columns take their
+    declared default (audit timestamps take ``as_of``), others NULL.  Columns
+    that are present keep their values, NULLs included."""
+    from citaflow.plans.common import ts_lit
+    from citaflow.sources import schemas
+    defaults = dict(COLUMN_DEFAULTS.get(table, {}))
+    if table not in NO_TIMESTAMP_DEFAULT:
+        defaults.update({"created_at": ts_lit(as_of), "updated_at": ts_lit(as_of)})
+    if table == "clinic_onboarding":
+        defaults["doctors_list"] = F.array().cast(schemas.DOCTORS_LIST)
+    out = []
+    for field in schemas.TABLES[table].fields:
+        if field.name in df.columns:
+            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            value = defaults[field.name]
+            col = value if isinstance(value, F.Column) else F.lit(value)
+            out.append(col.cast(field.dataType).alias(field.name))
+        else:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*out)

@@ -136,3 +136,13 @@ def test_delete_rows_follows_key_rules(spark):
     result, tables = delete_rows(db, "chat_history", spark.createDataFrame([(40,)], "id long"))
     assert result.first().outcome == "deleted"
     assert tables["appointment"].count() == 0 and sorted(r.id for r in tables["chat_history"].collect()) == [41]
+
+
+def test_fill_defaults_only_for_omitted_columns(spark):
+    from citaflow.plans.quality import fill_defaults
+    df = spark.createDataFrame([(1, "Ana", "Ruiz", "+573001", None)],
+                               "id long, first_name string, last_name string, phone_number_str string, data_source string")
+    row = fill_defaults(df, "patient", dt.datetime(2026, 7, 1)).first()
+    assert row.data_source is None and row.birth_date is None and row.created_at == dt.datetime(2026, 7, 1)
+    row = fill_defaults(df.drop("data_source"), "patient", dt.datetime(2026, 7, 1)).first()
+    assert row.data_source == "ai_agent"
