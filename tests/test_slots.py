@@ -94,3 +94,44 @@ def test_slot_requests(spark):
     counts = {r.seq: r["count"] for r in slots_for_requests(
         parse_slot_requests(docs, dt.date(2026, 3, 15))).groupBy("seq").count().collect()}
     assert counts[1] == 12 and counts[2] == 19 and counts[5] == 20
+
+
+def test_slots_do_not_depend_on_partitioning(spark, sf0001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = availability.free_slots_in_hours(spark, sf0001).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = availability.free_slots_in_hours(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(one) == sorted(many)
+
+
+def test_sweep_property_random_busy_sets(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    minute = st.integers(min_value=6 * 60, max_value=20 * 60)
+    interval = st.tuples(minute, st.integers(min_value=1, max_value=240)).map(lambda t: (t[0], t[0] + t[1]))
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(interval, max_size=8), st.booleans())
+    def check(busy, clamp):
+        base = dt.datetime(2026, 1, 5)
+        pairs = [(base + dt.timedelta(minutes=s), base + dt.timedelta(minutes=e)) for s, e in busy]
+        got = _sweep(spark, [((s.hour, s.minute), (e.hour, e.minute)) for s, e in pairs if e.day == 5], clamp)
+        slots = [dt.datetime.combine(DAY, dt.time(int(x[:2]), int(x[3:]))) for x in got]
+        step = dt.timedelta(minutes=30)
+        kept = [(s, e) for s, e in pairs if e.day == 5]
+        for a, b in zip(slots, slots[1:]):
+            assert a + step <= b
+        for s0 in slots:
+            assert s0 >= dt.datetime(2026, 1, 5, 8)
+            if clamp:
+                assert s0 + step <= dt.datetime(2026, 1, 5, 18)
+                assert not any(s < s0 + step and s0 < e for s, e in kept)
+        if clamp:
+            assert slots == _cursor(kept, DAY)
+
+    check()
