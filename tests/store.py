@@ -19,6 +19,7 @@ def write_store(spark, tables: dict[str, list[tuple]], root: str | None = None)
                                   "calendar_events", "crm_clinic_sheet", "crm_doctor_sheet")}
     base.update(tables)
     for name, rows in base.items():
+        # Extra tables (specialties, templates, ...) are written when given.
         spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
