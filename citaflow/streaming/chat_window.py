@@ -2,7 +2,10 @@
 
 State per session holds at most ``n`` rows (the highest ids seen) and
 never expires; each micro-batch emits the new window of every touched
-session.  Rows may arrive in any order and twice.
+session.  Rows may arrive in any order and twice.  A session's rows in a
+micro-batch arrive in Arrow chunks and are trimmed to ``n`` after each
+chunk, so even a session with a large share of all messages needs only
+``n`` rows of memory.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ def _keep_last(n: int):
         for pdf in batches:
             for rid, msg, ts in zip(pdf["id"], pdf["message"], pdf["created_us"]):
                 rows[int(rid)] = (msg, None if pd.isna(ts) else int(ts))
+            if len(rows) > n:
+                rows = {i: rows[i] for i in sorted(rows)[-n:]}
         kept = sorted(rows)[-n:]
         ids = kept
         messages = [rows[i][0] for i in kept]
