@@ -163,7 +163,8 @@ def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat:
     that several outputs read (and cuts its lineage).
 
     Returns results, rejected, patient, appointment, chat_history (whole
-    new tables), confirmations and evaluation_response.
+    new tables), confirmations and evaluation_response, plus the rows each
+    table gained or changed (``*_changes``) for incremental state.
     """
     checked = materialize(check_references(validated.where("valid"), doctor, clinic, question_ids),
                           "checked")
@@ -194,6 +195,8 @@ def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat:
         "seq", F.lit(False).alias("success"), *[F.lit(None).cast("bigint").alias(c) for c in
                                                 ("patient_id", "appointment_id", "chat_history_id")],
         F.lit(None).cast("int").alias("evaluations_processed"), "error", "error_code")
+    touched_patients = booked.select(F.col("patient_id").alias("_tp")).distinct()
+    touched_appts = booked.select(F.col("appointment_id").alias("_ta")).distinct()
     return {
         "results": success.unionByName(failure),
         "rejected": rejected,
@@ -202,4 +205,8 @@ def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat:
         "chat_history": chat_table,
         "confirmations": confirmations,
         "evaluation_response": responses,
+        # Only the rows this batch inserted or updated, for incremental state.
+        "patient_changes": patient_table.join(touched_patients, F.col("id") == F.col("_tp"), "left_semi"),
+        "appointment_changes": appt_final.join(touched_appts, F.col("id") == F.col("_ta"), "left_semi"),
+        "chat_history_changes": confirmations.withColumnRenamed("chat_history_id", "id").select(*chat.columns),
     }

@@ -52,13 +52,14 @@ class Materializer:
 
 
 def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of: datetime,
-                   question_ids: list[int], root: str) -> dict[str, DataFrame]:
+                   question_ids: list[int], root: str,
+                   outputs: tuple[str, ...] = OUTPUT_TABLES) -> dict[str, DataFrame]:
     keep = Materializer(spark, root)
     validated = keep(validated, "validated")
     out = bk.book(validated, db["patient"], db["appointment"], db["chat_history"], db["doctor"],
                   db["clinic"], question_ids, as_of, keep)
-    written = keep.many({f"out_{name}": out[name] for name in OUTPUT_TABLES})
-    return {name: written[f"out_{name}"] for name in OUTPUT_TABLES}
+    written = keep.many({f"out_{name}": out[name] for name in outputs})
+    return {name: written[f"out_{name}"] for name in outputs}
 
 
 def run_booking(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF,

@@ -1,10 +1,13 @@
 """Booking requests applied as they arrive, exactly once across restarts.
 
-Every micro-batch reads the state committed by the previous one (or the
-store when none), books its new requests with the batch rules, and writes
-a new state version; a marker file commits it.  A retried batch rewrites
-its own uncommitted version, so no booking or confirmation is repeated,
-and seqs already booked are skipped.
+State is merge-on-read: the store tables are the base, and every committed
+micro-batch adds a delta holding only the rows it inserted or changed
+(patients, appointments, chat rows, answers) and its results.  The current
+state of a table is the base plus all committed deltas, reduced per key to
+the latest version, so a batch costs what it touches, not the table size.
+A batch writes its delta under its own batch id and commits it with a
+marker file; a replayed batch finds the marker and does nothing, or
+rewrites its uncommitted delta.  Seqs already booked are skipped.
 """
 
 from __future__ import annotations
@@ -23,49 +26,70 @@ from citaflow.sources import schemas
 from citaflow.sources.tables import read_tables
 from citaflow.streaming.common import committed_versions, table_stream, touch
 
-STATE_TABLES = ("patient", "appointment", "chat_history", "evaluation_response", "results")
+# Incremental tables: name -> key columns.
+KEYS = {"patient": ["id"], "appointment": ["id"], "chat_history": ["id"],
+        "evaluation_response": ["appointment_id", "question_id"]}
+RESULT_COLUMNS = ["seq", "success", "patient_id", "appointment_id", "chat_history_id",
+                  "evaluations_processed", "error", "error_code"]
 
 
-def _state(spark: SparkSession, data_dir: str, root: str):
+def _deltas(spark: SparkSession, root: str, name: str, versions: list[int]) -> DataFrame | None:
+    paths = [os.path.join(root, "delta", f"v{v}", name) for v in versions]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def current_state(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """Base tables plus committed deltas, latest version per key."""
     db = read_tables(spark, data_dir)
-    versions = committed_versions(spark, os.path.join(root, "state"))
-    if not versions:
-        return db, None
-    last = os.path.join(root, "state", f"v{versions[-1]}")
-    tables = {t: spark.read.parquet(os.path.join(last, t)) for t in STATE_TABLES}
-    return db.with_tables(**tables), tables
+    versions = committed_versions(spark, os.path.join(root, "delta"))
+    base = {"patient": db["patient"], "appointment": db["appointment"], "chat_history": db["chat_history"],
+            "evaluation_response": spark.createDataFrame(
+                [], "appointment_id bigint, question_id bigint, response_text string")}
+    state = {}
+    for name, key in KEYS.items():
+        delta = _deltas(spark, root, name, versions)
+        if delta is None:
+            state[name] = base[name]
+            continue
+        cols = base[name].columns
+        rows = base[name].withColumn("_version", F.lit(-1).cast("long")).unionByName(
+            delta.select(*cols, "_version"))
+        state[name] = (rows.groupBy(*key)
+                       .agg(F.max_by(F.struct(*[c for c in cols if c not in key]), "_version").alias("_v"))
+                       .select(*key, "_v.*").select(*cols))
+    results = _deltas(spark, root, "results", versions)
+    state["results"] = results.select(*RESULT_COLUMNS) if results is not None else None
+    return state
 
 
 def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int,
                 as_of: datetime, question_ids: list[int]) -> None:
-    version = os.path.join(root, "state", f"v{batch_id}")
+    version = os.path.join(root, "delta", f"v{batch_id}")
     if os.path.exists(os.path.join(version, "_COMMITTED")):
         return
-    db, prev = _state(spark, data_dir, root)
+    state = current_state(spark, data_dir, root)
+    db = read_tables(spark, data_dir).with_tables(
+        **{k: v for k, v in state.items() if k != "results" and v is not None})
     fresh = rq.distinct_requests(batch, rq.API)
-    if prev is not None:
-        fresh = fresh.join(prev["results"].select("seq"), "seq", "left_anti")
+    if state["results"] is not None:
+        fresh = fresh.join(state["results"].select("seq"), "seq", "left_anti")
     validated = intake.validate(rq.decode_requests(fresh))
-    out = book_validated(spark, db, validated, as_of, question_ids, os.path.join(version, "work"))
-    responses = out["evaluation_response"]
-    results = out["results"]
-    if prev is not None:
-        keys = ["appointment_id", "question_id"]
-        responses = prev["evaluation_response"].join(responses.select(*keys), keys, "left_anti").unionByName(responses)
-        results = prev["results"].unionByName(results)
-    final = {"patient": out["patient"], "appointment": out["appointment"],
-             "chat_history": out["chat_history"], "evaluation_response": responses, "results": results}
-    for name, df in final.items():
-        df.write.mode("overwrite").parquet(os.path.join(version, name))
-    out["results"].write.mode("overwrite").parquet(os.path.join(root, "results", f"batch={batch_id}"))
-    out["rejected"].write.mode("overwrite").parquet(os.path.join(root, "rejected", f"batch={batch_id}"))
+    out = book_validated(spark, db, validated, as_of, question_ids, os.path.join(version, "work"),
+                         outputs=("results", "rejected", "evaluation_response", "patient_changes",
+                                  "appointment_changes", "chat_history_changes"))
+    delta = {"patient": out["patient_changes"], "appointment": out["appointment_changes"],
+             "chat_history": out["chat_history_changes"], "evaluation_response": out["evaluation_response"],
+             "results": out["results"], "rejected": out["rejected"]}
+    for name, df in delta.items():
+        df.withColumn("_version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            os.path.join(version, name))
     touch(spark, os.path.join(version, "_COMMITTED"))
 
 
 def run(spark: SparkSession, data_dir: str, root: str, as_of: datetime = BOOKING_AS_OF,
         question_ids: list[int] | None = None, source_dir: str | None = None,
         max_files: int | None = None) -> str:
-    """Consume all available request-log files into versioned state under ``root``."""
+    """Consume all available request-log files into committed deltas under ``root``."""
     source = table_stream(spark, source_dir or data_dir, "booking_requests", schemas.BOOKING_REQUESTS,
                           max_files)
     ids = question_ids or QUESTION_IDS
@@ -81,15 +105,16 @@ def run(spark: SparkSession, data_dir: str, root: str, as_of: datetime = BOOKING
 
 
 def final_state(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
-    _, tables = _state(spark, data_dir, root)
-    return tables or {}
+    """Current tables and all results after the committed batches."""
+    return current_state(spark, data_dir, root)
 
 
 def stream_bookings(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """Per-request results after streaming the whole request log."""
     root = run(spark, data_dir, work_dir(spark, "booking-stream"), as_of)
-    results = final_state(spark, data_dir, root).get("results")
+    results = final_state(spark, data_dir, root)["results"]
     if results is None:
-        return spark.createDataFrame([], schemas.BOOKING_REQUESTS).select("seq").where(F.lit(False))
-    return results.select("seq", "success", "patient_id", "appointment_id", "chat_history_id",
-                          "evaluations_processed", "error", "error_code")
+        return spark.createDataFrame([], "seq bigint, success boolean, patient_id bigint, appointment_id bigint, "
+                                         "chat_history_id bigint, evaluations_processed int, error string, "
+                                         "error_code string")
+    return results
