@@ -145,15 +145,18 @@ def stage(staging: DataFrame, groups: DataFrame, as_of: datetime) -> DataFrame:
     return staged.select(*schemas.CLINIC_ONBOARDING.fieldNames())
 
 
-def process(db, ready: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def process(db, ready: DataFrame, as_of: datetime, materialize=None) -> dict[str, DataFrame]:
     """Fan Ready staged rows out into the clinic tables, all or nothing.
 
     A row fails when its opening is not before its closing or one of its
     doctors lacks a last name or specialty; failed rows write nothing.
     Every new row gets an id after its table's maximum, ordered by staging
     id (then position).  Returns the rows to add per table and the
-    processed staging rows with their final status.
+    processed staging rows with their final status.  ``materialize(df,
+    name)``, when given, persists the id-assigned clinics and doctors that
+    every output table reads.
     """
+    keep = materialize or (lambda df, name: df)
     now = ts_lit(as_of)
     today = F.lit(as_of.date().isoformat()).cast("date")
     opening, closing = hhmmss(F.col("opening_time")), hhmmss(F.col("closing_time"))
@@ -173,6 +176,7 @@ def process(db, ready: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     clinics = ranked.select("*", *[(F.lit(base(t)) + F.col("_rank")).alias(c) for t, c in (
         ("clinic", "clinic_id"), ("location", "location_id"), ("clinic_branch", "branch_id"),
         ("clinic_subscription", "subscription_id"), ("clinic_evaluation_template", "template_id"))])
+    clinics = keep(clinics, "onboarded_clinics")
     audit = [now.alias("created_at"), now.alias("updated_at")]
     out = {
         "location": clinics.select(F.col("location_id").alias("id"), "country", "city", "address", *audit),
@@ -202,7 +206,8 @@ def process(db, ready: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     numbered = F.transform("doctors_list", lambda d, i: F.struct((i + 1).alias("pos"), d.alias("d")))
     doctors = clinics.select("stage_id", "clinic_id", F.inline(numbered)).select(
         "stage_id", "clinic_id", "pos", "d.first_name", "d.last_name", "d.specialty")
-    doctors = assign_ids(doctors, ["stage_id", "pos"], base("doctor"), id_col="doctor_id")
+    doctors = keep(assign_ids(doctors, ["stage_id", "pos"], base("doctor"), id_col="doctor_id"),
+                   "onboarded_doctors")
     out["doctor"] = doctors.select(F.col("doctor_id").alias("id"), "first_name", "last_name",
                                    "clinic_id", *audit)
     existing_spec = (db["specialty"].select("id", "name") if "specialty" in db

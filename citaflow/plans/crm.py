@@ -77,7 +77,7 @@ def onboard(spark: SparkSession, db: Store, clinics: DataFrame, doctors: DataFra
              .unionByName(staging.select("clinic_name")))
     groups = ob.group_clinics(ob.unknown_rows(clinics, known), ob.unknown_rows(doctors, known))
     staged = keep(ob.stage(staging, groups, as_of), "staged")
-    added = ob.process(db, staged, as_of)
+    added = ob.process(db, staged, as_of, keep)
     result = keep(added.pop("staging"), "processed")
     final_staging = staging.unionByName(result.select(*schemas.CLINIC_ONBOARDING.fieldNames()))
     frames = {name: current_table(spark, db, name).unionByName(added[name]) for name in ONBOARDING_TABLES}
