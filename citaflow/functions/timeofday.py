@@ -57,8 +57,9 @@ _ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]
 def clinic_time(iso_text: Column, offset_hours: int = CLINIC_OFFSET_HOURS) -> Column:
     """Wall-clock TIMESTAMP_NTZ in clinic time of an ISO-8601 instant with an
     offset (``-06:00``, ``-05:00``, ``Z``, ``+00:00``); NULL when unparsable."""
-    instant = F.try_to_timestamp(iso_text, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][.SSSSSS][.SSS]XXX"))
-    utc_wall = F.when(iso_text.rlike(_ISO_INSTANT), instant).cast("timestamp_ntz")
+    # The shape is checked first; the cast then uses Spark's ISO-8601 parser.
+    instant = F.when(iso_text.rlike(_ISO_INSTANT), iso_text.try_cast("timestamp"))
+    utc_wall = instant.cast("timestamp_ntz")
     return utc_wall + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
 
 

@@ -51,9 +51,14 @@ def events_in_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Current events overlapping [as_of - days_before, as_of + days_after)."""
     lo = ts_lit(as_of) - F.make_dt_interval(F.lit(days_before))
     hi = ts_lit(as_of) + F.make_dt_interval(F.lit(days_after))
-    current = cal.current_events(_events(spark, data_dir), [
-        "calendar_id", "event_id", "start_ts", "end_ts", "summary", "description", "valid"])
-    return (current.where(F.col("valid") & (F.col("start_ts") < hi) & (F.col("end_ts") > lo))
+    events = _events(spark, data_dir)
+    current = cal.current_events(events, ["calendar_id", "event_id", "updated", "start_ts", "end_ts", "valid"])
+    inside = current.where(F.col("valid") & (F.col("start_ts") < hi) & (F.col("end_ts") > lo))
+    # Texts are joined back only for the events inside the window, so the
+    # version reduction never moves descriptions around.
+    texts = events.select("calendar_id", F.col("id").alias("event_id"), "updated", "summary", "description")
+    return (inside.join(texts, ["calendar_id", "event_id", "updated"])
+            .dropDuplicates(["calendar_id", "event_id"])
             .select("calendar_id", "event_id", "start_ts", "end_ts", "summary", "description"))
 
 
