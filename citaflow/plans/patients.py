@@ -54,14 +54,21 @@ def validate_patient_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_patient_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients sharing names and phone once case, accents, spacing and phone
-    spelling are ignored; each with its group's smallest id and size."""
+    spelling are ignored; each with its group's smallest id and size.
+
+    Names repeat across many patients, so match forms are computed once per
+    distinct name (the only Python step) and joined back by name.
+    """
     patient = read_table(spark, data_dir, "patient")
-    keyed = patient.select(
-        "id", "first_name", "last_name", "phone_number_str",
-        match_form(F.col("first_name")).alias("k_first"),
-        match_form(F.col("last_name")).alias("k_last"),
-        normalize_phone(F.col("phone_number_str")).alias("k_phone")).where(
-        F.col("k_phone").isNotNull())
+    names = (patient.select(F.col("first_name").alias("name"))
+             .unionByName(patient.select(F.col("last_name").alias("name"))).distinct())
+    forms = names.select("name", match_form(F.col("name")).alias("form"))
+    first_forms = forms.select(F.col("name").alias("first_name"), F.col("form").alias("k_first"))
+    last_forms = forms.select(F.col("name").alias("last_name"), F.col("form").alias("k_last"))
+    keyed = (patient.select("id", "first_name", "last_name", "phone_number_str",
+                            normalize_phone(F.col("phone_number_str")).alias("k_phone"))
+             .where(F.col("k_phone").isNotNull())
+             .join(first_forms, "first_name").join(last_forms, "last_name"))
     key = ["k_first", "k_last", "k_phone"]
     groups = (keyed.groupBy(*key)
               .agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
