@@ -38,13 +38,24 @@ def _deltas(spark: SparkSession, root: str, name: str, versions: list[int]) -> D
     return spark.read.parquet(*paths) if paths else None
 
 
-def current_state(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
-    """Base tables plus committed deltas, latest version per key."""
+def _base(spark: SparkSession, data_dir: str, root: str) -> tuple[dict[str, DataFrame], int]:
+    """The newest committed compacted base (and the batch it covers), else
+    the store's own tables."""
+    bases = committed_versions(spark, os.path.join(root, "base"))
+    if bases:
+        folder = os.path.join(root, "base", f"v{bases[-1]}")
+        return {name: spark.read.parquet(os.path.join(folder, name)) for name in (*KEYS, "results")}, bases[-1]
     db = read_tables(spark, data_dir)
-    versions = committed_versions(spark, os.path.join(root, "delta"))
-    base = {"patient": db["patient"], "appointment": db["appointment"], "chat_history": db["chat_history"],
+    return {"patient": db["patient"], "appointment": db["appointment"], "chat_history": db["chat_history"],
             "evaluation_response": spark.createDataFrame(
-                [], "appointment_id bigint, question_id bigint, response_text string")}
+                [], "appointment_id bigint, question_id bigint, response_text string"),
+            "results": None}, -1
+
+
+def current_state(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """Base tables plus committed deltas after it, latest version per key."""
+    base, covered = _base(spark, data_dir, root)
+    versions = [v for v in committed_versions(spark, os.path.join(root, "delta")) if v > covered]
     state = {}
     for name, key in KEYS.items():
         delta = _deltas(spark, root, name, versions)
@@ -58,10 +69,29 @@ def current_state(spark: SparkSession, data_dir: str, root: str) -> dict[str, Da
                        .agg(F.max_by(F.struct(*[c for c in cols if c not in key]), "_version").alias("_v"))
                        .select(*key, "_v.*").select(*cols))
     results = _deltas(spark, root, "results", versions)
-    state["results"] = results.select(*RESULT_COLUMNS) if results is not None else None
+    parts = [df.select(*RESULT_COLUMNS) for df in (base["results"], results) if df is not None]
+    state["results"] = parts[0].unionByName(parts[1]) if len(parts) == 2 else (parts[0] if parts else None)
     return state
 
 
+def compact(spark: SparkSession, data_dir: str, root: str) -> int | None:
+    """Fold all committed deltas into a new base, committed under the last
+    batch id it covers; later reads start from it.  Deltas stay on disk."""
+    versions = committed_versions(spark, os.path.join(root, "delta"))
+    if not versions:
+        return None
+    last = versions[-1]
+    folder = os.path.join(root, "base", f"v{last}")
+    if os.path.exists(os.path.join(folder, "_COMMITTED")):
+        return last
+    state = current_state(spark, data_dir, root)
+    for name, df in state.items():
+        if df is not None:
+            df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    touch(spark, os.path.join(folder, "_COMMITTED"))
+    return last
+
+
 def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int,
                 as_of: datetime, question_ids: list[int]) -> None:
     version = os.path.join(root, "delta", f"v{batch_id}")
