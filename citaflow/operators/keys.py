@@ -57,12 +57,14 @@ def latest_per_key(df: DataFrame, key: list[str], value_cols: list[str], order:
             .select(*key, "_v.*"))
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str], order: str,
+def insert_if_absent(target: DataFrame, rows: DataFrame, key: list[str], order: list[str],
                      base: int) -> DataFrame:
-    """New rows whose key is not in ``target``; the first row per key (by
-    ``order``) wins and gets the next id.  Returns only the inserted rows."""
-    first = (rows.groupBy(*key).agg(F.min_by(F.struct(*[c for c in rows.columns if c not in key]),
-                                              order).alias("_v"))
+    """New rows whose key is not in ``target``; the first row per key (by the
+    ``order`` columns, the first one an integer) wins and gets the next id.
+    Returns only the inserted rows, with ``id``."""
+    values = [c for c in rows.columns if c not in key]
+    first = (rows.groupBy(*key).agg(F.min(F.struct(*order, *[c for c in values if c not in order]))
+                                    .alias("_v"))
              .select(*key, "_v.*"))
     fresh = first.join(target.select(*key).distinct(), key, "left_anti")
-    return assign_ids(fresh, [order], base)
+    return assign_ids(fresh, order, base)

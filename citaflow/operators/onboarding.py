@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citaflow.functions.text import match_form
 from citaflow.functions.timeofday import hhmmss, time_seconds
-from citaflow.operators.keys import assign_ids, max_id, max_ids
+from citaflow.operators.keys import assign_ids, insert_if_absent, max_id, max_ids
 from citaflow.plans.common import ts_lit
 from citaflow.sources import schemas
 
@@ -212,11 +212,8 @@ def process(db, ready: DataFrame, as_of: datetime, materialize=None) -> dict[str
                                    "clinic_id", *audit)
     existing_spec = (db["specialty"].select("id", "name") if "specialty" in db
                      else db.spark.createDataFrame([], "id bigint, name string"))
-    first_use = (doctors.groupBy(F.col("specialty").alias("name"))
-                 .agg(F.min(F.struct("stage_id", "pos")).alias("o"))
-                 .select("name", F.col("o.stage_id").alias("stage_id"), F.col("o.pos").alias("pos")))
-    new_spec = assign_ids(first_use.join(existing_spec.select("name"), "name", "left_anti"),
-                          ["stage_id", "pos"], base("specialty"))
+    uses = doctors.select(F.col("specialty").alias("name"), "stage_id", "pos")
+    new_spec = insert_if_absent(existing_spec, uses, ["name"], ["stage_id", "pos"], base("specialty"))
     out["specialty"] = new_spec.select("id", "name", F.lit(None).cast("string").alias("description"), *audit)
     all_spec = existing_spec.unionByName(new_spec.select("id", "name"))
     links = doctors.join(all_spec.withColumnRenamed("id", "specialty_id"),

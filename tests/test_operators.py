@@ -146,3 +146,15 @@ def test_fill_defaults_only_for_omitted_columns(spark):
     assert row.data_source is None and row.birth_date is None and row.created_at == dt.datetime(2026, 7, 1)
     row = fill_defaults(df.drop("data_source"), "patient", dt.datetime(2026, 7, 1)).first()
     assert row.data_source == "ai_agent"
+
+
+def test_name_only_matches(spark):
+    from citaflow.plans.scheduling import name_event_matches
+    # Patients and descriptions made up for the test.
+    p = spark.createDataFrame([(1, "Ana Ruiz", "+573001"), (2, "Bo", "+573002"), (3, "Eva Sol", "+573003")],
+                              "patient_id long, full_name string, phone string")
+    e = spark.createDataFrame([("c", "e1", dt.datetime(2026, 3, 15), "Paciente: Ana Ruiz"),
+                               ("c", "e2", dt.datetime(2026, 3, 15), "Bo y Eva Sol")],
+                              "calendar_id string, event_id string, start_ts timestamp_ntz, description string")
+    got = sorted((r.patient_id, r.event_id) for r in name_event_matches(p, e).collect())
+    assert got == [(1, "e1"), (2, "e2"), (3, "e2")]
