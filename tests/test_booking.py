@@ -1,6 +1,5 @@
 """Booking: per-request all-or-nothing, last-wins upserts, and batch = sequential."""
 
-import dataclasses
 
 from citaflow.plans import booking
 from tests.store import FULL, api, base_tables, write_store

@@ -1,11 +1,8 @@
 """Jobs that write tables, SQL registration and small list helpers."""
 
-import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from citaflow.operators.keys import insert_if_absent
 from citaflow.operators.onboarding import append_crm_rows
 from citaflow.plans import availability, context, quality
