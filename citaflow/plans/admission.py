@@ -12,8 +12,9 @@ If A blocks B, B no longer blocks C, so no join can decide this; it is a
 fold.  Every accepted event lies inside one day's opening window, so
 requests on different days never interact through overlaps, and the fold
 runs per (calendar, day) in parallel instead of per calendar.  A reschedule
-to another day is decided on its new day; the slot it leaves on the old day
-stays taken there.
+to another day is decided on its new day and releases the event on the day
+it leaves; cancels go to the day where the event is admitted.  Both depend
+on earlier decisions, so the days are folded again until they settle.
 """
 
 from __future__ import annotations
@@ -97,7 +98,11 @@ class _Agenda:
 
 def _decide_one(r, agenda: _Agenda) -> tuple:
     decision, reason, change = "refused", None, None
-    if r.action == "cancel":
+    if r.action == "release":
+        if r.event_id in agenda.by_id:
+            agenda.remove(r.event_id)
+        decision = "release"
+    elif r.action == "cancel":
         if r.event_id in agenda.by_id:
             agenda.remove(r.event_id)
             decision, change = "accepted", "delete"
@@ -152,25 +157,78 @@ def decide(requests: DataFrame, windows: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_fold_sorted, DECISION)
 
 
-def decide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admission decisions and calendar changes for the export's requests."""
+def _moves(decisions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Releases and cancel routes implied by a round of decisions.
+
+    An accepted reschedule to another day releases the event on the day it
+    was admitted before; a cancel goes to the day where the event is
+    admitted at that time (its export day when it never was).
+    """
+    placed = decisions.where((F.col("decision") == "accepted") & F.col("action").isin("schedule", "reschedule"))
+    timeline = Window.partitionBy("calendar_id", "event_id").orderBy("updated")
+    releases = (placed.select("calendar_id", "event_id", "updated", "seq", "day",
+                              F.lag("day").over(timeline).alias("from_day"))
+                .where(F.col("from_day").isNotNull() & (F.col("from_day") != F.col("day")))
+                .select("calendar_id", "event_id", F.lit("release").alias("action"),
+                        F.lit(None).cast("timestamp_ntz").alias("start_ts"),
+                        F.lit(None).cast("timestamp_ntz").alias("end_ts"),
+                        F.col("updated").alias("arrival"), F.col("from_day").alias("day"), "updated", "seq"))
+    cancels = requests.where(F.col("action") == "cancel")
+    marks = (placed.select("calendar_id", "event_id", "updated", F.col("day").alias("placed_day"),
+                           F.lit(None).cast("long").alias("seq"))
+             .unionByName(cancels.select("calendar_id", "event_id", "updated",
+                                         F.lit(None).cast("date").alias("placed_day"), "seq")))
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    routed = (marks.select("*", F.last("placed_day", ignorenulls=True).over(before).alias("at"))
+              .where(F.col("seq").isNotNull()).select("seq", "at"))
+    cancels = (cancels.join(routed, "seq", "left")
+               .withColumn("day", F.coalesce(F.col("at"), F.col("day"))).drop("at"))
+    return releases.unionByName(cancels.select(*releases.columns))
+
+
+def decide_requests(spark: SparkSession, data_dir: str, max_rounds: int = 6) -> DataFrame:
+    """Admission decisions and calendar changes for the export's requests.
+
+    Days are folded independently; an event that a reschedule moves to
+    another day is released on its old day, and cancels are routed to the
+    day where the event is admitted.  Those moves depend on decisions, so
+    the days are re-folded until the moves stop changing (``max_rounds``
+    bounds the rounds; each round is one distributed job).
+    """
+    from citaflow.plans.booking import Materializer
+    from citaflow.session import work_dir
     events = cal.read_calendar(spark, table_path(data_dir, "calendar_events"))
-    reqs = requests_from_versions(events)
+    reqs = requests_from_versions(events).drop("prev_start")
     doctors = read_table(spark, data_dir, "doctor").select(
         F.concat(F.lit("dr"), F.col("id").cast("string"), F.lit(".agenda@calendario-clinica.example"))
         .alias("calendar_id"), "clinic_id")
     spans = opening_spans(read_table(spark, data_dir, "clinic_working_hours"))
-    days = reqs.select("calendar_id", "day").distinct().join(doctors, "calendar_id", "left")
+    keep = Materializer(spark, work_dir(spark, "admission"))
+    reqs = keep(reqs, "requests")
+    day_keys = reqs.select("calendar_id", "day").distinct()
+    days = day_keys.join(doctors, "calendar_id", "left")
     with_hours = days.join(spans, (days.clinic_id == spans.clinic_id)
                            & (iso_weekday(days.day) == spans.day_of_week), "left").drop(spans.clinic_id)
     doctor_cal = F.col("clinic_id").isNotNull()
     open_sec = F.when(doctor_cal, F.col("open_sec")).otherwise(F.lit(DEFAULT_OPEN))
     close_sec = F.when(doctor_cal, F.col("close_sec")).otherwise(F.lit(DEFAULT_CLOSE))
-    windows = with_hours.select(
+    windows = keep(with_hours.select(
         "calendar_id", "day",
         F.when(open_sec.isNotNull(), day_at(F.col("day"), open_sec)).alias("open_ts"),
-        F.when(close_sec.isNotNull(), day_at(F.col("day"), close_sec)).alias("close_ts"))
-    return decide(reqs.drop("prev_start"), windows)
+        F.when(close_sec.isNotNull(), day_at(F.col("day"), close_sec)).alias("close_ts")), "windows")
+    placed = reqs.where(F.col("action") != "cancel")
+    moves = reqs.where(F.col("action") == "cancel")
+    decisions = None
+    for round_no in range(max_rounds):
+        decisions = keep(decide(placed.unionByName(moves), windows), f"decisions_{round_no}")
+        new_moves = keep(_moves(decisions, reqs), f"moves_{round_no}")
+        cols = ["calendar_id", "event_id", "action", "day", "seq"]
+        changed = (new_moves.select(*cols).exceptAll(moves.select(*cols)).count()
+                   + moves.select(*cols).exceptAll(new_moves.select(*cols)).count())
+        moves = new_moves
+        if changed == 0:
+            break
+    return decisions.where(F.col("action") != "release")
 
 
 def admitted_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

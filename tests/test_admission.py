@@ -104,3 +104,24 @@ def test_admitted_calendar_has_no_overlaps(spark, sf0001):
         intervals.sort()
         for (s1, e1), (s2, e2) in zip(intervals, intervals[1:]):
             assert e1 <= s2
+
+
+def test_reschedule_to_another_day_frees_the_old_slot(spark):
+    from citaflow.plans.admission import decide_requests
+    from tests.store import write_store
+
+    def version(event_id, day, hour, updated):
+        start = {"dateTime": f"2026-02-0{day}T{hour:02d}:00:00-06:00", "date": None, "timeZone": None}
+        end = {"dateTime": f"2026-02-0{day}T{hour:02d}:30:00-06:00", "date": None, "timeZone": None}
+        return (event_id, "agenda", None, None, start, end, "confirmed", updated)
+
+    # Calendar export versions made up for the test.
+    rows = [version("x", 2, 9, dt.datetime(2026, 1, 1)), version("x", 3, 10, dt.datetime(2026, 1, 2)),
+            version("y", 2, 9, dt.datetime(2026, 1, 3)),
+            version("z", 3, 10, dt.datetime(2026, 1, 4))]
+    root = write_store(spark, {"calendar_events": rows})
+    got = {(r.event_id, r.action): (r.decision, r.reason, r.change) for r in decide_requests(spark, root).collect()}
+    assert got[("x", "schedule")] == ("accepted", None, "create")
+    assert got[("x", "reschedule")] == ("accepted", None, "update")
+    assert got[("y", "schedule")] == ("accepted", None, "create")
+    assert got[("z", "schedule")] == ("refused", "overlap", None)
