@@ -10,12 +10,21 @@ from citaflow.session import prepare
 from citaflow.sources import schemas
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def table_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: a Parquet file or folder."""
+    """Path of table ``name`` under ``location``: ``<name>.parquet`` (a file
+    or folder), else a ``<name>`` folder.  Only local paths are probed;
+    other file systems use ``<name>.parquet``."""
     single = os.path.join(location, f"{name}.parquet")
     if location.startswith(("/", "file:")) and not os.path.exists(single.replace("file:", "")):
         folder = os.path.join(location, name)
-        if os.path.exists(folder):
+        if os.path.exists(folder.replace("file:", "")):
             return folder
     return single
 
@@ -46,7 +55,7 @@ class Store:
         return self._cache[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._cache or os.path.exists(table_path(self.location, name))
+        return name in self._cache or path_exists(self.spark, table_path(self.location, name))
 
     def with_tables(self, **tables: DataFrame) -> "Store":
         """A copy where some tables are replaced, e.g. by a job's new state."""

@@ -24,7 +24,7 @@ from citaflow.session import work_dir
 from citaflow.sources import requests as rq
 from citaflow.sources import schemas
 from citaflow.sources.tables import read_tables
-from citaflow.streaming.common import committed_versions, table_stream, touch
+from citaflow.streaming.common import committed_versions, exists, table_stream, touch
 
 # Incremental tables: name -> key columns.
 KEYS = {"patient": ["id"], "appointment": ["id"], "chat_history": ["id"],
@@ -82,7 +82,7 @@ def compact(spark: SparkSession, data_dir: str, root: str) -> int | None:
         return None
     last = versions[-1]
     folder = os.path.join(root, "base", f"v{last}")
-    if os.path.exists(os.path.join(folder, "_COMMITTED")):
+    if exists(spark, os.path.join(folder, "_COMMITTED")):
         return last
     state = current_state(spark, data_dir, root)
     for name, df in state.items():
@@ -95,7 +95,7 @@ def compact(spark: SparkSession, data_dir: str, root: str) -> int | None:
 def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int,
                 as_of: datetime, question_ids: list[int]) -> None:
     version = os.path.join(root, "delta", f"v{batch_id}")
-    if os.path.exists(os.path.join(version, "_COMMITTED")):
+    if exists(spark, os.path.join(version, "_COMMITTED")):
         return
     state = current_state(spark, data_dir, root)
     db = read_tables(spark, data_dir).with_tables(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from citaflow.session import prepare
+from citaflow.sources.tables import path_exists
 
 
 def table_stream(spark: SparkSession, location: str, name: str, schema: T.StructType,
@@ -19,7 +20,7 @@ def table_stream(spark: SparkSession, location: str, name: str, schema: T.Struct
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     folder = os.path.join(location, name)
-    if os.path.isdir(folder):
+    if exists(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
@@ -31,8 +32,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return path_exists(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -20,7 +20,7 @@ from citaflow.session import work_dir
 from citaflow.sources import schemas
 from citaflow.sources.crm import read_crm
 from citaflow.sources.tables import read_table, read_tables, write_table
-from citaflow.streaming.common import committed_versions, table_stream, touch
+from citaflow.streaming.common import committed_versions, exists, table_stream, touch
 
 
 def stage_changes(spark: SparkSession, data_dir: str, changes_dir: str, as_of: datetime) -> str:
@@ -39,7 +39,7 @@ def run(spark: SparkSession, data_dir: str, changes_dir: str, root: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = os.path.join(root, "state", f"v{batch_id}")
-        if os.path.exists(os.path.join(version, "_COMMITTED")):
+        if exists(spark, os.path.join(version, "_COMMITTED")):
             return
         db = read_tables(spark, data_dir)
         done = committed_versions(spark, os.path.join(root, "state"))
