@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citaflow.operators.keys import assign_ids, latest_per_key, max_id
+from citaflow.operators.keys import assign_ids, latest_per_key, max_id, max_ids
 from citaflow.plans.common import ts_lit
 
 SOURCE = "ai_agent"
@@ -40,7 +40,8 @@ def check_references(valid: DataFrame, doctor: DataFrame, clinic: DataFrame,
     return checked.drop("_doctor_ok", "_clinic_ok")
 
 
-def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime,
+                    base: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(new patient table, request seq -> patient_id).
 
     Key: exact first name, last name and phone.  A matched key updates the
@@ -57,7 +58,7 @@ def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime) ->
             .agg(F.min("seq").alias("first_seq"), F.max_by("birth_date", "seq").alias("birth_date")))
     matched = keys.join(existing, PATIENT_KEY, "left")
     fresh = assign_ids(matched.where(F.col("patient_id").isNull()).drop("patient_id"),
-                       ["first_seq"], max_id(patient), id_col="patient_id")
+                       ["first_seq"], max_id(patient) if base is None else base, id_col="patient_id")
     resolved = matched.where(F.col("patient_id").isNotNull()).unionByName(fresh)
     updates = matched.where(F.col("patient_id").isNotNull()).select(
         F.col("patient_id").alias("_pid"), F.col("birth_date").alias("_birth"), "first_seq")
@@ -78,20 +79,23 @@ def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime) ->
     return table, ids.select("seq", "patient_id")
 
 
-def log_confirmations(chat: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
+def log_confirmations(chat: DataFrame, requests: DataFrame, as_of: datetime,
+                      base: int | None = None) -> DataFrame:
     """New chat rows, one per request with a session, ids after the current
     maximum in seq order; the message is the confirmation JSON."""
     now = ts_lit(as_of)
     with_session = requests.where(F.col("session_id").isNotNull()).select(
         "seq", "session_id", "appointment_ts")
-    numbered = assign_ids(with_session, ["seq"], max_id(chat), id_col="chat_history_id")
+    numbered = assign_ids(with_session, ["seq"], max_id(chat) if base is None else base,
+                          id_col="chat_history_id")
     text = F.concat(F.lit(CONFIRMATION_TEXT), F.date_format("appointment_ts", "yyyy-MM-dd HH:mm:ss"))
     message = F.to_json(F.struct(F.lit("ai").alias("type"), text.alias("text")))
     return numbered.select("seq", "chat_history_id", "session_id", message.alias("message"),
                            now.alias("created_at"), now.alias("updated_at"))
 
 
-def upsert_appointments(appointment: DataFrame, requests: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def upsert_appointments(appointment: DataFrame, requests: DataFrame, as_of: datetime,
+                        base: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(new appointment table without the answered flag, seq -> appointment_id).
 
     ``requests`` carries seq, patient_id, appointment_ts, chat_history_id,
@@ -109,7 +113,8 @@ def upsert_appointments(appointment: DataFrame, requests: DataFrame, as_of: date
         .alias("v")).select(*key, "first_seq", "v.*"))
     matched = per_key.join(existing, key, "left")
     fresh = assign_ids(matched.where(F.col("appointment_id").isNull()).drop("appointment_id"),
-                       ["first_seq"], max_id(appointment), id_col="appointment_id")
+                       ["first_seq"], max_id(appointment) if base is None else base,
+                       id_col="appointment_id")
     resolved = matched.where(F.col("appointment_id").isNotNull()).unionByName(fresh)
     upd = matched.where(F.col("appointment_id").isNotNull()).select(
         F.col("appointment_id").alias("_aid"), F.col("chat_history_id").alias("_chat"),
@@ -169,11 +174,13 @@ def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat:
     checked = materialize(check_references(validated.where("valid"), doctor, clinic, question_ids),
                           "checked")
     accepted = checked.where("fk_ok")
-    patient_table, patient_ids = upsert_patients(patient, accepted, as_of)
+    bases = max_ids({"patient": patient, "appointment": appointment, "chat_history": chat})
+    patient_table, patient_ids = upsert_patients(patient, accepted, as_of, bases["patient"])
     with_patient = materialize(accepted.join(patient_ids, "seq"), "with_patient")
-    confirmations = materialize(log_confirmations(chat, with_patient, as_of), "confirmations")
+    confirmations = materialize(log_confirmations(chat, with_patient, as_of, bases["chat_history"]),
+                                "confirmations")
     with_chat = with_patient.join(confirmations.select("seq", "chat_history_id"), "seq", "left")
-    appt_table, appt_ids = upsert_appointments(appointment, with_chat, as_of)
+    appt_table, appt_ids = upsert_appointments(appointment, with_chat, as_of, bases["appointment"])
     booked = materialize(with_chat.join(appt_ids, "seq"), "booked")
     numbered = F.transform("answers", lambda a, i: F.struct(
         (i + 1).cast("int").alias("pos"), a["question_id"].alias("question_id"),
