@@ -60,8 +60,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="citaflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some deployments refuse runtime changes of core settings; the
+            # context's checkpoint folder set above is then what later calls find.
+            pass
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
 
