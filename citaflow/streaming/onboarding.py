@@ -2,7 +2,8 @@
 
 The staging table's change files are read as a stream; each micro-batch
 takes the latest version of every staged row it carries and onboards those
-whose status is Ready, against the tables committed by the previous batch.
+whose status is Ready, against the store plus every committed batch's added
+rows.  A batch writes only the rows it adds and commits them with a marker.
 """
 
 from __future__ import annotations
@@ -33,27 +34,37 @@ def stage_changes(spark: SparkSession, data_dir: str, changes_dir: str, as_of: d
     return changes_dir
 
 
+def current_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """Store tables plus the rows every committed batch added.  Onboarding
+    only inserts, so the state is a plain union of appended deltas."""
+    db = read_tables(spark, data_dir)
+    versions = committed_versions(spark, os.path.join(root, "state"))
+    tables = {}
+    for name in ONBOARDING_TABLES:
+        base = current_table(spark, db, name)
+        paths = [os.path.join(root, "state", f"v{v}", name) for v in versions]
+        tables[name] = base.unionByName(spark.read.parquet(*paths).select(*base.columns)) if paths else base
+    return tables
+
+
 def run(spark: SparkSession, data_dir: str, changes_dir: str, root: str,
         as_of: datetime = BOOKING_AS_OF) -> str:
+    """Consume staging changes; each batch onboards its Ready rows against
+    the current tables and commits only the rows it added."""
     source = table_stream(spark, changes_dir, "clinic_onboarding", schemas.CLINIC_ONBOARDING)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = os.path.join(root, "state", f"v{batch_id}")
         if exists(spark, os.path.join(version, "_COMMITTED")):
             return
-        db = read_tables(spark, data_dir)
-        done = committed_versions(spark, os.path.join(root, "state"))
-        if done:
-            last = os.path.join(root, "state", f"v{done[-1]}")
-            db = db.with_tables(**{t: spark.read.parquet(os.path.join(last, t)) for t in ONBOARDING_TABLES})
+        db = read_tables(spark, data_dir).with_tables(**current_tables(spark, data_dir, root))
         latest = (batch.groupBy("id").agg(F.max_by(F.struct(*batch.columns), "created_at").alias("r"))
                   .select("r.*"))
         ready = latest.where(F.col("onboarding_status") == ob.READY)
         added = ob.process(db, ready, as_of)
         outcome = added.pop("staging")
         for name in ONBOARDING_TABLES:
-            current_table(spark, db, name).unionByName(added[name]).write.mode("overwrite").parquet(
-                os.path.join(version, name))
+            added[name].write.mode("overwrite").parquet(os.path.join(version, name))
         outcome.write.mode("overwrite").parquet(os.path.join(root, "outcomes", f"batch={batch_id}"))
         touch(spark, os.path.join(version, "_COMMITTED"))
 

@@ -65,3 +65,24 @@ def test_onboarding_stream_reacts_to_ready(spark):
     out = spark.read.parquet(os.path.join(root, "outcomes")).collect()
     assert [(r.clinic_name, r.onboarding_status, r.doctors_written, r.questions_written) for r in out] == [
         ("Nueva", "Completed", 1, 2)]
+
+
+def test_onboarding_stream_state_accumulates(spark):
+    from citaflow.sources import schemas
+    from citaflow.streaming import onboarding
+    from tests.store import T0, write_store
+    data = write_store(spark, {"clinic": [(1, "Uno", "+573001110000", "active", T0, T0)]})
+    root = tempfile.mkdtemp(prefix="onb-state-")
+    changes = os.path.join(root, "changes", "clinic_onboarding")
+    # Staged rows made up for the test, arriving in two files.
+    docs = [{"first_name": "Ana", "last_name": "Ruiz", "specialty": "Pediatría"}]
+    row = (7, "Nueva", "+573009990000", "Colombia", "Pasto", "Cra 2", "Sede", "Basic", docs, "General",
+           "a", "08:00", "17:00", "1,2,3,4,5", "Ready", None, T0)
+    spark.createDataFrame([row], schemas.CLINIC_ONBOARDING).write.parquet(changes)
+    onboarding.run(spark, data, os.path.join(root, "changes"), root)
+    second = (8, "Otra") + row[2:]
+    spark.createDataFrame([second], schemas.CLINIC_ONBOARDING).write.mode("append").parquet(changes)
+    onboarding.run(spark, data, os.path.join(root, "changes"), root)
+    tables = onboarding.current_tables(spark, data, root)
+    assert sorted(r.id for r in tables["clinic"].collect()) == [1, 2, 3]
+    assert tables["specialty"].count() == 1 and tables["doctor_specialty"].count() == 2
