@@ -118,14 +118,18 @@ def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame,
 
 def run(spark: SparkSession, data_dir: str, root: str, as_of: datetime = BOOKING_AS_OF,
         question_ids: list[int] | None = None, source_dir: str | None = None,
-        max_files: int | None = None) -> str:
-    """Consume all available request-log files into committed deltas under ``root``."""
+        max_files: int | None = None, compact_every: int = 20) -> str:
+    """Consume all available request-log files into committed deltas under
+    ``root``; every ``compact_every`` batches the deltas are folded into a
+    new base so reads stay short."""
     source = table_stream(spark, source_dir or data_dir, "booking_requests", schemas.BOOKING_REQUESTS,
                           max_files)
     ids = question_ids or QUESTION_IDS
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, data_dir, root, batch, batch_id, as_of, ids)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, data_dir, root)
 
     query = (source.writeStream.foreachBatch(sink)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))

@@ -44,8 +44,8 @@ def test_booking_stream_equals_batch(spark, sf0001):
     source = os.path.join(root, "src", "booking_requests")
     _split(log, source, 3, "seq")
     state = os.path.join(root, "state")
-    stream_bookings.run(spark, sf0001, state, source_dir=os.path.join(root, "src"), max_files=1)
-    stream_bookings.compact(spark, sf0001, state)
+    stream_bookings.run(spark, sf0001, state, source_dir=os.path.join(root, "src"), max_files=1,
+                        compact_every=2)
     # A restart that sees a replayed file books nothing twice.
     log.where(F.col("seq") < 20).coalesce(1).write.mode("append").parquet(source)
     stream_bookings.run(spark, sf0001, state, source_dir=os.path.join(root, "src"), max_files=1)
