@@ -158,3 +158,27 @@ def test_name_only_matches(spark):
                               "calendar_id string, event_id string, start_ts timestamp_ntz, description string")
     got = sorted((r.patient_id, r.event_id) for r in name_event_matches(p, e).collect())
     assert got == [(1, "e1"), (2, "e2"), (3, "e2")]
+
+
+def test_event_text_styles(spark):
+    from citaflow.plans.scheduling import render_events
+    # A booking made up for the test.
+    rows = spark.createDataFrame([(1, "Ana Ruiz", 35, "+573001234567", "Pediatría", "Luz Paz", "Sede Norte",
+                                   "Calle 1", "Cali", ["¿Fiebre? No"])],
+                                 "appointment_id long, patient_name string, age int, phone string, specialty string, "
+                                 "doctor_name string, branch_name string, address string, city string, "
+                                 "answers array<string>")
+    a = render_events(rows, "specialty_first").first()
+    b = render_events(rows, "name_first").first()
+    assert a.summary == "Cita de Pediatría - Ana Ruiz" and b.summary == "Cita: Ana Ruiz| Pediatría"
+    assert a.location == "Calle 1, Cali"
+    assert a.description.split("\n") == ["Paciente: Ana Ruiz", "Edad: 35", "Teléfono: +573001234567",
+                                         "Especialidad: Pediatría", "Doctor: Dr. Luz Paz", "Sede: Sede Norte",
+                                         "Respuestas: ¿Fiebre? No"]
+
+
+def test_clinic_briefs_cover_every_context_row(spark, sf0001):
+    from citaflow.plans import context
+    briefs = context.clinic_briefs(spark, sf0001)
+    assert briefs.count() == context.clinic_context(spark, sf0001).count()
+    assert briefs.where(F.col("brief").contains("Horario: ") & F.col("brief").contains("Sede: ")).count() == briefs.count()
