@@ -135,3 +135,33 @@ def test_sweep_property_random_busy_sets(spark):
             assert slots == _cursor(kept, DAY)
 
     check()
+
+
+def test_utilization_matches_brute_force(spark, sf0001):
+    busy = availability.busy_intervals(spark, sf0001).collect()
+    want = {}
+    for r in busy:
+        day = r.start_ts.date() - dt.timedelta(days=1)
+        while day <= r.end_ts.date():
+            if availability.PERIOD_FIRST <= day <= availability.PERIOD_LAST:
+                lo = max(r.start_ts, dt.datetime.combine(day, dt.time(8)))
+                hi = min(r.end_ts, dt.datetime.combine(day, dt.time(18)))
+                if lo < hi:
+                    want.setdefault((r.calendar_id, day), []).append((lo, hi))
+            day += dt.timedelta(days=1)
+
+    def union_minutes(parts):
+        total, end = 0.0, None
+        for s, e in sorted(parts):
+            if end is None or s > end:
+                total += (e - s).total_seconds()
+                end = e
+            elif e > end:
+                total += (e - end).total_seconds()
+                end = e
+        return round(total / 60, 6)
+
+    want = {k: union_minutes(v) for k, v in want.items()}
+    got = {(r.calendar_id, r.day): round(r.busy_minutes, 6)
+           for r in availability.calendar_utilization(spark, sf0001).collect()}
+    assert got == want
