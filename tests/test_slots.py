@@ -165,3 +165,27 @@ def test_utilization_matches_brute_force(spark, sf0001):
     got = {(r.calendar_id, r.day): round(r.busy_minutes, 6)
            for r in availability.calendar_utilization(spark, sf0001).collect()}
     assert got == want
+
+
+def test_slot_supply_matches_brute_force(spark, sf0001):
+    from citaflow.sources.tables import read_table
+    doctors = read_table(spark, sf0001, "doctor").select("id", "clinic_id").collect()
+    clinic_of = {f"dr{d.id}.agenda@calendario-clinica.example": d.clinic_id for d in doctors}
+    staff = {}
+    for d in doctors:
+        staff[d.clinic_id] = staff.get(d.clinic_id, 0) + 1
+    slots = {}
+    for r in availability.free_slots_in_hours(spark, sf0001).collect():
+        key = (clinic_of[r.calendar_id], r.slot_date)
+        n, cals = slots.get(key, (0, set()))
+        slots[key] = (n + 1, cals | {r.calendar_id})
+    want = {}
+    day = availability.PERIOD_FIRST
+    while day <= availability.PERIOD_LAST:
+        for clinic, n in staff.items():
+            count, cals = slots.get((clinic, day), (0, set()))
+            want[(clinic, day)] = (n, count, len(cals))
+        day += dt.timedelta(days=1)
+    got = {(r.clinic_id, r.day): (r.doctors, r.free_slots, r.doctors_with_slots)
+           for r in availability.slot_supply_by_clinic_day(spark, sf0001).collect()}
+    assert got == want
