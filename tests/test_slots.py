@@ -189,3 +189,32 @@ def test_slot_supply_matches_brute_force(spark, sf0001):
     got = {(r.clinic_id, r.day): (r.doctors, r.free_slots, r.doctors_with_slots)
            for r in availability.slot_supply_by_clinic_day(spark, sf0001).collect()}
     assert got == want
+
+
+def test_free_slot_matches_and_alternatives_brute_force(spark, sf0001):
+    from citaflow.plans import scheduling
+    from citaflow.sources.tables import read_table
+    slots = availability.free_slots_in_hours(spark, sf0001).collect()
+    by_cal_day = {}
+    starts = set()
+    for r in slots:
+        by_cal_day.setdefault((r.calendar_id, r.slot_date), []).append(r.slot_start)
+        starts.add((r.calendar_id, r.slot_start))
+    live = [r for r in read_table(spark, sf0001, "appointment").collect()
+            if r.status in ("scheduled", "rescheduled", "confirmed")]
+    cal = {r.id: f"dr{r.doctor_id}.agenda@calendario-clinica.example" for r in live}
+    want = {r.id for r in live if (cal[r.id], r.appointment_timestamp) in starts}
+    got = {r.appointment_id for r in scheduling.appointments_on_free_slots(spark, sf0001).collect()}
+    assert got == want
+    conflicted = {r.appointment_id for r in scheduling.appointment_conflicts(spark, sf0001).collect()}
+    assert not (got & conflicted)
+    ts = {r.id: r.appointment_timestamp for r in live}
+    want_alt = {}
+    for aid in conflicted:
+        options = by_cal_day.get((cal[aid], ts[aid].date()), [])
+        ranked = sorted(options, key=lambda s: (abs((s - ts[aid]).total_seconds()), s))[:3]
+        for rank, s in enumerate(ranked, start=1):
+            want_alt[(aid, rank)] = s
+    got_alt = {(r.appointment_id, r.rank): r.slot_start
+               for r in scheduling.suggest_alternatives(spark, sf0001).collect()}
+    assert got_alt == want_alt
