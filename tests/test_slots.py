@@ -218,3 +218,50 @@ def test_free_slot_matches_and_alternatives_brute_force(spark, sf0001):
     got_alt = {(r.appointment_id, r.rank): r.slot_start
                for r in scheduling.suggest_alternatives(spark, sf0001).collect()}
     assert got_alt == want_alt
+
+
+def _seconds(text):
+    import re
+    m = re.fullmatch(r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?", text or "")
+    if not m:
+        return None
+    h, mi, s = int(m.group(1)), int(m.group(2)), int(m.group(3) or 0)
+    total = h * 3600 + mi * 60 + s
+    return total if mi < 60 and s < 60 and total <= 86400 else None
+
+
+def test_free_slots_in_hours_brute_force(spark, sf0001):
+    from citaflow.sources.tables import read_table
+    hours = read_table(spark, sf0001, "clinic_working_hours").collect()
+    spans = {}
+    for h in hours:
+        o, c = _seconds(h.opening_time), _seconds(h.closing_time)
+        if h.day_of_week is None or not 1 <= h.day_of_week <= 7 or o is None or c is None or not o < c:
+            continue
+        lo, hi = spans.get((h.clinic_id, h.day_of_week), (o, c))
+        spans[(h.clinic_id, h.day_of_week)] = (min(lo, o), max(hi, c))
+    busy = {}
+    for r in availability.busy_intervals(spark, sf0001).collect():
+        busy.setdefault(r.calendar_id, []).append((r.start_ts, r.end_ts))
+    step = dt.timedelta(minutes=30)
+    want = set()
+    for d in read_table(spark, sf0001, "doctor").collect():
+        cal = f"dr{d.id}.agenda@calendario-clinica.example"
+        day = availability.PERIOD_FIRST
+        while day <= availability.PERIOD_LAST:
+            span = spans.get((d.clinic_id, day.isoweekday()))
+            if span:
+                opening = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=span[0])
+                closing = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=span[1])
+                cursor = opening
+                for s, e in sorted(x for x in busy.get(cal, []) if x[0] < closing and x[1] > opening):
+                    while cursor + step <= min(s, closing):
+                        want.add((cal, cursor))
+                        cursor += step
+                    cursor = max(cursor, e)
+                while cursor + step <= closing:
+                    want.add((cal, cursor))
+                    cursor += step
+            day += dt.timedelta(days=1)
+    got = {(r.calendar_id, r.slot_start) for r in availability.free_slots_in_hours(spark, sf0001).collect()}
+    assert got == want
