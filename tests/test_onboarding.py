@@ -69,3 +69,38 @@ def test_sync_all_or_nothing_and_idempotent(spark):
     assert staging["Nueva Sede"].error_message == f"Clinic ID: {got['Nueva Sede'].clinic_id}"
     again, _ = crm.run_sync(spark, root, db=read_tables(spark, root).with_tables(**tables))
     assert again.count() == 0
+
+
+def test_grouping_matches_brute_force_on_sheets(spark, sf001):
+    from citaflow.sources.tables import read_table
+    known = {r.clinic_name for r in read_table(spark, sf001, "clinic").collect()}
+    clinics = sorted(read_table(spark, sf001, "crm_clinic_sheet").collect(), key=lambda r: r.sheet_row)
+    doctors = sorted(read_table(spark, sf001, "crm_doctor_sheet").collect(), key=lambda r: r.sheet_row)
+
+    def empty(v):
+        return v is None or v == ""
+
+    groups = {}
+    for r in clinics:
+        if r.clinic_name in known or empty(r.clinic_name) or (empty(r.city) and empty(r.address)):
+            continue
+        if r.clinic_name not in groups:
+            groups[r.clinic_name] = {
+                "source_row": r.sheet_row,
+                "clinic_phone": r.whatsapp_phone if not empty(r.whatsapp_phone) else r.clinic_phone,
+                "plan": r.subscription_plan if not empty(r.subscription_plan) else "Basic",
+                "branch": r.branch_name if not empty(r.branch_name) else "Sede Principal",
+                "open": r.working_hour_min if not empty(r.working_hour_min) else "08:00",
+                "close": r.working_hour_max if not empty(r.working_hour_max) else "18:00",
+                "template": r.evaluation_name if not empty(r.evaluation_name) else "General",
+                "doctors": []}
+    for d in doctors:
+        if d.clinic_name in groups and not empty(d.doc_first_name):
+            groups[d.clinic_name]["doctors"].append((d.doc_first_name, d.doc_last_name, d.doc_specialty))
+    got = {}
+    for r in crm.group_crm_clinics(spark, sf001).collect():
+        got[r.clinic_name] = {"source_row": r.source_row, "clinic_phone": r.clinic_phone,
+                              "plan": r.subscription_plan, "branch": r.branch_name, "open": r.opening_time,
+                              "close": r.closing_time, "template": r.template_name,
+                              "doctors": [(x.first_name, x.last_name, x.specialty) for x in r.doctors]}
+    assert got == groups
