@@ -111,3 +111,19 @@ def test_prepare_intake(spark):
     assert got[2].error == "El campo full_name es requerido"
     assert got[3].phone == "+57 300" and got[3].last_name == ""
     assert got[3].error == "Los campos appointment_date y appointment_time son requeridos"
+
+
+def test_phone_rule_brute_force_on_request_log(spark, sf001):
+    from citaflow.plans import intake as jobs
+
+    def rule(raw):
+        if raw == "":
+            return None
+        digits = "".join(c for c in raw if c.isdecimal())
+        return "+" + digits if "+" in raw else "+57" + digits
+
+    rows = jobs.normalize_phones(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.phone == rule(r.raw), r.raw
+        assert r.valid == (r.phone is not None and 8 <= len(r.phone) <= 15)
