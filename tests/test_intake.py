@@ -127,3 +127,37 @@ def test_phone_rule_brute_force_on_request_log(spark, sf001):
     for r in rows:
         assert r.phone == rule(r.raw), r.raw
         assert r.valid == (r.phone is not None and 8 <= len(r.phone) <= 15)
+
+
+def test_date_and_time_rules_brute_force_on_request_log(spark, sf001):
+    import datetime as dt
+    import re
+
+    from citaflow.plans import intake as jobs
+
+    def birth(raw):
+        if raw is None or raw == "":
+            return None, "missing"
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", raw)
+        try:
+            return (dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))), "ok") if m else (None, "invalid")
+        except ValueError:
+            return None, "invalid"
+
+    def stamp(d, t):
+        if not d or not t:
+            return None, "missing"
+        if t.count(":") == 1:
+            t += ":00"
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])", f"{d}T{t}")
+        if not m:
+            return None, "invalid"
+        try:
+            return dt.datetime(*map(int, m.groups())), "ok"
+        except ValueError:
+            return None, "invalid"
+
+    for r in jobs.parse_birth_dates(spark, sf001).collect():
+        assert (r.birth_date, r.state) == birth(r.raw), r.raw
+    for r in jobs.build_timestamps(spark, sf001).collect():
+        assert (r.appointment_ts, r.state) == stamp(r.date_text, r.time_text), (r.date_text, r.time_text)
