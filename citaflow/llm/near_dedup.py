@@ -146,9 +146,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns one row per input row: ``id``, ``key`` (tells apart rows that
     share an id), ``n_shingles``, ``component_id`` (smallest id reachable),
-    ``kept`` (id = component_id).  Null, empty and blank texts have no
-    shingles and are linked with nothing.  A row without an id takes its
-    component's id, null when no other row is in it, and is kept only then.
+    ``kept`` (the row that gives the component its id).  Null, empty and blank
+    texts have no shingles and are linked with nothing.  A row without an id
+    takes its component's id, null when all its rows lack one.  Of rows that
+    share an id, those with one text are alike; other texts are not kept when
+    they are in the same component.
 
     Equal sets become one class first, so copies cost nothing further.
     Classes that share a band form a group around its smallest member.  A
@@ -208,13 +210,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     roots = connected_components(links.select("a", "b"), folder)
     named = (classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-             .join(classes.select(F.col("node").alias("root"), F.col("first_id").alias("component_id")), "root")
-             .select("digest", "component_id"))
-    single = sketches.where("n_shingles = 0").withColumn("component_id", F.col("id"))
+             .join(classes.select(F.col("node").alias("root"), F.col("first_id").alias("component_id"),
+                                  F.col("key").alias("component_key")), "root")
+             .select("digest", "component_id", "component_key"))
+    single = sketches.where("n_shingles = 0").withColumns({"component_id": F.col("id"), "component_key": F.col("key")})
     linked = sketches.where("n_shingles > 0").join(named, "digest")
-    columns = ["id", "key", "n_shingles", "component_id"]
+    columns = ["id", "key", "n_shingles", "component_id", "component_key"]
     return linked.select(*columns).union(single.select(*columns)).withColumn(
-        "kept", F.col("id").eqNullSafe(F.col("component_id")))
+        "kept", F.col("id").eqNullSafe(F.col("component_id")) & (F.col("key") == F.col("component_key"))
+    ).drop("component_key")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
