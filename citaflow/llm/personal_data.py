@@ -166,10 +166,11 @@ def fit(texts: list[str]) -> SkipChainField:
     What a form tells for a kind, the patterns have said already, so a form
     only speaks against the kinds it never has, and a token that they passed
     over is more likely none.  Neighbours sway a token a little.  Only a
-    similar token of a known kind can make the field sure.
+    similar token of a known kind can make the field sure; that similar tokens
+    share a kind is assumed from the start.
     """
     forms: dict[str, np.ndarray] = {}
-    near, far = np.full((5, 5), 1.0), np.full((5, 5), 0.1)
+    near, far = np.full((5, 5), 1.0), np.full((5, 5), 0.1) + 5 * np.eye(5)
     for text in texts:
         base = find_patterns(text)
         spans, known = candidates(text, base)

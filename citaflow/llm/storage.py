@@ -41,9 +41,9 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     ``key`` is :func:`text_key` of the text.  Rows that repeat both are
     interchangeable; one of them stays.
     """
-    names = kept.groupBy("id", "key").agg(F.count("*").alias("__rows"))
+    names = kept.groupBy(F.col("id").alias("__id"), F.col("key").alias("__named")).agg(F.count("*").alias("__rows"))
     matched = docs.withColumn("__key", text_key(F.col("text"))).join(
-        names, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("__key") == F.col("key")))
+        names, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__named")))
     once = matched.where("__rows = 1")
     if names.where("__rows > 1").isEmpty():
         return once.select(*docs.columns)

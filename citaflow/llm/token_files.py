@@ -70,7 +70,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     length = F.length("text")
-    sample = (texts.where((length > 0) & (length <= SAMPLE_CHARACTERS)).orderBy(F.xxhash64("doc_id", "text"))
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
+    sample = (texts.where((length > 0) & (length <= SAMPLE_CHARACTERS)).join(F.broadcast(chosen), "doc_id")
               .limit(SAMPLE_DOCUMENTS).select("text").collect())
     end = np.array([end_id], "<u4").tobytes()
     encoder = library_encoder(vocabulary)

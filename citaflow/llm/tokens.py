@@ -11,8 +11,9 @@ import functools
 import json
 import os
 import re
+import struct
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import regex
@@ -54,13 +55,13 @@ class TextEncoder:
     """Encodes whole texts; strings of added tokens in a text count as those
     tokens, and null counts as empty."""
 
-    def __init__(self, path: str, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, path: str, encode: Callable[[str], Sequence[int]]):
         with open(path, encoding="utf-8") as file:
             data = json.load(file)
         self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in data["added_tokens"]}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.keeps_space = data["pre_tokenizer"]["type"] == "ByteLevel"
-        self.pieces = Memory(lambda piece: np.array(encode(piece), "<u4").tobytes())
+        self.pieces = Memory(lambda piece: struct.pack(f"<{len(ids := encode(piece))}I", *ids))
         self.words = Memory(self._spaced_word if self.keeps_space else self._bare_word)
 
     def __call__(self, text: str | None) -> bytes:
