@@ -11,6 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Closes a text while it is parsed; no request holds it.
+_END = "\u241c end of text \u241c"
+
+
+def whole_json(text: Column) -> Column:
+    """A JSON text as a variant; NULL when it is broken or other text follows
+    the value, which a plain parse would pass over."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    only = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(only, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def vtype(v: Column) -> Column:
     """Variant type name: OBJECT<..>, ARRAY<..>, STRING, BIGINT, DECIMAL(..),
     DOUBLE, BOOLEAN, or VOID for a JSON null."""
@@ -47,12 +59,6 @@ def field_text(payload: Column, key: str) -> Column:
     return as_text(field(payload, key))
 
 
-def missing(payload: Column, key: str) -> Column:
-    """Absent, null or the empty string."""
-    v = field(payload, key)
-    return v.isNull() | is_json_null(v) | (is_string(v) & (F.try_variant_get(v, "$", "string") == ""))
-
-
 def falsy(v: Column) -> Column:
     """JavaScript falsiness of a member: absent, null, '', false or 0."""
     return (v.isNull() | is_json_null(v)
@@ -62,13 +68,6 @@ def falsy(v: Column) -> Column:
             | (is_number(v) & (F.try_variant_get(v, "$", "double") == 0)))
 
 
-def is_empty_payload(p: Column) -> Column:
-    """Python falsiness of a whole payload: null, {}, [], '', false or 0."""
-    text = F.to_json(p)
-    return (is_json_null(p) | text.isin("{}", "[]", '""', "false")
-            | (is_number(p) & (F.try_variant_get(p, "$", "double") == 0)))
-
-
 _DATE_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
@@ -106,6 +105,10 @@ def appointment_ts_state(date_text: Column, time_text: Column) -> tuple[Column,
 # Self-evaluation texts that mean "no answers" (compared case-sensitively).
 NO_ANSWER_TEXTS = ["", "No", "null", "None"]
 
+def _absent(v: Column) -> Column:
+    return v.isNull() | is_json_null(v)
+
+
 ANSWERS_TYPE = "array<struct<question_id:bigint,response_text:string>>"
 
 
@@ -117,8 +120,9 @@ def with_evaluations(df: DataFrame, value: str, prefix: str = "") -> DataFrame:
     NO_ANSWER_TEXTS.  A list is taken as is and an object wrapped as one
     element; a string holding a JSON list is that list, one holding a JSON
     object is rejected with 22023; any other string or scalar is one answer
-    to question 1.  question_id defaults to 1; an element without
-    response_text rejects with 23502.  Each step is its own projection so
+    to question 1.  question_id defaults to 1 when absent or null, and one that
+    is no number rejects with 22P02; an element without response_text rejects
+    with 23502.  Each step is its own projection so
     shared sub-expressions are computed once.
     """
     v = F.col(value)
@@ -127,8 +131,7 @@ def with_evaluations(df: DataFrame, value: str, prefix: str = "") -> DataFrame:
         "_ev_s": F.when(is_string(v), F.try_variant_get(v, "$", "string")),
     })
     t, s = F.col("_ev_t"), F.col("_ev_s")
-    step2 = step1.withColumn("_ev_parsed", F.when(s.startswith("[") | s.startswith("{"),
-                                                   F.try_parse_json(s)))
+    step2 = step1.withColumn("_ev_parsed", F.when(s.startswith("[") | s.startswith("{"), whole_json(s)))
     parsed = F.col("_ev_parsed")
     none = (v.isNull() | is_json_null(v) | s.isin(NO_ANSWER_TEXTS)
             | (F.coalesce(t == "BOOLEAN", F.lit(False)) & (F.to_json(v) == "false")))
@@ -140,8 +143,8 @@ def with_evaluations(df: DataFrame, value: str, prefix: str = "") -> DataFrame:
     step3 = step2.withColumns({"_ev_none": none, "_ev_object": object_text,
                                "_ev_list": F.try_variant_get(as_list, "$", "array<variant>")})
     listed = F.transform("_ev_list", lambda e: F.struct(
-        F.coalesce(F.try_variant_get(e, "$.question_id", "bigint"), F.lit(1).cast("bigint"))
-        .alias("question_id"),
+        F.when(_absent(F.try_variant_get(e, "$.question_id", "variant")), F.lit(1).cast("bigint"))
+        .otherwise(F.try_variant_get(e, "$.question_id", "bigint")).alias("question_id"),
         as_text(F.try_variant_get(e, "$.response_text", "variant")).alias("response_text")))
     scalar_text = (F.when(s.isNotNull(), s)
                    .when(F.to_json(v) == "true", F.lit("True"))
@@ -153,7 +156,9 @@ def with_evaluations(df: DataFrame, value: str, prefix: str = "") -> DataFrame:
                .when(F.col("_ev_list").isNotNull(), listed).otherwise(single))
     step4 = step3.withColumn("_ev_answers", answers)
     bad = F.coalesce(F.exists("_ev_answers", lambda a: a["response_text"].isNull()), F.lit(False))
-    step5 = step4.withColumn("_ev_code", F.when(F.col("_ev_object"), "22023").when(bad, "23502"))
+    unread = F.coalesce(F.exists("_ev_answers", lambda a: a["question_id"].isNull()), F.lit(False))
+    step5 = step4.withColumn("_ev_code", F.when(F.col("_ev_object"), "22023").when(unread, "22P02")
+                             .when(bad, "23502"))
     final = F.when(F.col("_ev_code").isNull(), F.col("_ev_answers"))
     step6 = step5.withColumns({
         f"{prefix}answers": final,

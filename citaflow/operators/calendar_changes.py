@@ -2,7 +2,8 @@
 
 Changes and the current state are unioned and reduced per event id in
 ``seq`` order: each field takes its last non-NULL value, a delete removes
-the event, and updates or deletes of ids that never existed are reported.
+the event with all its fields, and updates or deletes of ids that don't exist
+at that time are reported.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ def apply_calendar_changes(events: DataFrame, changes: DataFrame) -> tuple[DataF
     base = events.select("calendar_id", "event_id", *FIELDS, F.lit(None).cast("long").alias("seq"),
                          F.lit("state").alias("change"))
     rows = base.unionByName(changes.select("calendar_id", "event_id", *FIELDS, "seq", "change"))
-    order = (Window.partitionBy("calendar_id", "event_id").orderBy(F.col("seq").asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    upto = (Window.partitionBy("calendar_id", "event_id").orderBy(F.col("seq").asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1))
+    line = Window.partitionBy("calendar_id", "event_id").orderBy(F.col("seq").asc_nulls_first())
+    # A delete ends one life of an event; what follows belongs to the next.
+    deletes = F.sum((F.col("change") == "delete").cast("int")).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_life", F.coalesce(deletes, F.lit(0)))
+    life = Window.partitionBy("calendar_id", "event_id", "_life").orderBy(F.col("seq").asc_nulls_first())
+    order = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = life.rowsBetween(Window.unboundedPreceding, -1)
     exists_before = F.max(F.col("change").isin("state", "create").cast("int")).over(upto)
     marked = rows.select("*", F.coalesce(exists_before, F.lit(0)).alias("_existed"))
     unknown = marked.where(F.col("change").isin("update", "delete") & (F.col("_existed") == 0)).select(

@@ -25,11 +25,10 @@ def days_between(first: date | str, last: date | str) -> Column:
 def spread_over_days(busy: DataFrame, first: date | str, last: date | str) -> DataFrame:
     """Give each interval one row per day of [first, last] it may touch.
 
-    Candidate days run from the day before the start to the end day, enough
-    for any window inside a day (up to 24:00); the caller's overlap test
+    Days run from the start's to the end's own; the caller's overlap test
     keeps the real ones.  Long events stay bounded by the period.
     """
-    lo = F.greatest(F.date_sub(F.to_date("start_ts"), 1), F.lit(str(first)).cast("date"))
+    lo = F.greatest(F.to_date("start_ts"), F.lit(str(first)).cast("date"))
     hi = F.least(F.to_date("end_ts"), F.lit(str(last)).cast("date"))
     return (busy.where(lo <= hi)
             .withColumn("day", F.explode(F.sequence(lo, hi))))

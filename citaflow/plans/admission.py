@@ -20,6 +20,7 @@ on earlier decisions, so the days are folded again until they settle.
 from __future__ import annotations
 
 import bisect
+import itertools
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,8 +65,8 @@ def requests_from_versions(events: DataFrame) -> DataFrame:
     arrival = F.col("updated") + F.make_dt_interval(F.lit(0), F.lit(CLINIC_OFFSET_HOURS))
     day = F.to_date(F.when(F.col("action") == "cancel", F.col("prev_start")).otherwise(F.col("start_ts")))
     return reqs.select("calendar_id", "event_id", "action", "start_ts", "end_ts",
-                       arrival.alias("arrival"), day.alias("day"), "updated").where(
-        F.col("day").isNotNull()).withColumn("seq", F.xxhash64("updated", "calendar_id", "event_id"))
+                       arrival.alias("arrival"),
+                       F.coalesce(day, F.to_date(arrival)).alias("day"), "updated").withColumn("seq", F.xxhash64("updated", "calendar_id", "event_id"))
 
 
 class _Agenda:
@@ -186,14 +187,27 @@ def _moves(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     return releases.unionByName(cancels.select(*releases.columns))
 
 
-def decide_requests(spark: SparkSession, data_dir: str, max_rounds: int = 6) -> DataFrame:
+def with_changes(decisions: DataFrame) -> DataFrame:
+    """The calendar change that each accepted request makes: an event that is
+    on no day of its calendar at that time is created, another is updated."""
+    timeline = Window.partitionBy("calendar_id", "event_id").orderBy("updated", "seq")
+    accepted = F.col("decision") == "accepted"
+    held = F.last(F.when(accepted, F.col("action") != "cancel"), ignorenulls=True).over(
+        timeline.rowsBetween(Window.unboundedPreceding, -1))
+    change = (F.when(accepted & (F.col("action") == "cancel"), "delete")
+              .when(accepted & F.coalesce(held, F.lit(False)), "update").when(accepted, "create"))
+    return decisions.withColumn("change", change)
+
+
+def decide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission decisions and calendar changes for the export's requests.
 
     Days are folded independently; an event that a reschedule moves to
     another day is released on its old day, and cancels are routed to the
     day where the event is admitted.  Those moves depend on decisions, so
-    the days are re-folded until the moves stop changing (``max_rounds``
-    bounds the rounds; each round is one distributed job).
+    the days are re-folded until the moves stop changing.  A decision depends
+    only on earlier requests, so every round settles at least one more.  Each
+    round is one distributed job.
     """
     from citaflow.plans.booking import Materializer
     from citaflow.session import work_dir
@@ -219,7 +233,7 @@ def decide_requests(spark: SparkSession, data_dir: str, max_rounds: int = 6) ->
     placed = reqs.where(F.col("action") != "cancel")
     moves = reqs.where(F.col("action") == "cancel")
     decisions = None
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         decisions = keep(decide(placed.unionByName(moves), windows), f"decisions_{round_no}")
         new_moves = keep(_moves(decisions, reqs), f"moves_{round_no}")
         cols = ["calendar_id", "event_id", "action", "day", "seq"]
@@ -228,7 +242,7 @@ def decide_requests(spark: SparkSession, data_dir: str, max_rounds: int = 6) ->
         moves = new_moves
         if changed == 0:
             break
-    return decisions.where(F.col("action") != "release")
+    return with_changes(decisions.where(F.col("action") != "release"))
 
 
 def admitted_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

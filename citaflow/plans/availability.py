@@ -6,6 +6,7 @@ calculator of the booking assistant becomes one window over (calendar, day).
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from citaflow.functions.timeofday import day_at, iso_weekday
 from citaflow.operators import intervals
 from citaflow.operators.hours import opening_spans
 from citaflow.plans.common import (AS_OF, PERIOD_FIRST, PERIOD_LAST, doctor_calendar, ts_lit)
+from citaflow.session import work_dir
 from citaflow.sources import calendar as cal
-from citaflow.sources.tables import read_table, table_path, write_table
+from citaflow.sources.tables import read_back, read_table, table_path, write_table
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,14 @@ def current_calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.current_events(_events(spark, data_dir)).drop("valid")
 
 
+def write_current_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current event table written beside a report of the versions and
+    deletions applied, read back."""
+    root = work_dir(spark, "calendar")
+    write_table(cal.event_version_counts(_events(spark, data_dir)), os.path.join(root, "report"))
+    return read_back(current_calendar_events(spark, data_dir), os.path.join(root, "events"))
+
+
 def apply_calendar_versions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the current event table and report versions and deletions applied."""
     events = _events(spark, data_dir)
@@ -86,6 +96,11 @@ def free_slots(spark: SparkSession, data_dir: str, first: date = PERIOD_FIRST,
                                       ["calendar_id"], slot_minutes, clamp)
 
 
+def publish_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All free slots written by date, read back."""
+    return read_back(free_slots(spark, data_dir), os.path.join(work_dir(spark, "free-slots"), "slots"), ["slot_date"])
+
+
 def write_free_slots(slots: DataFrame, path: str) -> str:
     """Persist slots partitioned by date, so a day's look-up prunes files."""
     return write_table(slots, path, partition_by=["slot_date"])

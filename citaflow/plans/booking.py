@@ -63,13 +63,14 @@ def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of:
 
 
 def run_booking(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF,
-                question_ids: list[int] | None = None, out_dir: str | None = None) -> dict[str, DataFrame]:
+                question_ids: list[int] | None = None, out_dir: str | None = None,
+                outputs: tuple[str, ...] = OUTPUT_TABLES) -> dict[str, DataFrame]:
     """Book every logged API request in seq order; returns the written
-    results, quarantine and new store tables."""
+    results, quarantine and new store tables, or those named by ``outputs``."""
     db = read_tables(spark, data_dir)
     validated = intake_jobs.validated_api(spark, data_dir)
     root = out_dir or work_dir(spark, "booking")
-    return book_validated(spark, db, validated, as_of, question_ids or QUESTION_IDS, root)
+    return book_validated(spark, db, validated, as_of, question_ids or QUESTION_IDS, root, outputs)
 
 
 def book_appointments(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
@@ -79,17 +80,17 @@ def book_appointments(spark: SparkSession, data_dir: str, as_of: datetime = BOOK
 
 def upsert_appointments(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """The whole appointment table after booking."""
-    return run_booking(spark, data_dir, as_of)["appointment"]
+    return run_booking(spark, data_dir, as_of, outputs=("appointment",))["appointment"]
 
 
 def upsert_responses(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """Stored evaluation answers after booking, last text per question."""
-    return run_booking(spark, data_dir, as_of)["evaluation_response"]
+    return run_booking(spark, data_dir, as_of, outputs=("evaluation_response",))["evaluation_response"]
 
 
 def log_confirmations(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """Chat confirmation rows appended for successful requests with a session."""
-    return run_booking(spark, data_dir, as_of)["confirmations"].select(
+    return run_booking(spark, data_dir, as_of, outputs=("confirmations",))["confirmations"].select(
         "seq", "chat_history_id", "session_id", "message", "created_at")
 
 
@@ -107,12 +108,12 @@ def outcomes_of(results: DataFrame) -> DataFrame:
 
 def booking_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """Booking results routed into a success and a failure branch."""
-    return outcomes_of(book_appointments(spark, data_dir, as_of))
+    return outcomes_of(run_booking(spark, data_dir, as_of, outputs=("results",))["results"])
 
 
 def rejection_summary(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """API requests per arrival day and outcome (success or error text)."""
-    results = book_appointments(spark, data_dir, as_of)
+    results = run_booking(spark, data_dir, as_of, outputs=("results",))["results"]
     arrivals = rq.distinct_requests(rq.read_requests(spark, data_dir), rq.API).select("seq", "received_at")
     rows = results.join(arrivals, "seq").select(
         "seq", F.to_date("received_at").alias("day"),

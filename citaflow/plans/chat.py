@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citaflow.functions import payload as pl
 from citaflow.sources.tables import read_table
 
 CONFIRMATION_PREFIX = "Confirmación: Cita agendada para el"
 
-WINDOW_TYPE = "array<struct<id:bigint,message:string,created_at:timestamp_ntz>>"
-
 
 def window_of(chat: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` highest-id rows of every session, oldest first.
@@ -35,9 +34,10 @@ def chat_window(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: messages by speaker, first and last activity, confirmations."""
     chat = read_table(spark, data_dir, "chat_history")
-    kind = F.get_json_object("message", "$.type")
-    text = F.coalesce(F.get_json_object("message", "$.text"), F.get_json_object("message", "$.content"))
-    rows = chat.select("session_id", "created_at", kind.alias("type"), text.alias("text"))
+    parsed = chat.select("session_id", "created_at", pl.whole_json(F.col("message")).alias("m"))
+    text = F.coalesce(pl.field_text(F.col("m"), "text"), pl.field_text(F.col("m"), "content"))
+    rows = parsed.select("session_id", "created_at", pl.field_text(F.col("m"), "type").alias("type"),
+                         text.alias("text"))
     return rows.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("type") == "human", 1)).alias("human"),

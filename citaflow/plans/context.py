@@ -20,8 +20,6 @@ from citaflow.sources.tables import Store, read_tables
 
 CONTEXT_VIEW = "clinic_context"
 
-HOURS_TYPE = "array<struct<day_of_week:int,day_name:string,opening_time:string,closing_time:string>>"
-DOCTORS_TYPE = "array<struct<doctor_id:bigint,first_name:string,last_name:string,full_name:string>>"
 
 
 def build_context(db: Store) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.functions import payload as pl
 from citaflow.functions.text import normalize_phone, phone_is_valid, split_first_space
 from citaflow.operators import intake
+from citaflow.session import work_dir
 from citaflow.sources import requests as rq
+from citaflow.sources.tables import read_back
 
 
 def decoded_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +34,16 @@ def validated_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.validate(decoded_api(spark, data_dir))
 
 
+def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """validate_bookings, written as a clean table and a quarantine of the
+    refused requests with their errors; returns both read back."""
+    root = work_dir(spark, "validated")
+    judged = validate_bookings(spark, data_dir)
+    parts = [read_back(judged.where(kept), os.path.join(root, name))
+             for name, kept in (("requests", F.col("valid")), ("quarantine", ~F.col("valid")))]
+    return parts[0].unionByName(parts[1])
+
+
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean request or first failure, with message and code, per API seq."""
     return validated_api(spark, data_dir).drop("answer_count")
@@ -92,7 +106,7 @@ def expand_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat-intake items, one per seq, parsed as VARIANT."""
     rows = rq.distinct_requests(rq.read_requests(spark, data_dir), rq.CHAT)
-    return rows.select("seq", F.try_parse_json("body").alias("item"))
+    return rows.select("seq", pl.whole_json(F.col("body")).alias("item"))
 
 
 def prepare_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.functions.timeofday import time_seconds
+from citaflow.session import work_dir
 from citaflow.sources.tables import Store, read_tables, write_table
 
 STORE_TABLES = ["clinic", "location", "clinic_branch", "clinic_working_hours", "doctor",
@@ -116,7 +117,7 @@ def orphans_of(db: Store) -> DataFrame:
     parts = []
     for table, column, parent in FOREIGN_KEYS:
         child = db[table].where(F.col(column).isNotNull())
-        keys = db[parent].select(F.col("id").alias("_ref")).distinct()
+        keys = db[parent].select(F.col("id").alias("_ref"))
         missing = child.join(keys, child[column] == keys["_ref"], "left_anti")
         parts.append(missing.select(F.lit(table).alias("table_name"), "id",
                                     F.lit(column).alias("column_name"),
@@ -165,6 +166,11 @@ def write_integrity(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     return report_of(read["check_rows"], read["find_duplicates"], read["find_orphans"])
 
 
+def write_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """integrity_report over detailed findings written to a new folder."""
+    return write_integrity(spark, data_dir, work_dir(spark, "integrity"))
+
+
 def cascade_delete_of(db: Store, root_status: str = "inactive") -> tuple[DataFrame, dict]:
     """Outcome per root clinic and the new clinic, branch and hours tables.
 
@@ -210,6 +216,11 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def apply_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cascade_delete, with the remaining tables written to a new folder."""
+    return write_cascade_delete(spark, data_dir, work_dir(spark, "cascade-delete"))
+
+
 def write_cascade_delete(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the clinic, branch and hours tables without the deleted rows."""
     result, tables = cascade_delete_of(read_tables(spark, data_dir))

@@ -23,7 +23,7 @@ def parse_slot_requests(requests: DataFrame, today: date) -> DataFrame:
     ``date`` and ``busyEvents``.  The date is the given one, else the first
     event's start before 'T', else ``today``.
     """
-    doc = F.try_parse_json("query")
+    doc = pl.whole_json(F.col("query"))
     t = pl.vtype(doc)
     is_array = F.coalesce(t.startswith("ARRAY"), F.lit(False))
     events_v = F.when(is_array, doc).otherwise(pl.field(doc, "busyEvents"))

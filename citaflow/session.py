@@ -58,6 +58,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="citaflow-")
         spark.sparkContext.setCheckpointDir(root)
@@ -77,9 +79,6 @@ def parallelism(spark: SparkSession) -> int:
     Adaptive execution merges small shuffle partitions by bytes; rows that
     are few bytes but costly to process (JSON payloads, slot generation)
     would then run in a handful of tasks.  A repartition with an explicit
-    count is kept as is.  The count is capped at four tasks per core of the
-    cluster, so a session left at the default 200 partitions does not split
-    a small local job into hundreds of tasks.
+    count is kept as is.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -40,10 +40,10 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     JSON or a non-object payload is 'malformed'; a null, {}, [], '', false
     or 0 payload is 'empty'; everything else is 'ok'.
     """
-    envelope = F.try_parse_json(F.col("body"))
+    envelope = pl.whole_json(F.col("body"))
     inner = pl.field(envelope, "body")
     inner_text = F.when(pl.is_string(inner), F.try_variant_get(inner, "$", "string"))
-    reparsed = F.try_parse_json(inner_text)
+    reparsed = pl.whole_json(inner_text)
     staged = requests.select(
         "seq", envelope.alias("_env"), inner.alias("_inner"), inner_text.alias("_text"),
         reparsed.alias("_reparsed"))

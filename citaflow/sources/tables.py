@@ -80,6 +80,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def read_back(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a job output to a new folder and read it from there."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_tables(tables: dict[str, DataFrame], location: str,
                  partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Persist several outputs, one folder each, under ``location``."""

@@ -8,11 +8,16 @@ the latest version, so a batch costs what it touches, not the table size.
 A batch writes its delta under its own batch id and commits it with a
 marker file; a replayed batch finds the marker and does nothing, or
 rewrites its uncommitted delta.  Seqs already booked are skipped.
+
+Requests count in seq order, whatever order they arrive in.  A batch that
+holds an earlier seq than one already booked therefore books all requests
+so far anew from the store, and commits the outcome as the new base.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +28,7 @@ from citaflow.plans.booking import BOOKING_AS_OF, QUESTION_IDS, book_validated
 from citaflow.session import work_dir
 from citaflow.sources import requests as rq
 from citaflow.sources import schemas
-from citaflow.sources.tables import read_tables
+from citaflow.sources.tables import read_back, read_tables
 from citaflow.streaming.common import committed_versions, exists, table_stream, touch
 
 # Incremental tables: name -> key columns.
@@ -92,6 +97,28 @@ def compact(spark: SparkSession, data_dir: str, root: str) -> int | None:
     return last
 
 
+def _is_late(fresh: DataFrame, results: DataFrame | None) -> bool:
+    """Whether a request precedes one that is booked already."""
+    first = fresh.agg(F.min("seq")).first()[0]
+    last = None if results is None else results.agg(F.max("seq")).first()[0]
+    return first is not None and last is not None and first < last
+
+
+def _rebook(spark: SparkSession, data_dir: str, root: str, batch_id: int, as_of: datetime,
+            question_ids: list[int]) -> None:
+    """Book the requests of all batches up to ``batch_id`` in seq order and
+    commit the resulting tables as a base."""
+    versions = [*committed_versions(spark, os.path.join(root, "delta")), batch_id]
+    requests = _deltas(spark, root, "requests", versions).dropDuplicates(["seq"])
+    folder = os.path.join(root, "base", f"v{batch_id}")
+    out = book_validated(spark, read_tables(spark, data_dir), intake.validate(rq.decode_requests(requests)), as_of,
+                         question_ids, os.path.join(folder, f"attempt-{uuid.uuid4().hex[:12]}"),
+                         outputs=(*KEYS, "results", "rejected"))
+    for name, df in out.items():
+        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    touch(spark, os.path.join(folder, "_COMMITTED"))
+
+
 def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame, batch_id: int,
                 as_of: datetime, question_ids: list[int]) -> None:
     version = os.path.join(root, "delta", f"v{batch_id}")
@@ -103,8 +130,15 @@ def apply_batch(spark: SparkSession, data_dir: str, root: str, batch: DataFrame,
     fresh = rq.distinct_requests(batch, rq.API)
     if state["results"] is not None:
         fresh = fresh.join(state["results"].select("seq"), "seq", "left_anti")
+    fresh = read_back(fresh, os.path.join(version, f"attempt-{uuid.uuid4().hex[:12]}", "requests"))
+    fresh.write.mode("overwrite").parquet(os.path.join(version, "requests"))
+    if _is_late(fresh, state["results"]):
+        _rebook(spark, data_dir, root, batch_id, as_of, question_ids)
+        touch(spark, os.path.join(version, "_COMMITTED"))
+        return
     validated = intake.validate(rq.decode_requests(fresh))
-    out = book_validated(spark, db, validated, as_of, question_ids, os.path.join(version, "work"),
+    out = book_validated(spark, db, validated, as_of, question_ids,
+                         os.path.join(version, f"attempt-{uuid.uuid4().hex[:12]}"),
                          outputs=("results", "rejected", "evaluation_response", "patient_changes",
                                   "appointment_changes", "chat_history_changes"))
     delta = {"patient": out["patient_changes"], "appointment": out["appointment_changes"],

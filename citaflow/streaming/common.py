@@ -13,15 +13,16 @@ from citaflow.sources.tables import path_exists
 
 def table_stream(spark: SparkSession, location: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream a table's Parquet files: a ``<name>`` folder, or the single
-    ``<name>.parquet`` file of ``location``."""
+    """Stream a table's Parquet files: those of a ``<name>`` or
+    ``<name>.parquet`` folder, or the single ``<name>.parquet`` file."""
     prepare(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    folder = os.path.join(location, name)
-    if exists(spark, folder):
-        return reader.parquet(folder)
+    for folder in (os.path.join(location, name), os.path.join(location, f"{name}.parquet")):
+        fs, hpath = _fs(spark, folder)
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 

@@ -58,9 +58,9 @@ def run(spark: SparkSession, data_dir: str, changes_dir: str, root: str,
         if exists(spark, os.path.join(version, "_COMMITTED")):
             return
         db = read_tables(spark, data_dir).with_tables(**current_tables(spark, data_dir, root))
-        latest = (batch.groupBy("id").agg(F.max_by(F.struct(*batch.columns), "created_at").alias("r"))
-                  .select("r.*"))
-        ready = latest.where(F.col("onboarding_status") == ob.READY)
+        # A clinic is onboarded once for a batch in which any version of it is ready.
+        ready = (batch.where(F.col("onboarding_status") == ob.READY).groupBy("id")
+                 .agg(F.max_by(F.struct(*batch.columns), "created_at").alias("r")).select("r.*"))
         added = ob.process(db, ready, as_of)
         outcome = added.pop("staging")
         for name in ONBOARDING_TABLES:

@@ -125,3 +125,31 @@ def test_reschedule_to_another_day_frees_the_old_slot(spark):
     assert got[("x", "reschedule")] == ("accepted", None, "update")
     assert got[("y", "schedule")] == ("accepted", None, "create")
     assert got[("z", "schedule")] == ("refused", "overlap", None)
+
+
+def test_update_after_a_delete_is_unknown(spark):
+    from citaflow.operators.calendar_changes import apply_calendar_changes
+    events = spark.createDataFrame([("c", "e", _t(9), _t(10), "old", "old")],
+                                   "calendar_id string, event_id string, start_ts timestamp_ntz, "
+                                   "end_ts timestamp_ntz, summary string, description string")
+    changes = spark.createDataFrame(
+        [(1, "delete", "c", "e", None), (2, "update", "c", "e", "late"), (3, "create", "c", "e", "new")],
+        "seq long, change string, calendar_id string, event_id string, summary string")
+    current, unknown = apply_calendar_changes(events, changes.where("seq < 3"))
+    assert current.count() == 0 and [r.seq for r in unknown.collect()] == [2]
+    current, _ = apply_calendar_changes(events, changes.where("seq <> 2"))
+    row = current.first()
+    assert (row.summary, row.description, row.start_ts) == ("new", None, None)
+
+
+def test_changes_agree_with_the_admitted_calendar(spark):
+    """An event refused first and accepted later is created, not updated."""
+    from citaflow.plans.admission import with_changes
+    rows = [("c", "e", 1, "schedule", "refused"), ("c", "e", 2, "reschedule", "accepted"),
+            ("c", "e", 3, "reschedule", "accepted"), ("c", "e", 4, "cancel", "accepted"),
+            ("c", "e", 5, "schedule", "accepted")]
+    decisions = spark.createDataFrame(
+        [(*r[:2], _t(7, r[2]), *r[2:]) for r in rows],
+        "calendar_id string, event_id string, updated timestamp_ntz, seq long, action string, decision string")
+    assert [r.change for r in with_changes(decisions).orderBy("seq").collect()] == [
+        None, "create", "update", "delete", "create"]

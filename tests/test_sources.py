@@ -86,3 +86,14 @@ def test_onboarding_stream_state_accumulates(spark):
     tables = onboarding.current_tables(spark, data, root)
     assert sorted(r.id for r in tables["clinic"].collect()) == [1, 2, 3]
     assert tables["specialty"].count() == 1 and tables["doctor_specialty"].count() == 2
+
+
+def test_text_after_a_json_value_breaks_it(spark):
+    from pyspark.sql import functions as F
+
+    from citaflow.functions.payload import whole_json
+    texts = ['{"a":1}', '{"a":1} x', '{"a":1}}', '[1] nota', "1,2", "", None, ' "x" ', "null"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", F.to_json(whole_json(F.col("t"))).alias("j"), whole_json(F.col("t")).isNotNull().alias("ok"))
+    assert [(r.j if r.ok else None) for r in found.orderBy("i").collect()] == [
+        '{"a":1}', None, None, None, None, None, None, '"x"', "null"]

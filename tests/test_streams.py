@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from citaflow.plans import booking, chat
@@ -54,3 +55,34 @@ def test_booking_stream_equals_batch(spark, sf0001):
     for name in ("results", "patient", "appointment", "chat_history", "evaluation_response"):
         a, b = final[name].select(*batch[name].columns), batch[name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def _same(a, b):
+    a = a.select(*b.columns)
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_booking_stream_in_any_order_after_a_crash(spark, sf0001, monkeypatch):
+    """Later seqs arrive first, and the first attempt at a batch stops just
+    before its commit; the tables still equal those of the batch."""
+    root = tempfile.mkdtemp(prefix="booking-late-")
+    log = read_requests(spark, sf0001)
+    source = os.path.join(root, "src", "booking_requests.parquet")
+    middle = log.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    log.where(F.col("seq") > middle).coalesce(1).write.parquet(source)
+    state, sources = os.path.join(root, "state"), os.path.join(root, "src")
+    commit = stream_bookings.touch
+
+    def crash(*_):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(stream_bookings, "touch", crash)
+    with pytest.raises(Exception, match="stopped before the commit"):
+        stream_bookings.run(spark, sf0001, state, source_dir=sources)
+    monkeypatch.setattr(stream_bookings, "touch", commit)
+    stream_bookings.run(spark, sf0001, state, source_dir=sources)
+    log.where(F.col("seq") <= middle).coalesce(1).write.mode("append").parquet(source)
+    stream_bookings.run(spark, sf0001, state, source_dir=sources)
+    final, batch = stream_bookings.final_state(spark, sf0001, state), booking.run_booking(spark, sf0001)
+    for name in ("results", "patient", "appointment", "chat_history", "evaluation_response"):
+        assert _same(final[name], batch[name]), name
