@@ -26,7 +26,7 @@ CANDIDATE = re.compile(r"\+?\(?[0-9][0-9 ().-]*[0-9]|[A-Za-z0-9_%+-]+(?:[.@][A-Z
 
 # Documents the field's potentials are learnt from, and the longest it takes.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 5000, 50_000
-# A token is added when the field is this sure of its kind.
+# A token is added when the field is this sure that it has a kind.
 SURE = 0.9
 # Log-odds for no kind of a token that the patterns passed over.
 PASSED_OVER = 0.7
@@ -126,8 +126,8 @@ class SkipChainField:
             return base, []
         spans, known = candidates(text, base)
         sure = self.marginals([text[a:b] for a, b in spans], known)
-        added = [(int(p.argmax()) - 1, a, b) for (a, b), label, p in zip(spans, known, sure)
-                 if not label and p.argmax() and p.max() >= SURE]
+        added = [(int(p[1:].argmax()), a, b) for (a, b), label, p in zip(spans, known, sure)
+                 if not label and 1 - p[0] >= SURE]
         taken = sorted((a, b) for _, a, b in base)
         starts = np.array([a for a, _ in taken])
         ends = np.maximum.accumulate([b for _, b in taken])
