@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citaflow.llm.storage import documents, store, text_key, work_dir
+from citaflow.llm.storage import documents, hashed_sample, store, text_key, work_dir
 from citaflow.llm.words import ALPHANUMERIC, SPACE, mix
 
 # Labelled documents the text model learns from, and the longest it takes.
@@ -63,9 +63,8 @@ def letter_groups(text: str | None) -> np.ndarray:
 def learn_text_model(docs: DataFrame) -> TextModel:
     """Letter-group frequencies of each declared language, from at most
     SAMPLE_DOCUMENTS documents drawn by a hash of their id."""
-    rows = (docs.where(F.col("declared").isNotNull() & F.length("text").between(1, SAMPLE_CHARACTERS))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS)
-            .select("declared", "text").collect())
+    rows = (hashed_sample(docs.where(F.col("declared").isNotNull()), "doc_id", SAMPLE_DOCUMENTS)
+            .where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("declared", "text").collect())
     counts: dict[str, np.ndarray] = {}
     for row in rows:
         own = counts.setdefault(row.declared, np.zeros(BUCKETS))

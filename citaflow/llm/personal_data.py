@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citaflow.llm.storage import documents
+from citaflow.llm.storage import documents, hashed_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -25,7 +25,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CANDIDATE = re.compile(r"\+?\(?[0-9][0-9 ().-]*[0-9]|[A-Za-z0-9_%+-]+(?:[.@][A-Za-z0-9_%+-]+)+")
 
 # Documents the field's potentials are learnt from, and the longest it takes.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 5000, 50_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 20_000, 50_000
 # A token is added when the field is this sure that it has a kind.
 SURE = 0.9
 # Log-odds for no kind of a token that the patterns passed over.
@@ -194,9 +194,9 @@ def fit(texts: list[str]) -> SkipChainField:
 
 
 def learn_field(docs: DataFrame) -> SkipChainField:
-    """Fit on at most SAMPLE_DOCUMENTS documents with digits, drawn by a hash."""
-    rows = (docs.where(F.col("text").rlike("[0-9]") & (F.length("text") <= SAMPLE_CHARACTERS))
-            .select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).collect())
+    """Fit on those of SAMPLE_DOCUMENTS documents, drawn by a hash, that hold digits."""
+    rows = (hashed_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_DOCUMENTS)
+            .where(F.col("text").rlike("[0-9]") & (F.length("text") <= SAMPLE_CHARACTERS)).collect())
     return fit([r.text for r in rows])
 
 

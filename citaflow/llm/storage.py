@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citaflow.session import work_dir
 
-__all__ = ["clusters", "documents", "keep_documents", "store", "work_dir"]
+__all__ = ["clusters", "documents", "hashed_sample", "keep_documents", "store", "work_dir"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,14 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, column: str, count: int) -> DataFrame:
+    """Rows with the ``count`` ids that a hash puts first, at most ``count`` of
+    them.  Only ids are ordered, so few bytes meet whatever the table's size."""
+    chosen = (df.select(column).where(F.col(column).isNotNull()).orderBy(F.xxhash64(column), column).limit(count)
+              .distinct())
+    return df.join(F.broadcast(chosen), column).limit(count)
+
+
 def text_key(text) -> F.Column:
     """Tells apart texts of rows that share an id."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citaflow.llm.storage import documents, work_dir
+from citaflow.llm.storage import documents, hashed_sample, work_dir
 from citaflow.llm.tokens import library_encoder, vocabulary_path
 
 # The dictionary is trained on so many documents of at most so many characters.
@@ -70,9 +70,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     length = F.length("text")
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
-    sample = (texts.where((length > 0) & (length <= SAMPLE_CHARACTERS)).join(F.broadcast(chosen), "doc_id")
-              .limit(SAMPLE_DOCUMENTS).select("text").collect())
+    sample = (hashed_sample(texts, "doc_id", SAMPLE_DOCUMENTS).where((length > 0) & (length <= SAMPLE_CHARACTERS))
+              .select("text").collect())
     end = np.array([end_id], "<u4").tobytes()
     encoder = library_encoder(vocabulary)
     content = train_dictionary([serialise(encoder(row.text) + end) for row in sample])

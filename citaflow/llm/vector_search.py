@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citaflow.llm.storage import clusters, store, work_dir
+from citaflow.llm.storage import clusters, hashed_sample, store, work_dir
 
 TOP = 5
 # Queries of one group, held by the task that solves it, and how many vectors
@@ -98,8 +98,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
     are merged at the end.
     """
     length = F.size("values")
-    pivots = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    sample = vectors.orderBy(F.xxhash64(F.col("vec_id") + 1), "vec_id").limit(16 * PIVOTS).collect()
+    pivots = hashed_sample(queries, "vec_id", PIVOTS).collect()
+    sample = hashed_sample(vectors, "vec_id", 16 * PIVOTS).collect()
     by_length = {n: (np.array([r["values"] for r in pivots if len(r["values"]) == n]),
                      np.array([r["values"] for r in sample if len(r["values"]) == n]).reshape(-1, n),
                      np.array([r.vec_id for r in sample if len(r["values"]) == n]))
