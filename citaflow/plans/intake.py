@@ -12,7 +12,7 @@ from citaflow.functions.text import normalize_phone, phone_is_valid, split_first
 from citaflow.operators import intake
 from citaflow.session import work_dir
 from citaflow.sources import requests as rq
-from citaflow.sources.tables import read_back
+from citaflow.sources.tables import read_back, write_table
 
 
 def decoded_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,12 @@ def validated_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """validate_bookings, written as a clean table and a quarantine of the
-    refused requests with their errors; returns both read back."""
+    """validate_bookings, written with a quarantine of the refused requests
+    and their errors, and read back."""
     root = work_dir(spark, "validated")
-    judged = validate_bookings(spark, data_dir)
-    parts = [read_back(judged.where(kept), os.path.join(root, name))
-             for name, kept in (("requests", F.col("valid")), ("quarantine", ~F.col("valid")))]
-    return parts[0].unionByName(parts[1])
+    judged = read_back(validate_bookings(spark, data_dir), os.path.join(root, "requests"))
+    write_table(judged.where(~F.col("valid")), os.path.join(root, "quarantine"))
+    return judged
 
 
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
