@@ -82,12 +82,15 @@ def _rules(table: str, df: DataFrame) -> list:
     return checks
 
 
+def broken_rules(table: str, df: DataFrame) -> F.Column:
+    """Names of the rules that a row breaks, evaluated together in one scan."""
+    return F.array_compact(F.array(*_rules(table, df)))
+
+
 def check_table(df: DataFrame, table: str) -> DataFrame:
-    """Broken rules of one table: all rules are evaluated in a single scan
-    into an array and exploded, one row per row and broken rule."""
-    broken = F.array_compact(F.array(*_rules(table, df)))
+    """Broken rules of one table, one row per row and broken rule."""
     return df.select(F.lit(table).alias("table_name"), F.col("id"),
-                     F.explode(broken).alias("rule"))
+                     F.explode(broken_rules(table, df)).alias("rule"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
