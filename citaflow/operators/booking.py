@@ -46,7 +46,7 @@ def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime,
 
     Key: exact first name, last name and phone.  A matched key updates the
     row resolve_patients picks (latest updated_at, then larger id): birth
-    date from the key's last request, source and updated_at.  Unmatched
+    date from the key's last request that has one, source and updated_at.  Unmatched
     keys are inserted with ids after the current maximum, in order of the
     key's first request.
     """
@@ -55,7 +55,7 @@ def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime,
                                 F.col("phone_number_str").alias("phone"))
                 .agg(F.max_by("id", F.struct("updated_at", "id")).alias("patient_id")))
     keys = (requests.groupBy(*PATIENT_KEY)
-            .agg(F.min("seq").alias("first_seq"), F.max_by("birth_date", "seq").alias("birth_date")))
+            .agg(F.min("seq").alias("first_seq"), F.max_by("birth_date", F.when(F.col("birth_date").isNotNull(), F.col("seq"))).alias("birth_date")))
     matched = keys.join(existing, PATIENT_KEY, "left")
     fresh = assign_ids(matched.where(F.col("patient_id").isNull()).drop("patient_id"),
                        ["first_seq"], max_id(patient) if base is None else base, id_col="patient_id")
@@ -65,7 +65,7 @@ def upsert_patients(patient: DataFrame, requests: DataFrame, as_of: datetime,
     old = patient.join(updates, patient.id == updates._pid, "left")
     kept = old.select(
         "id", "first_name", "last_name", "phone_number_str", "related_party_phone_number",
-        F.when(F.col("_pid").isNotNull(), F.col("_birth")).otherwise(F.col("birth_date")).alias("birth_date"),
+        F.coalesce("_birth", "birth_date").alias("birth_date"),
         F.when(F.col("_pid").isNotNull(), F.lit(SOURCE)).otherwise(F.col("data_source")).alias("data_source"),
         "created_at",
         F.when(F.col("_pid").isNotNull(), now).otherwise(F.col("updated_at")).alias("updated_at"))

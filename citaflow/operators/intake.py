@@ -37,7 +37,7 @@ def _id_value(v, default: int):
     return value, bad_null, bad_text
 
 
-def validate(decoded: DataFrame) -> DataFrame:
+def validate(decoded: DataFrame, require_birth_date: bool = True) -> DataFrame:
     """Validate decoded API payloads (seq, status, error, payload).
 
     Handler checks come first and carry no code: required names and phone,
@@ -45,7 +45,8 @@ def validate(decoded: DataFrame) -> DataFrame:
     database code: timestamp format (22007), missing birth date, date or
     time, or an explicit null id (23502), and self-evaluation shape (22023
     or 23502).  Valid rows carry the cleaned request.  Fields are extracted
-    once in a first projection and the rules read those columns.
+    once in a first projection and the rules read those columns.  Without
+    ``require_birth_date`` a request may leave the birth date out.
     """
     p = F.col("payload")
     keys = REQUIRED + ["birth_date", "appointment_date", "appointment_time", "sessionId",
@@ -91,7 +92,7 @@ def validate(decoded: DataFrame) -> DataFrame:
         F.when(F.col("_birth_state") == "invalid", F.lit("Birth date must be in format YYYY-MM-DD")))
     code = F.coalesce(
         F.when(F.col("_ts_state") == "invalid", F.lit("22007")),
-        F.when(F.col("_birth_state") == "missing", F.lit("23502")),
+        F.when((F.col("_birth_state") == "missing") & F.lit(require_birth_date), F.lit("23502")),
         F.when(F.col("_ts_state") == "missing", F.lit("23502")),
         F.when(F.col("_id_null"), F.lit("23502")),
         F.when(F.col("_id_bad"), F.lit("22P02")),

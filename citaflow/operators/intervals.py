@@ -102,30 +102,24 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
         slot_label(F.col("slot_start"), F.col("slot_start") + step).alias("label"))
 
 
-def union_length(windows: DataFrame, busy_days: DataFrame, keys: list[str]) -> DataFrame:
-    """Length in seconds of the union of busy intervals clipped to each window.
-
-    Only (keys, day) with at least one overlapping interval appear.  Sorted
-    by start, each interval adds the part of it beyond the running maximum
-    of earlier ends, so overlaps count once.  Like the sweep, it partitions
-    on (keys, day) so no calendar is handled by a single task.
+def union_length(busy_days: DataFrame, keys: list[str]) -> DataFrame:
+    """Length in seconds of the union of busy intervals clipped to a window.
+
+    ``busy_days``: keys + day + start_ts + end_ts, and the day's open_ts and
+    close_ts.  Only (keys, day) with at least one overlapping interval
+    appear.  Sorted by start, each interval adds the part of it beyond the
+    running maximum of earlier ends, so overlaps count once.  Like the sweep,
+    it partitions on (keys, day) so no calendar is handled by a single task.
     """
     part = keys + ["day"]
-    n = parallelism(windows.sparkSession)
-    windows = windows.repartition(n, *part)
-    busy_days = busy_days.repartition(n, *part)
-    joined = windows.alias("w").join(
-        busy_days.alias("b"),
-        [F.col(f"w.{k}") == F.col(f"b.{k}") for k in part]
-        + [F.col("b.start_ts") < F.col("w.close_ts"), F.col("b.end_ts") > F.col("w.open_ts")],
-    ).select(*[F.col(f"w.{k}") for k in part],
-             F.greatest("b.start_ts", "w.open_ts").alias("s"),
-             F.least("b.end_ts", "w.close_ts").alias("e"))
+    inside = busy_days.where((F.col("start_ts") < F.col("close_ts")) & (F.col("end_ts") > F.col("open_ts"))).select(
+        *part, F.greatest("start_ts", "open_ts").alias("s"), F.least("end_ts", "close_ts").alias("e"))
+    clipped = inside.repartition(parallelism(busy_days.sparkSession), *part)
     order = Window.partitionBy(*part).orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
     lo = F.greatest(F.col("s"), F.coalesce(F.max("e").over(order), F.col("s")))
     piece = F.greatest(F.lit(0), F.unix_micros(F.col("e").cast("timestamp"))
                        - F.unix_micros(lo.cast("timestamp")))
-    return (joined.select(*part, piece.alias("micros"))
+    return (clipped.select(*part, piece.alias("micros"))
             .groupBy(*part).agg((F.sum("micros") / 1e6).alias("busy_seconds")))
 
 

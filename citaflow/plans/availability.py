@@ -141,12 +141,11 @@ def calendar_utilization(spark: SparkSession, data_dir: str, first: date = PERIO
                          last: date = PERIOD_LAST, open_hour: int = 8,
                          close_hour: int = 18) -> DataFrame:
     """Busy share of each calendar's day window, overlaps counted once."""
-    events = _events(spark, data_dir)
-    busy = _busy_days(events, first, last)
-    windows = _day_windows(busy.select("calendar_id").distinct(), first, last,
-                           open_hour * 3600, close_hour * 3600)
+    busy = _busy_days(_events(spark, data_dir), first, last).withColumns({
+        "open_ts": day_at(F.col("day"), F.lit(open_hour * 3600)),
+        "close_ts": day_at(F.col("day"), F.lit(close_hour * 3600))})
     minutes = (close_hour - open_hour) * 60
-    used = intervals.union_length(windows, busy, ["calendar_id"])
+    used = intervals.union_length(busy, ["calendar_id"])
     return used.select("calendar_id", "day",
                        (F.col("busy_seconds") / 60).alias("busy_minutes"),
                        (F.col("busy_seconds") / 60 / minutes).alias("utilization"))

@@ -64,11 +64,14 @@ def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of:
 
 def run_booking(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF,
                 question_ids: list[int] | None = None, out_dir: str | None = None,
-                outputs: tuple[str, ...] = OUTPUT_TABLES) -> dict[str, DataFrame]:
+                outputs: tuple[str, ...] = OUTPUT_TABLES,
+                require_birth_date: bool = True) -> dict[str, DataFrame]:
     """Book every logged API request in seq order; returns the written
-    results, quarantine and new store tables, or those named by ``outputs``."""
+    results, quarantine and new store tables, or those named by ``outputs``.
+    Without ``require_birth_date``, a request that leaves it out is booked
+    and a known patient keeps the stored date."""
     db = read_tables(spark, data_dir)
-    validated = intake_jobs.validated_api(spark, data_dir)
+    validated = intake_jobs.validated_api(spark, data_dir, require_birth_date)
     root = out_dir or work_dir(spark, "booking")
     return book_validated(spark, db, validated, as_of, question_ids or QUESTION_IDS, root, outputs)
 

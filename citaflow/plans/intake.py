@@ -30,8 +30,8 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "status", "error", F.to_json("payload").alias("payload"))
 
 
-def validated_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.validate(decoded_api(spark, data_dir))
+def validated_api(spark: SparkSession, data_dir: str, require_birth_date: bool = True) -> DataFrame:
+    return intake.validate(decoded_api(spark, data_dir), require_birth_date)
 
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,13 @@ def test_batch_equals_sequential(spark):
         tables["doctor"] = base_tables()["doctor"]
     for name in ("patient", "appointment", "chat_history"):
         assert _rows(batch[name]) == sorted(tables[name]), name
+
+
+def test_birth_date_may_be_optional(spark):
+    """A known patient keeps the stored date; a new one has none."""
+    known = {k: v for k, v in FULL.items() if k != "birth_date"}
+    new = dict(known, first_name="Eva", appointment_time="15:00")
+    root = write_store(spark, base_tables() | {"booking_requests": [api(1, FULL), api(2, known), api(3, new)]})
+    out = booking.run_booking(spark, root, outputs=("results", "patient"), require_birth_date=False)
+    assert all(r.success for r in out["results"].collect())
+    assert {r.first_name: str(r.birth_date) for r in out["patient"].collect()} == {"Ana": "1990-01-01", "Eva": "None"}
