@@ -75,6 +75,9 @@ CLINIC_ONBOARDING = _struct(("id", L), ("clinic_name", S), ("clinic_phone", S),
 PAGES = _struct(("page_id", L), ("url", S), ("html", S))
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
+AGENDA_REQUESTS = _struct(("seq", L), ("received_at", TS), ("action", S), ("calendar_id", S), ("clinic_id", L),
+                          ("event_id", S), ("start", S), ("end", S))
+
 TABLES: dict[str, T.StructType] = {
     "clinic": CLINIC,
     "location": LOCATION,
@@ -86,6 +89,7 @@ TABLES: dict[str, T.StructType] = {
     "chat_history": CHAT_HISTORY,
     "booking_requests": BOOKING_REQUESTS,
     "calendar_events": CALENDAR_EVENTS,
+    "agenda_requests": AGENDA_REQUESTS,
     "crm_clinic_sheet": CRM_CLINIC_SHEET,
     "crm_doctor_sheet": CRM_DOCTOR_SHEET,
     "specialty": SPECIALTY,
