@@ -121,8 +121,10 @@ def identify_languages(docs: DataFrame, model: TextModel | None = None) -> DataF
     if total[0] is None:
         total = [0.0] * count
     overall = F.array(*(F.lit((n + 1) / (sum(total) + count)) for n in total))
-    priors = by_host.join(by_suffix, "suffix").select(
-        "suffix", "host", smoothed("host_counts", smoothed("suffix_counts", overall)).alias("prior"))
+    # Written first: joined as a plain table, a host with very many documents can be split over tasks.
+    priors = store(by_host.join(by_suffix, "suffix").select(
+        "suffix", "host", smoothed("host_counts", smoothed("suffix_counts", overall)).alias("prior")),
+        folder, "priors")
     # How likely a text of each language declares this: counts of a declaration over those of the language.
     declares = judged.where("declared <> ''").groupBy("declared").agg(counts.alias("n")).select(
         "declared", F.zip_with("n", F.array(*(F.lit(float(n)) for n in total)),
