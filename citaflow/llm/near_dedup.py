@@ -184,7 +184,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return (cells.join(sets, "node").repartition("pivot", "cell").sortWithinPartitions("pivot", "cell")
                 .mapInArrow(_links(percent), "a long, b long, pivot long"))
 
-    sized = members.join(members.groupBy("pivot").agg(F.count("*").alias("n")), "pivot")
+    # Sizes are written first: joined as a plain table, a very large group can be split over tasks.
+    sizes = store(members.groupBy("pivot").agg(F.count("*").alias("n")), folder, "sizes")
+    sized = members.join(sizes, "pivot")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = sized.select("pivot", "node", F.pmod(F.xxhash64("node"), blocks).alias("cell"), "n")
     around = own.where("node <> pivot").select("pivot", "node", "cell").union(
@@ -195,8 +197,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not large.isEmpty():
         reached = links.where("b = pivot").select("pivot", F.col("a").alias("node")).distinct()
         far = large.where("node <> pivot").join(reached, ["pivot", "node"], "left_anti")
+        far = store(far, folder, "far")
         count = far.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("far_blocks"))
-        groups = large.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("all_blocks")).join(count, "pivot")
+        groups = store(sizes.select("pivot", F.ceil(F.col("n") / BLOCK).alias("all_blocks")).join(count, "pivot"),
+                       folder, "large-groups")
         # A cell pairs one block of far members with one block of the whole group.
         lines = far.join(groups, "pivot").select(
             "pivot", "node", F.pmod(F.xxhash64("node"), "far_blocks").alias("row"),
