@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citaflow.llm.storage import documents, hashed_sample, store, text_key, work_dir
+from citaflow.llm.storage import documents, store, text_key, work_dir
 from citaflow.llm.words import ALPHANUMERIC, SPACE, mix
 
-# Labelled documents the text model learns from, and the longest it takes.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 20_000
+# Documents of each declared language that the text model learns from, and the
+# letter groups it takes from each, spread over the whole text.
+SAMPLE_DOCUMENTS, SAMPLE_GROUPS = 1000, 20_000
 BUCKETS = 1 << 15
 # The text counts as so many independent letter groups at most, so that the
 # other evidence still matters for a long text.
@@ -60,18 +61,43 @@ def letter_groups(text: str | None) -> np.ndarray:
     return (mix(codes) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def learn_text_model(docs: DataFrame) -> TextModel:
-    """Letter-group frequencies of each declared language, from at most
-    SAMPLE_DOCUMENTS documents drawn by a hash of their id."""
-    rows = (hashed_sample(docs.where(F.col("declared").isNotNull()), "doc_id", SAMPLE_DOCUMENTS)
-            .where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("declared", "text").collect())
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Letter groups of each declared language in a share of the sample."""
     counts: dict[str, np.ndarray] = {}
-    for row in rows:
-        own = counts.setdefault(row.declared, np.zeros(BUCKETS))
-        own += np.bincount(letter_groups(row.text), minlength=BUCKETS)
-    languages = sorted(counts)
-    table = [np.log((counts[k] + 0.1) / (counts[k].sum() + 0.1 * BUCKETS)) for k in languages]
-    return TextModel([*languages, UNKNOWN], np.stack([*table, np.full(BUCKETS, -np.log(BUCKETS))]))
+    for batch in batches:
+        for declared, text in zip(batch.column("declared").to_pylist(), batch.column("text").to_pylist()):
+            groups = letter_groups(text)
+            own = counts.setdefault(declared, np.zeros(BUCKETS, np.int64))
+            own += np.bincount(groups[::len(groups) // SAMPLE_GROUPS + 1], minlength=BUCKETS)
+    for declared, own in counts.items():
+        buckets = np.flatnonzero(own)
+        yield pa.record_batch([pa.array([declared] * len(buckets), pa.string()), pa.array(buckets),
+                               pa.array(own[buckets])], ["declared", "bucket", "n"])
+
+
+def learn_text_model(docs: DataFrame) -> TextModel:
+    """Letter-group frequencies of each declared language.
+
+    Each language has a sample of its own, so that a rare one is learnt too:
+    a hash deals its documents into SAMPLE_DOCUMENTS slots, and the first of
+    each slot is taken.  Only languages without any letters in their sample
+    are not learnt.
+    """
+    hashed = docs.where(~F.col("declared").isin("", UNKNOWN) & (F.col("text") != "")).select(
+        "declared", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    chosen = (hashed.groupBy("declared", F.pmod("hash", F.lit(SAMPLE_DOCUMENTS)).alias("slot"))
+              .agg(F.min("hash").alias("hash")).drop("slot"))
+    found = (hashed.join(F.broadcast(chosen), ["declared", "hash"]).select("declared", "text")
+             .mapInArrow(_count_groups, "declared string, bucket long, n long")
+             .groupBy("declared", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    names = found.column("declared").combine_chunks().dictionary_encode()
+    languages = names.dictionary.to_pylist()
+    counts = np.zeros((len(languages), BUCKETS))
+    counts[names.indices.to_numpy(), found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    order = sorted(range(len(languages)), key=languages.__getitem__)
+    table = np.log((counts[order] + 0.1) / (counts[order].sum(1, keepdims=True) + 0.1 * BUCKETS))
+    return TextModel([*(languages[k] for k in order), UNKNOWN],
+                     np.concatenate([table, np.full((1, BUCKETS), -np.log(BUCKETS))]))
 
 
 def identify_languages(docs: DataFrame, model: TextModel | None = None) -> DataFrame:
@@ -87,25 +113,29 @@ def identify_languages(docs: DataFrame, model: TextModel | None = None) -> DataF
     the prior of the host, smoothed towards that of its suffix, which is
     smoothed towards that of all documents.  The last two come from counts of
     all documents by the language their text suggests.  Null and empty texts,
-    and texts unlike any known language, are UNKNOWN.  Without any labelled
-    text there is nothing to tell languages by, and all are UNKNOWN.
+    and texts unlike any known language, are UNKNOWN.  Where the model has not
+    learnt the declared language, its word stands for a text unlike the others.
     """
     model = model or learn_text_model(docs)
     folder = work_dir(docs.sparkSession, "languages")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.evidence(text) for text in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
+            found = [model.evidence(text) for text in texts]
+            unlearnt = [declared != "" and declared not in model.languages and bool(text and text.strip())
+                        for declared, text in zip(batch.column("declared").to_pylist(), texts)]
             yield pa.record_batch(
                 [*(batch.column(c) for c in ("id", "key", "declared", "suffix", "host")),
                  pa.array([f.tolist() for f in found], pa.list_(pa.float64())),
-                 pa.array([int(f.argmax()) for f in found], pa.int32())],
-                ["id", "key", "declared", "suffix", "host", "evidence", "likely"])
+                 pa.array([int(f.argmax()) for f in found], pa.int32()), pa.array(unlearnt, pa.bool_())],
+                ["id", "key", "declared", "suffix", "host", "evidence", "likely", "unlearnt"])
 
     judged = store(docs.select(
         F.col("doc_id").cast("long").alias("id"), text_key(F.col("text")).alias("key"), "text",
         *(F.coalesce(c, F.lit("")).alias(c) for c in ("declared", "suffix", "host"))).mapInArrow(
-        judge, "id long, key long, declared string, suffix string, host string, evidence array<double>, likely int"),
+        judge, "id long, key long, declared string, suffix string, host string, evidence array<double>, likely int, "
+               "unlearnt boolean"),
         folder, "judged")
     count = len(model.languages)
     counts = F.array(*(F.sum((F.col("likely") == k).cast("double")) for k in range(count)))
@@ -135,10 +165,11 @@ def identify_languages(docs: DataFrame, model: TextModel | None = None) -> DataF
     best = F.array_max("posterior")
     weight = F.aggregate("posterior", F.lit(0.0), lambda a, x: a + F.exp(x - best))
     names = F.array(*map(F.lit, model.languages))
+    likeliest = F.element_at(names, F.array_position("posterior", best).cast("int"))
     return (judged.join(priors, ["suffix", "host"]).join(declares, "declared", "left")
-            .select("id", "key", posterior.alias("posterior"))
-            .select("id", "key", F.element_at(names, F.array_position("posterior", best).cast("int"))
-                    .alias("language"), (1 / weight).alias("probability")))
+            .select("id", "key", "declared", "unlearnt", posterior.alias("posterior"))
+            .select("id", "key", F.when(F.col("unlearnt") & (likeliest == UNKNOWN), F.col("declared"))
+                    .otherwise(likeliest).alias("language"), (1 / weight).alias("probability")))
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -168,11 +199,12 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those that no language of the corpus explains.
 
-    A corpus without any declared language stays whole.
+    A corpus that no language can be learnt from stays whole.
     """
-    if docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).isEmpty():
+    model = learn_text_model(_described(docs))
+    if model.languages == [UNKNOWN]:
         return docs
-    unknown = (identify_languages(_described(docs)).where(F.col("language") == UNKNOWN)
+    unknown = (identify_languages(_described(docs), model).where(F.col("language") == UNKNOWN)
                .select(F.col("id").alias("__id"), F.col("key").alias("__key")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key(F.col("text")) == F.col("__key"))
     return docs.join(unknown, same, "left_anti")

@@ -224,6 +224,20 @@ def test_languages_without_their_declaration(spark, data_root, docs, nothing):
     assert language.keep_known_languages(nothing).count() == 0
 
 
+def test_declared_languages_are_kept(spark):
+    # Made-up texts: a rare language in a script of its own, one with long texts only, one without any letters.
+    english = [(i, f"{BASE} number {i}", "en") for i in range(6000)]
+    rare = [(10_000, "ქართული ენა არის ლამაზი და ძველი", "ka"), (10_001, "ეს არის ქართული ტექსტი", "ka")]
+    long = [(20_000 + i, "это очень длинный русский текст " * 2000, "ru") for i in range(3)]
+    texts = spark.createDataFrame([*english, *rare, *long, (30_000, "12 34 56", "xx")],
+                                  "doc_id long, text string, lang string").selectExpr("*", "'host' source")
+    found = language.identify_languages(language._described(texts)).where("id >= 10000").collect()
+    assert {r.id: r.language for r in found} == {
+        10_000: "ka", 10_001: "ka", 20_000: "ru", 20_001: "ru", 20_002: "ru", 30_000: "xx"}
+    assert language.keep_known_languages(texts).count() == texts.count()
+    assert language.keep_known_languages(texts.where("lang = 'ru'")).count() == 3
+
+
 def test_personal_data(docs, nothing):
     # A made-up text with an invented phone number and address.
     text = "Call +1 (377) 555-0271 now or 377-555-0271. Mail joe.doe@mail.example.com; 12.5 and 2390409500648960."
