@@ -30,7 +30,8 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 20_000, 50_000
 SURE = 0.9
 # Log-odds for no kind of a token that the patterns passed over.
 PASSED_OVER = 0.7
-PASSES = 10
+# Messages have settled when none moves further than this in a pass.
+SETTLED, CALMING = 5e-5, 0.998
 
 
 def luhn(digits: str) -> bool:
@@ -83,7 +84,7 @@ class SkipChainField:
     """Labels of a document's candidate tokens: none (0) or a kind (1 to 4).
 
     Each token has a potential for its form.  Neighbours share a potential,
-    and so do a token and the next similar one, however far away.  All are
+    and so do similar tokens, however far apart (see :func:`edges`).  All are
     logarithms of frequencies in a sample that the patterns labelled.
     """
 
@@ -97,8 +98,8 @@ class SkipChainField:
         own = np.array([self.forms.get(form(t), [0.0] * 5) for t in tokens], float) + np.array([PASSED_OVER, 0, 0, 0, 0])
         for i, label in enumerate(known):
             if label:
-                own[i] = np.where(np.arange(5) == label, 0.0, -30.0)
-        a, b, far = edges(tokens)
+                own[i] = np.where(np.arange(5) == label, 0.0, -np.inf)
+        a, b, far = edges(tokens, known)
         if not len(a):
             return _normal(own)
         table = np.where(far[:, None, None], np.array(self.far), np.array(self.near))
@@ -106,15 +107,17 @@ class SkipChainField:
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
         back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
         messages = np.zeros((len(source), 5))
-        for _ in range(PASSES):
+        step, settled = 0.5, False
+        while not settled:
             belief = own.copy()
             np.add.at(belief, target, messages)
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + tables, axis=1)
             sent -= np.logaddexp.reduce(sent, axis=1)[:, None]
-            settled = np.abs(sent - messages).max() < 1e-4
-            messages = (messages + sent) / 2
-            if settled:
-                break
+            moved = step * (sent - messages)
+            settled = np.abs(moved).max() < SETTLED
+            messages += moved
+            # Messages that swing without end are moved less each time, until they rest.
+            step *= CALMING
         belief = own.copy()
         np.add.at(belief, target, messages)
         return _normal(belief)
@@ -148,14 +151,24 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> tuple[list[tuple[
     return order, [spans[s] for s in order]
 
 
-def edges(tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of neighbours, and of each token and the next similar one."""
+def edges(tokens: list[str], known: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbours, and of similar tokens: each token without a known
+    label with the first similar one that has a label, so that no distance
+    weakens it; the others with the next of their sort."""
     pairs = [(i, i + 1, False) for i in range(len(tokens) - 1)]
+    names = list(map(identity, tokens))
+    labelled: dict[str, int] = {}
+    for i, name in enumerate(names):
+        if known[i]:
+            labelled.setdefault(name, i)
     last: dict[str, int] = {}
-    for i, token in enumerate(map(identity, tokens)):
-        if token in last:
-            pairs.append((last[token], i, True))
-        last[token] = i
+    for i, name in enumerate(names):
+        if name in labelled and not known[i]:
+            pairs.append((labelled[name], i, True))
+            continue
+        if name in last:
+            pairs.append((last[name], i, True))
+        last[name] = i
     table = np.array(pairs, np.int64).reshape(-1, 3)
     return table[:, 0], table[:, 1], table[:, 2].astype(bool)
 
@@ -167,17 +180,17 @@ def fit(texts: list[str]) -> SkipChainField:
     only speaks against the kinds it never has, and a token that they passed
     over is more likely none.  Neighbours sway a token a little.  Only a
     similar token of a known kind can make the field sure; that similar tokens
-    share a kind is assumed from the start.
+    share a kind is assumed from the start, firmly enough to outweigh the rest.
     """
     forms: dict[str, np.ndarray] = {}
-    near, far = np.full((5, 5), 1.0), np.full((5, 5), 0.1) + 5 * np.eye(5)
+    near, far = np.full((5, 5), 1.0), np.full((5, 5), 0.1) + 10 * np.eye(5)
     for text in texts:
         base = find_patterns(text)
         spans, known = candidates(text, base)
         tokens = [text[a:b] for a, b in spans]
         for token, label in zip(tokens, known):
             forms.setdefault(form(token), np.full(5, 0.5))[label] += 1
-        for i, j, similar in zip(*edges(tokens)):
+        for i, j, similar in zip(*edges(tokens, known)):
             if not similar:
                 near[known[i], known[j]] += 1
             elif known[i] and known[j]:

@@ -252,6 +252,19 @@ def test_personal_data(docs, nothing):
     assert personal_data.redact_personal_data(nothing).count() == 0
 
 
+def test_every_copy_of_a_number_is_found():
+    # Made-up texts with an invented phone number, once in full and 50 times as it is dialled locally.
+    short = "Call +1 (377) 555-0271 now or 377-555-0271."
+    listed = [" and ".join(f"+1 (201) 555-01{k}{j}" for j in range(10)) for k in range(10)]
+    for sample in ([short] * 50, [short], [], [*listed, *["12.5 377-555-0299 12.5 12.5"] * 50]):
+        model = personal_data.fit([*sample, "It was 12.5 in 2020"])
+        for text in ("Call +1 (377) 555-0271." + " Desk 12.5: 377-555-0271;" * 50,
+                     "Desk 12.5: 377-555-0271; " * 50 + "Call +1 (377) 555-0271."):
+            base, added = model.find(text)
+            assert [text[a:b] for _, a, b in base] == ["+1 (377) 555-0271"]
+            assert [text[a:b] for _, a, b in added] == ["377-555-0271"] * 50
+
+
 def test_patterns_match_plain_expressions():
     generator = np.random.default_rng(5)
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"]
