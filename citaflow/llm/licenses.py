@@ -1,4 +1,4 @@
-"""License notices in documents, found by voting along diagonals."""
+"""License notices in documents, found word by word and by voting along diagonals."""
 
 from __future__ import annotations
 
@@ -6,17 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.llm.storage import documents
-from citaflow.llm.words import ALPHANUMERIC, grams, word_hashes
+from citaflow.llm.words import ALPHANUMERIC, word_hashes
 
-GRAM = 2
 # Diagonals this close belong to one notice with words added or left out.
 NEAR = 3
-# Share of a notice's grams that must be found in order.
+# Share of a changed notice's word pairs that must be found in order.
 COVERED = 0.7
+# Words that may stand between those of a notice that is otherwise whole, and
+# words that it may lack.
+EXTRA, ARTICLES = 5, {"the", "a", "an"}
 
 # Phrases that mark a document wherever they stand, word for word.
 PHRASES = {
@@ -46,25 +48,85 @@ NOTICES = {
 }
 
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, list[str]]) -> DataFrame:
-    """One row per gram of each template: its position and the template's size."""
-    rows = []
-    texts = [(label, True, text) for label, text in phrases.items()]
-    texts += [(label, False, text) for label, several in notices.items() for text in several]
-    for number, (label, exact, text) in enumerate(texts):
-        found = grams(word_hashes(text, ALPHANUMERIC), GRAM)
-        rows += [(int(g), number, label, exact, at, len(found)) for at, g in enumerate(found.view(np.int64))]
-    return spark.createDataFrame(rows, "gram long, template int, label string, exact boolean, at int, size int")
-
-
-def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashed = [word_hashes(text, ALPHANUMERIC) for text in batch.column("text").to_pylist()]
-        rolled = [grams(words, GRAM).view(np.int64) for words in hashed]
-        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(r) for r in rolled])]).astype(np.int32),
-                                         np.concatenate(rolled) if rolled else np.empty(0, np.int64))
-        yield pa.record_batch([batch.column("doc_id"), pa.array([len(h) for h in hashed], pa.int64()), lists],
-                              ["doc_id", "n_words", "grams"])
+class Notice:
+    """Words of a phrase or notice, and those that it can't do without."""
+
+    def __init__(self, label: str, text: str):
+        self.label, self.words = label, word_hashes(text, ALPHANUMERIC)
+        self.needed = self.words[~np.isin(self.words, word_hashes(" ".join(ARTICLES), ALPHANUMERIC))]
+
+    def exact(self, words: np.ndarray, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
+        """Spans (first word, last word, score) with all words in a row."""
+        starts = places[int(self.words[0])]
+        starts = starts[starts <= len(words) - len(self.words)]
+        for k, word in enumerate(self.words):
+            starts = starts[words[starts + k] == word]
+        return [(int(s), int(s) + len(self.words) - 1, 1.0) for s in starts]
+
+    def whole(self, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
+        """Spans with all needed words in order and at most EXTRA others."""
+        starts = ends = places[int(self.needed[0])]
+        for word in self.needed[1:].tolist():
+            after = np.searchsorted(places[word], ends, "right")
+            found = after < len(places[word])
+            starts, ends = starts[found], places[word][after[found]]
+        # Of several starts with one end, the last is the notice's own.
+        last = np.append(ends[1:] != ends[:-1], True)[:len(ends)]
+        extra = np.maximum(ends - starts + 1 - len(self.words), 0)
+        return [(int(s), int(e), 1 - int(x) / 100) for s, e, x in zip(starts[last], ends[last], extra[last])
+                if x <= EXTRA]
+
+    def changed(self, words: np.ndarray, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
+        """Spans that hold most of the notice and little else.
+
+        Each pair of words votes for the diagonal it lies on: position in the
+        document less position in the notice.  Diagonals near each other are
+        merged, once with and once without those of a single vote, which may
+        be part of the notice or chance.
+        """
+        size, votes = len(self.words) - 1, []
+        for at, (word, following) in enumerate(zip(self.words[:-1].tolist(), self.words[1:])):
+            found = places.get(word, words[:0].astype(np.int64))
+            found = found[found < len(words) - 1]
+            found = found[words[found + 1] == following]
+            votes.append(np.stack([found - at, found], 1))
+        table = np.concatenate(votes)
+        if len(table) < COVERED * size:
+            return []
+        table, spans = table[np.argsort(table[:, 0], kind="stable")], []
+        _, line, count = np.unique(table[:, 0], return_inverse=True, return_counts=True)
+        for kept in (table, table[count[line] > 1]):
+            for part in np.split(kept, np.flatnonzero(np.diff(kept[:, 0]) > NEAR) + 1):
+                if len(part) >= COVERED * size:
+                    low, high = int(part[:, 1].min()), int(part[:, 1].max())
+                    found = len(np.unique(part[:, 1] - part[:, 0]))
+                    spans.append((low, high + 1, min(found / size, size / (high - low + 1))))
+        return [s for s in spans if s[2] >= COVERED]
+
+
+def find_licenses(words: np.ndarray, phrases: list[Notice], notices: list[Notice],
+                  vocabulary: np.ndarray) -> list[tuple[str, bool, int, int, float]]:
+    """Spans (label, exact, first word, last word, score) of one document."""
+    known = np.flatnonzero(vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words)
+    if not len(known):
+        return []
+    order = known[np.argsort(words[known], kind="stable")]
+    names, starts = np.unique(words[order], return_index=True)
+    places = dict(zip(names.tolist(), np.split(order, starts[1:])))
+    found = {(p.label, True, *span) for p in phrases if all(w in places for w in p.words.tolist())
+             for span in p.exact(words, places)}
+    stated = set()
+    for notice in notices:
+        present = [w in places for w in notice.words.tolist()]
+        if sum(present) >= COVERED * len(present):
+            stated |= {(notice.label, False, *span) for span in notice.changed(words, places)}
+        if all(w in places for w in notice.needed.tolist()):
+            stated |= {(notice.label, False, *span) for span in notice.whole(places)}
+    # Versions of one notice start alike; the one that fits best names it.
+    best: dict[int, float] = {}
+    for _, _, first, _, score in stated:
+        best[first] = max(score, best.get(first, 0.0))
+    return sorted(found | {s for s in stated if s[4] == best[s[2]]})
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -74,47 +136,29 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     ``docs`` needs ``doc_id`` and ``text``.  Words are runs of ASCII letters
     and digits and of non-ASCII characters, A-Z lower-cased.  Returns one row
     per input row: ``doc_id``, ``n_words``, ``spans`` (array of ``label``,
-    ``exact``, ``first_word``, ``last_word``, ``covered``).  A phrase of at
-    least two words counts wherever all its words stand in a row; a notice
-    counts when at least COVERED of it is found in order.  Null and empty
-    texts have no words and no spans.
-
-    The hash of every two consecutive words is joined to the templates'
-    positions, a table of fixed size.  Matches vote for the diagonal they lie
-    on: position in the document less position in the template.  Diagonals
-    of a notice with one vote are chance; those near each other are merged.
+    ``exact``, ``first_word``, ``last_word``, ``covered``).  A phrase counts
+    wherever all its words stand in a row.  A notice counts when its words
+    stand in order with at most EXTRA others between them, or when at least
+    COVERED of it is found in order.  Null and empty texts have no words and
+    no spans.
     """
-    templates = _templates(docs.sparkSession, phrases, notices)
-    rolled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-              .mapInArrow(_rolling, "doc_id long, n_words long, grams array<long>")
-              .withColumn("row", F.monotonically_increasing_id()))
-    positions = rolled.select("row", "doc_id", "n_words", F.posexplode_outer("grams").alias("position", "gram"))
-    # The first position of each document stays without a match too, so that none is lost.
-    votes = (positions.join(F.broadcast(templates), "gram", "left")
-             .where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0)))
-    diagonals = (votes.withColumn("diagonal", F.col("position") - F.col("at"))
-                 .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "size", "diagonal")
-                 .agg(F.count("template").alias("votes"), F.min("position").alias("low"),
-                      F.max("position").alias("high")))
-    counted = diagonals.where(F.col("template").isNull() | F.when(F.col("exact"), F.col("votes") == F.col("size"))
-                              .otherwise(F.col("votes") > 1) | (F.col("low") == 0))
-    line = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(line) > NEAR)
-    merged = (counted.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(line))
-              .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "size", "place")
-              .agg(F.sum("votes").alias("votes"), F.min("low").alias("first_word"),
-                   (F.max("high") + GRAM - 1).alias("last_word")))
-    # A span must hold most of the template and little else.
-    covered = F.least(F.col("votes") / F.col("size"),
-                      F.col("size") / (F.col("last_word") - F.col("first_word") + 2 - GRAM))
-    # Versions of one notice start alike; the one that fits best names it.
-    best = F.max(covered).over(Window.partitionBy("row", "exact", "first_word"))
-    sure = F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise(
-        (F.col("covered") >= COVERED) & (F.col("covered") == F.col("best")))
-    span = F.struct("label", "exact", F.col("first_word").cast("long").alias("first_word"),
-                    F.col("last_word").cast("long").alias("last_word"), "covered")
-    return (merged.withColumns({"covered": covered, "best": best}).groupBy("row", "doc_id", "n_words")
-            .agg(F.sort_array(F.collect_list(F.when(sure, span))).alias("spans")).drop("row"))
+    exact = [Notice(label, text) for label, text in phrases.items()]
+    stated = [Notice(label, text) for label, several in notices.items() for text in several]
+    vocabulary = np.unique(np.concatenate([n.words for n in exact + stated]))
+    names = ["label", "exact", "first_word", "last_word", "covered"]
+    span = pa.list_(pa.struct(list(zip(names, [pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.float64()]))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashed = [word_hashes(text, ALPHANUMERIC) for text in batch.column("text").to_pylist()]
+            spans = [[dict(zip(names, s)) for s in find_licenses(words, exact, stated, vocabulary)]
+                     for words in hashed]
+            yield pa.record_batch([batch.column("doc_id"), pa.array([len(h) for h in hashed], pa.int64()),
+                                   pa.array(spans, span)], ["doc_id", "n_words", "spans"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, n_words long, spans array<struct<label: string, exact: boolean, first_word: long, "
+             "last_word: long, covered: double>>")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -305,5 +305,11 @@ def test_licenses(spark, docs, nothing):
     assert "cc-by-nc-4.0" in [s.label for s in found[0].spans]
     assert [s.label for s in found[1].spans] == ["gpl", "gpl-3.0"]
     assert not found[2].spans and not found[4].spans and found[4].n_words == 0 and len(found) == len(texts)
+    worded = {"licensed under the terms of the MIT license": "mit", "released under the permissive MIT license": "mit",
+              "licensed under the terms of the GNU General Public License version 3": "gpl-3.0",
+              "licensed under CC BY-SA 4.0": "cc-by-sa-4.0", "under the license of the MIT school": None}
+    found = licenses.scan_licenses(spark.createDataFrame(rows(enumerate(worded)), SCHEMA)).collect()
+    assert [{s.label for s in r.spans if not s.exact} for r in sorted(found)] == [
+        {label} - {None} for label in worded.values()]
     assert licenses.scan_licenses(docs).count() == len(ODD)
     assert licenses.scan_licenses(nothing).count() == 0
