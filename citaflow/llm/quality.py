@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from citaflow.llm.storage import documents
 
-# Labelled documents the classifier learns from, and the longest it takes.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 4000, 50_000
-DICTIONARY_BYTES = 512 * 1024
+# Labelled documents the classifier learns from.  Of longer texts it reads so
+# many characters, in excerpts spread over the whole text.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, EXCERPTS = 4000, 50_000, 25
+# Each text's share of a dictionary is made of pieces of about this size.
+DICTIONARY_BYTES, PIECE = 512 * 1024, 64
 LEVEL = 3
 # Texts are compressed in windows of so many bytes, so that a long text keeps
 # leaning on the dictionary and not only on its own beginning.
@@ -67,11 +69,21 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Equal shares of each text, so that none fills the dictionary alone."""
+    """Equal shares of each text, so that none fills the dictionary alone,
+    in pieces spread over the whole text."""
     if not texts:
         return b""
     share = max(64, DICTIONARY_BYTES // len(texts))
-    return b"".join(t.encode("utf-8", "replace")[:share] for t in texts)[:DICTIONARY_BYTES]
+    return b"".join(_spread(t.encode("utf-8", "replace"), share) for t in texts)[:DICTIONARY_BYTES]
+
+
+def _spread(data: bytes, share: int) -> bytes:
+    """``share`` bytes of ``data`` in pieces from its beginning to its end."""
+    if len(data) <= share:
+        return data
+    count = max(2, share // PIECE)
+    size = share // count
+    return b"".join(data[at:at + size] for at in np.linspace(0, len(data) - size, count).astype(int).tolist())
 
 
 def fit(texts: list[str], labels: list[int]) -> CompressionClassifier:
@@ -109,14 +121,18 @@ def held_out(doc_id) -> F.Column:
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
     """Fit on at most SAMPLE_DOCUMENTS labelled documents outside the held-out
-    fold, drawn by a hash of their id; texts over SAMPLE_CHARACTERS and rows
-    with a null label or text are passed over."""
+    fold, drawn by a hash of their id; rows with a null label or text are
+    passed over."""
     doc_id = F.col("doc_id")
     sample = (labels.where(F.col("quality").isin(0, 1) & doc_id.isNotNull() & ~held_out(doc_id))
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
-    rows = (docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARACTERS))
-            .join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect())
+    size = SAMPLE_CHARACTERS // EXCERPTS
+    gap = (F.length("text") - size) / (EXCERPTS - 1)
+    excerpts = F.concat(*(F.substring("text", (gap * k).cast("int") + 1, F.lit(size)) for k in range(EXCERPTS)))
+    rows = (docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(sample), "doc_id")
+            .withColumn("text", F.when(F.length("text") > SAMPLE_CHARACTERS, excerpts).otherwise(F.col("text")))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect())
     return fit([r.text for r in rows], [r.quality for r in rows])
 
 

@@ -224,6 +224,17 @@ def test_languages_without_their_declaration(spark, data_root, docs, nothing):
     assert language.keep_known_languages(nothing).count() == 0
 
 
+def test_quality_is_learnt_from_whole_texts(spark):
+    # Made-up texts that only differ at their ends, half of them long.
+    ends = [" plain closing words of a letter" * 40, " $$ click %% here ## now" * 40]
+    texts = [(i, BASE * (60 if i % 4 < 2 else 2) + ends[i % 2]) for i in range(80)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in texts], "doc_id long, quality int")
+    model = quality.learn_quality(spark.createDataFrame(texts, "doc_id long, text string"), labels)
+    assert b"click" in model.bad and b"click" not in model.good and b"closing" in model.good
+    long = spark.createDataFrame([t for t in texts if len(t[1]) > 50_000], "doc_id long, text string")
+    assert b"click" in quality.learn_quality(long, labels).bad
+
+
 def test_declared_languages_are_kept(spark):
     # Made-up texts: a rare language in a script of its own, one with long texts only, one without any letters.
     english = [(i, f"{BASE} number {i}", "en") for i in range(6000)]
