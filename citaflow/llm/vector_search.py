@@ -48,16 +48,19 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def nearest(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, top: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each query row, the places of its best vectors, itself left out;
-    ties go to the smaller id."""
+    ties go to the smaller id, and of rows that share an id the best counts."""
     for row, query in enumerate(own.tolist()):
-        line = scores[row]
-        if len(line) > 4 * top:
-            edge = np.partition(line, -top - 1)[-top - 1]
-            places = np.flatnonzero(line >= edge)
-        else:
-            places = np.arange(len(line))
-        places = places[ids[places] != query]
-        yield row, places[np.lexsort((ids[places], -line[places]))[:top]]
+        others = np.flatnonzero(ids != query)
+        line, width = scores[row][others], top
+        while True:
+            whole = len(line) <= 4 * width
+            places = others if whole else others[line >= np.partition(line, -width)[-width]]
+            places = places[np.lexsort((ids[places], -scores[row][places]))]
+            places = places[np.sort(np.unique(ids[places], return_index=True)[1])]
+            if whole or len(places) >= top:
+                break
+            width *= 4
+        yield row, places[:top]
 
 
 def _solve(top: int):
@@ -87,6 +90,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
     Both tables hold ``vec_id`` and ``values`` as :func:`whole_components`
     gives them.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller id, and a query never finds its own id.
+    Where rows share an id, their best score counts, once.
     Vectors only meet queries of the same length.
 
     Pivots split the queries into Voronoi cells.  A cell's summary, the
@@ -99,7 +103,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
     """
     length = F.size("values")
     pivots = hashed_sample(queries, "vec_id", PIVOTS).collect()
-    sample = hashed_sample(vectors, "vec_id", 16 * PIVOTS).collect()
+    sample = sorted(hashed_sample(vectors, "vec_id", 16 * PIVOTS).collect(), key=lambda r: r.vec_id)
     by_length = {n: (np.array([r["values"] for r in pivots if len(r["values"]) == n]),
                      np.array([r["values"] for r in sample if len(r["values"]) == n]).reshape(-1, n),
                      np.array([r.vec_id for r in sample if len(r["values"]) == n]))
@@ -121,7 +125,10 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
                 away = ((centres - q) ** 2).sum(1)
                 cells.append(numbers[len(values)] + int(away.argmin()))
                 spans.append(float(np.sqrt(away.min())))
-                reached = np.sort((known @ q)[ids != i])
+                reached = known @ q
+                if len(ids):
+                    names, runs = np.unique(ids, return_index=True)
+                    reached = np.sort(np.maximum.reduceat(reached, runs)[names != i])
                 floors.append(float(reached[-top]) if len(reached) >= top else float("-inf"))
             yield pa.record_batch([batch.column("vec_id"), batch.column("values"), pa.array(cells, pa.int64()),
                                    pa.array(spans, pa.float64()), pa.array(floors, pa.float64())],
@@ -164,6 +171,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
     met = asked.unionByName(data).withColumn("share", F.col("share") * (1 << 32) + F.col("group")).drop("group")
     best = (met.repartition("cell", "share").sortWithinPartitions("cell", "share")
             .mapInArrow(_solve(top), "query_id long, vec_id long, score long"))
+    best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score")

@@ -306,6 +306,22 @@ def test_vector_search_matches_all_products(spark):
     assert vector_search.top_products(none, none, work_dir(spark, "no-vectors")).count() == 0
 
 
+def test_vector_search_with_repeated_ids(spark):
+    generator = np.random.default_rng(12)
+    data = np.floor(generator.normal(size=(400, 8)) * 256)
+    ids = np.concatenate([np.arange(200), np.repeat(np.arange(20), 10)])
+    data[200:300] = data[0]
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, data)],
+                                    "vec_id long, values array<double>")
+    found = vector_search.top_products(vectors.where("vec_id % 10 = 0"), vectors, work_dir(spark, "repeated")).collect()
+    expected = set()
+    for q in range(0, 200, 10):
+        scores = (data @ data[ids == q].T).max(1)
+        best = {i: int(scores[ids == i].max()) for i in range(200) if i != q}
+        expected |= {(q, k + 1, i, best[i]) for k, i in enumerate(sorted(best, key=lambda i: (-best[i], i))[:5])}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_licenses(spark, docs, nothing):
     texts = ["a b. Licensed under CC BY-NC 4.0. All rights reserved, all rights reserved",
              "This work is licensed under the GNU General Public License, version 3.",
