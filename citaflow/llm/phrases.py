@@ -137,51 +137,45 @@ def frequent_filter(docs: DataFrame, size: int, filters: list[np.ndarray], least
 def stripes(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """How often each word follows each sequence that may be frequent.
 
-    A stripe belongs to a ``prefix`` of up to LONGEST words, in a ``lang``.  It
-    counts the next words with which the prefix may still be frequent, and
-    under null all else that follows, the end of a piece included.  So its
-    counts add up to the occurrences of the prefix; those of the empty prefix
-    add up to all words.  Every task gives stripes of its own; they are merged
-    word by word.  Returns ``lang``, ``prefix``, ``next`` and ``n``.
+    A stripe belongs to a ``prefix`` of up to LONGEST - 1 words in a ``lang``
+    and counts the next words with which it may still be frequent.  That of
+    the empty prefix counts all other words under null, so it adds up to all
+    words.  Every task gives stripes of its own; they are merged word by word.
+    Returns ``lang``, ``prefix``, ``next`` and ``n``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     entry = pa.struct([("next", pa.string()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: dict[tuple[str, int], str] = {}
-        followed: dict[tuple[str, int], int] = defaultdict(int)
-        others: dict[tuple[str, int], int] = defaultdict(int)
+        counts: dict[tuple[str, int], int] = defaultdict(int)
+        others: dict[str, int] = defaultdict(int)
 
         def told() -> pa.RecordBatch:
             found: dict[tuple[str, str], list[tuple[str | None, int]]] = defaultdict(list)
-            for key, n in followed.items():
+            for key, n in counts.items():
                 prefix, _, word = texts[key].rpartition(" ")
                 found[key[0], prefix].append((word, n))
-            for key, n in others.items():
-                found[key[0], texts.get(key, "")].append((None, n))
-            for held in (texts, followed, others):
+            for language, n in others.items():
+                found[language, ""].append((None, n))
+            for held in (texts, counts, others):
                 held.clear()
             return pa.record_batch([pa.array([k[0] for k in found], pa.string()),
                                     pa.array([k[1] for k in found], pa.string()),
                                     pa.array(list(found.values()), pa.list_(entry))], ["lang", "prefix", "words"])
 
         for language, words in blocks(batches):
-            before, left = np.zeros(len(words.hashes), np.uint64), np.ones(len(words.hashes), bool)
             for size in range(1, LONGEST + 1):
                 hashes, possible = _possible(words, size, shared.value)
-                possible = possible & passes(shared.value[size - 1], hashes)
-                left[:len(possible)] &= ~possible
-                for h, n in zip(*map(np.ndarray.tolist, np.unique(before[left], return_counts=True))):
-                    others[language, h] += n
-                for h, at, n in zip(*map(np.ndarray.tolist, np.unique(hashes[possible], return_index=True,
-                                                                      return_counts=True))):
+                places = np.flatnonzero(possible & passes(shared.value[size - 1], hashes))
+                if size == 1:
+                    others[language] += len(hashes) - len(places)
+                distinct, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
+                for h, at, times in zip(distinct.tolist(), places[first].tolist(), n.tolist()):
                     key = language, h
                     if key not in texts:
-                        texts[key] = words.text(int(np.flatnonzero(possible)[at]), size)
-                    followed[key] += n
-                before, left = hashes, possible
-            for h, n in zip(*map(np.ndarray.tolist, np.unique(before[left], return_counts=True))):
-                others[language, h] += n
+                        texts[key] = words.text(at, size)
+                    counts[key] += times
             if len(texts) >= HELD // 8:
                 yield told()
         yield told()
@@ -219,17 +213,16 @@ def collocations(docs: DataFrame, least: int = 100, top: int | None = 2000) -> D
     for size in range(1, LONGEST + 1):
         filters.append(frequent_filter(docs, size, filters, least))
     merged = store(stripes(docs, filters), folder, "stripes")
-    found = merged.groupBy("lang", F.col("prefix").alias("phrase")).agg(
-        F.sum("n").alias("a"), F.max(F.when(F.col("next").isNotNull(), F.col("n"))).alias("to_right"))
-    found = store(found.where((F.col("a") >= least) | (F.col("phrase") == "")), folder, "phrases")
-    words = found.where("phrase = ''").select("lang", F.col("a").alias("n"))
-    phrases = found.where("phrase <> ''")
-
-    several = phrases.where("phrase LIKE '% %'")
-    to_left = several.groupBy("lang", F.expr("substring(phrase, instr(phrase, ' ') + 1)").alias("phrase")).agg(
-        F.max("a").alias("to_left"))
-    free = several.join(to_left, ["lang", "phrase"], "left").where(
-        "coalesce(to_right, 0) < a AND coalesce(to_left, 0) < a").select("lang", "phrase", "a")
+    words = merged.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases = merged.where(F.col("next").isNotNull() & (F.col("n") >= least)).select(
+        "lang", "prefix", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
+
+    several = phrases.where("prefix <> ''")
+    longer = several.select("lang", "a", F.explode(F.array(
+        "prefix", F.expr("substring(phrase, instr(phrase, ' ') + 1)"))).alias("phrase"))
+    longer = longer.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    free = several.join(longer, ["lang", "phrase"], "left").where("coalesce(longer, 0) < a").select(
+        "lang", "phrase", "a")
     cuts = free.withColumn("k", F.explode(F.expr("sequence(1, size(split(phrase, ' ')) - 1)"))).select(
         "*", F.expr("substring_index(phrase, ' ', k)").alias("first"),
         F.expr("substring_index(phrase, ' ', k - size(split(phrase, ' ')))").alias("rest"))
