@@ -1,17 +1,20 @@
 """Interval operators: free-slot sweeps, union lengths and overlap joins.
 
-Spark has no range join, so every interval operator here adds an equi-key
-(calendar and day, or a coarse time bucket) before the overlap predicate.
-That keeps each join a hash or sort-merge join whose work grows with the
-number of overlapping pairs, not with the square of a calendar's events.
+Spark has no range join.  Slot sweeps join on calendar and day before the
+overlap predicate; overlapping pairs of whole tables come from one pass over
+both sides in order of time.  So the work grows with the rows and the pairs
+found, not with the square of a calendar's events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citaflow.functions.timeofday import slot_label
 from citaflow.session import parallelism
@@ -123,36 +126,68 @@ def union_length(busy_days: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*part).agg((F.sum("micros") / 1e6).alias("busy_seconds")))
 
 
-def hour_buckets(start: Column, end: Column, bucket_seconds: int = 3600) -> Column:
-    """Array of bucket numbers (epoch seconds // bucket) touched by [start, end)."""
-    s = F.unix_seconds(start.cast("timestamp"))
-    e = F.unix_micros(end.cast("timestamp"))
-    first = F.floor(s / bucket_seconds)
-    last = F.floor((e - 1) / (bucket_seconds * 1_000_000))
-    return F.sequence(first, F.greatest(first, last))
+def _busy_parts(points: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """First days of the parts of each key with more than ``rows`` intervals.
+    Days are counted exactly, so every reader of the parts sees the same."""
+    days = points.groupBy(*keys, F.to_date("_start").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day"))
+    full = F.floor(so_far / rows) > F.floor((so_far - F.col("_n")) / rows)
+    return days.select(*keys, "_day", full.alias("_full")).where("_full").groupBy(*keys).agg(
+        F.sort_array(F.collect_list("_day")).alias("_cuts"))
+
+
+def _sweep(keys: list[str]):
+    """Overlapping pairs of each key and part, whose rows come sorted by start.
+    What has begun and not ended is held; every held row of the other side
+    makes a pair with the next one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, {True: [], False: []}
+        for batch in batches:
+            pairs = []
+            for row in batch.to_pylist():
+                if (own := tuple(row[k] for k in keys)) != group:
+                    group, held = own, {True: [], False: []}
+                is_left = row["_left"] is not None
+                others = held[not is_left] = [o for o in held[not is_left] if o["_end"] > row["_start"]]
+                # Two intervals carried over from an earlier part have met there.
+                met = [o for o in others if not (o["_carried"] and row["_carried"])]
+                pairs += [(row, o) if is_left else (o, row) for o in met]
+                held[is_left].append(row)
+            kinds = [batch.schema.field(side).type for side in ("_left", "_right")]
+            yield pa.record_batch([pa.array([p[n]["_left" if n == 0 else "_right"] for p in pairs], kinds[n])
+                                   for n in (0, 1)], ["_left", "_right"])
+    return run
 
 
 def overlap_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
                  left_bounds: tuple[str, str], right_bounds: tuple[str, str],
-                 bucket_seconds: int = 3600) -> DataFrame:
+                 part_rows: int = 100_000) -> DataFrame:
     """Pairs of left and right rows with equal keys whose half-open intervals
     overlap (each starts before the other ends; touching ends do not).
 
-    Both sides are spread over fixed time buckets and joined on the keys
-    plus the bucket, so one busy key is split across many buckets instead of
-    forming one huge group.  A pair is kept only in the bucket where its
-    overlap begins, which makes the result duplicate-free without a
-    ``distinct``.  Columns of both inputs are kept; name them apart first.
+    Both sides are sorted by start and swept once, so the work follows the
+    rows and the pairs found, however long an interval is.  A key with more
+    than ``part_rows`` intervals is cut between days; an interval has one row
+    in each part that it touches, and a pair is found where its overlap
+    begins.  Rows without a key or an interval of positive length find no
+    partner.  Columns of both inputs are kept; name them apart first.
     """
-    ls, le = left_bounds
-    rs, re_ = right_bounds
-    lb = left.withColumn("_bucket", F.explode(hour_buckets(F.col(ls), F.col(le), bucket_seconds)))
-    rb = right.withColumn("_rbucket", F.explode(hour_buckets(F.col(rs), F.col(re_), bucket_seconds)))
-    cond = [lb[lk] == rb[rk] for lk, rk in on] + [
-        lb["_bucket"] == rb["_rbucket"],
-        lb[ls] < rb[re_], rb[rs] < lb[le],
-    ]
-    pairs = lb.join(rb, cond)
-    begin = F.greatest(F.col(ls), F.col(rs))
-    return pairs.where(F.floor(F.unix_seconds(begin.cast("timestamp")) / bucket_seconds)
-                       == F.col("_bucket")).drop("_bucket", "_rbucket")
+    keys = [f"_key{n}" for n in range(len(on))]
+
+    def side(df: DataFrame, name: str, columns: list[str], start: str, end: str) -> DataFrame:
+        named = [F.col(c).alias(k) for c, k in zip(columns, keys)]
+        return df.where(F.col(start) < F.col(end)).dropna(subset=columns).select(
+            *named, F.col(start).alias("_start"), F.col(end).alias("_end"), F.struct(*df.columns).alias(name))
+
+    rows = side(left, "_left", [a for a, _ in on], *left_bounds).unionByName(
+        side(right, "_right", [b for _, b in on], *right_bounds), allowMissingColumns=True)
+    cuts = F.coalesce("_cuts", F.array().cast("array<date>"))
+    first = F.size(F.filter(cuts, lambda d: d <= F.col("_start")))
+    last = F.size(F.filter(cuts, lambda d: d < F.col("_end")))
+    parts = (rows.join(_busy_parts(rows, keys, part_rows), keys, "left")
+             .withColumn("_first", first).withColumn("_part", F.explode(F.sequence(F.col("_first"), last)))
+             .withColumn("_carried", F.col("_part") > F.col("_first")).drop("_cuts", "_first"))
+    pair = T.StructType([T.StructField("_left", left.schema), T.StructField("_right", right.schema)])
+    return (parts.repartition(parallelism(left.sparkSession), *keys, "_part")
+            .sortWithinPartitions(*keys, "_part", "_start").mapInArrow(_sweep([*keys, "_part"]), pair)
+            .select("_left.*", "_right.*"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citaflow.functions.timeofday import clinic_time, day_at, iso_weekday
-from citaflow.operators.agenda import decide_agenda
+from citaflow.functions.timeofday import clinic_time, day_at, iso_weekday, slot_label
+from citaflow.operators.agenda import decide_agenda, free_times, settle_agenda
 from citaflow.operators.calendar_changes import apply_calendar_changes
 from citaflow.operators.hours import opening_spans
 from citaflow.plans.booking import Materializer
@@ -18,7 +18,7 @@ from citaflow.sources.tables import read_table, table_path
 ACTIONS = ["schedule", "reschedule", "cancel"]
 
 
-def read_agenda_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, with clinic-time bounds and the reason to refuse it
     whatever the calendar holds.
 
@@ -46,7 +46,15 @@ def read_agenda_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("start_ts") < F.col("received_at"), "past")
                .when(F.col("known").isNull(), "unknown_clinic")
                .when(~F.coalesce(inside, F.lit(False)), "out_of_hours"))
-    return rows.select("seq", "action", "calendar_id", "event_id", "start_ts", "end_ts", refusal.alias("refusal"))
+    return rows.select("seq", "action", "calendar_id", "event_id", "start_ts", "end_ts", refusal.alias("refusal"),
+                       day_at(day, F.col("open_sec")).alias("open_ts"), day_at(day, F.col("close_sec")).alias("close_ts"),
+                       F.col("received_at").alias("earliest"))
+
+
+def read_agenda_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request once, with clinic-time bounds and the reason to refuse it
+    whatever the calendar holds."""
+    return _requests(spark, data_dir).drop("open_ts", "close_ts", "earliest")
 
 
 def decide_agenda_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +73,17 @@ def calendar_after_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "change", "calendar_id", "event_id", "start_ts", "end_ts")
     current, _ = apply_calendar_changes(events, changes)
     return current
+
+
+def agenda_alternatives(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` free slots for every request refused because its time is
+    taken: on the same calendar and day, within the clinic's hours, not before
+    the request, and as the calendar stood when it was decided."""
+    keep = Materializer(spark, work_dir(spark, "alternatives"))
+    events = cal.current_events(cal.read_calendar(spark, table_path(data_dir, "calendar_events")),
+                                ["calendar_id", "event_id", "start_ts", "end_ts"])
+    requests = keep(_requests(spark, data_dir), "requests")
+    _, steps = settle_agenda(requests.drop("open_ts", "close_ts", "earliest"), events, keep)
+    found = free_times(steps, requests.where("refusal IS NULL AND action <> 'cancel'"), APPOINTMENT_MINUTES, k)
+    end = F.col("slot_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(APPOINTMENT_MINUTES))
+    return found.select("seq", "rank", "slot_start", end.alias("slot_end"), slot_label(F.col("slot_start"), end).alias("label"))

@@ -4,6 +4,7 @@ matching, chat windows, media URIs, ages."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from citaflow.operators.intervals import overlap_join
@@ -20,20 +21,25 @@ def test_assign_ids_dense_and_ordered(spark):
     assert [i for _, i in got] == list(range(101, 601))
 
 
-def test_overlap_join_matches_brute_force(spark):
+@pytest.mark.parametrize("part_rows", [100_000, 20])
+def test_overlap_join_matches_brute_force(spark, part_rows):
+    """Also with busy keys cut into parts, and with events that never end."""
     rng = random.Random(7)
     base = dt.datetime(2026, 1, 1)
 
     def iv(i):
-        s = base + dt.timedelta(minutes=rng.randrange(0, 3000))
-        return (i, rng.choice("ab"), s, s + dt.timedelta(minutes=rng.randrange(1, 400)))
+        s = base + dt.timedelta(minutes=rng.randrange(0, 9000))
+        return (i, rng.choice("ab"), s, s + dt.timedelta(minutes=rng.randrange(0, 400)))
 
-    left = [iv(i) for i in range(150)]
-    right = [iv(i) for i in range(150)]
+    left = [iv(i) for i in range(150)] + [(200, "a", base, base + dt.timedelta(1)), (201, None, base, base)]
+    right = [iv(i) for i in range(150)] + [(300, "a", base, dt.datetime(9999, 12, 31)), (301, "b", None, base),
+                                           (302, "a", base + dt.timedelta(1), base + dt.timedelta(2))]
     ldf = spark.createDataFrame(left, "lid int, lk string, ls timestamp_ntz, le timestamp_ntz")
     rdf = spark.createDataFrame(right, "rid int, rk string, rs timestamp_ntz, re timestamp_ntz")
-    got = sorted((r.lid, r.rid) for r in overlap_join(ldf, rdf, [("lk", "rk")], ("ls", "le"), ("rs", "re")).collect())
-    want = sorted((a[0], b[0]) for a in left for b in right if a[1] == b[1] and a[2] < b[3] and b[2] < a[3])
+    got = sorted((r.lid, r.rid) for r in overlap_join(ldf, rdf, [("lk", "rk")], ("ls", "le"), ("rs", "re"),
+                                                      part_rows).collect())
+    want = sorted((a[0], b[0]) for a in left for b in right if a[1] and a[1] == b[1] and a[2] and b[2]
+                  and a[2] < a[3] and b[2] < b[3] and a[2] < b[3] and b[2] < a[3])
     assert got == want
 
 
