@@ -21,6 +21,10 @@ from citaflow.sources import calendar as cal
 from citaflow.sources.tables import read_back, read_table, table_path, write_table
 
 
+# Tasks, and so files, that hold the slots of one date.
+DATE_SHARES = 4
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.read_calendar(spark, table_path(data_dir, "calendar_events"))
 
@@ -98,12 +102,19 @@ def free_slots(spark: SparkSession, data_dir: str, first: date = PERIOD_FIRST,
 
 def publish_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All free slots written by date, read back."""
-    return read_back(free_slots(spark, data_dir), os.path.join(work_dir(spark, "free-slots"), "slots"), ["slot_date"])
+    slots = free_slots(spark, data_dir)
+    path = write_free_slots(slots, os.path.join(work_dir(spark, "free-slots"), "slots"))
+    return spark.read.schema(slots.schema).parquet(path).select(*slots.columns)
 
 
 def write_free_slots(slots: DataFrame, path: str) -> str:
-    """Persist slots partitioned by date, so a day's look-up prunes files."""
-    return write_table(slots, path, partition_by=["slot_date"])
+    """Persist slots partitioned by date, so a day's look-up prunes files.
+
+    A date's slots meet in DATE_SHARES tasks at most, so a date has as few
+    files whatever the number of partitions that made its slots.
+    """
+    share = F.pmod(F.xxhash64("calendar_id"), F.lit(DATE_SHARES))
+    return write_table(slots.repartition("slot_date", share), path, partition_by=["slot_date"])
 
 
 def doctor_windows(spark: SparkSession, data_dir: str, first, last) -> DataFrame:

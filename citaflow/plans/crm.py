@@ -73,7 +73,7 @@ def onboard(spark: SparkSession, db: Store, clinics: DataFrame, doctors: DataFra
     keep = Materializer(spark, root)
     staging = current_table(spark, db, "clinic_onboarding")
     known = (ob.known_names(db["clinic"]).select("clinic_name")
-             .unionByName(staging.select("clinic_name")))
+             .unionByName(staging.where("onboarding_status <> 'Error'").select("clinic_name")))
     groups = ob.group_clinics(ob.unknown_rows(clinics, known), ob.unknown_rows(doctors, known))
     staged = keep(ob.stage(staging, groups, as_of), "staged")
     added = ob.process(db, staged, as_of, keep)
@@ -97,7 +97,7 @@ def run_sync(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF
 def sync_crm(spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF) -> DataFrame:
     """Load new clinics from the CRM sheets into the clinic tables; one
     outcome row per staged clinic.  Running it again on its own output
-    stages nothing."""
+    stages only the clinics that failed."""
     outcome, _ = run_sync(spark, data_dir, as_of)
     return outcome
 

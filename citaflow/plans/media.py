@@ -84,6 +84,29 @@ def check_media(manifest: DataFrame, listing: DataFrame) -> DataFrame:
             .withColumn("missing", F.col("_present").isNull()).drop("_present"))
 
 
+def media_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voice message of the media log with an address, and whether its
+    recording is in the media store.
+
+    Keys are compared as they are written.  For an absent recording,
+    ``similar_uri`` names an object whose key differs only in letter case or in
+    percent encoding, so that a wrong address can be told from a lost file.
+    """
+    log = read_table(spark, data_dir, "media_log")
+    manifest = canonical_uris(log.where("kind = 'message'").select("id", "audio_url"))
+    listing = log.where("kind = 'object'").select(
+        F.concat(F.lit("s3://"), "bucket", F.lit("/"), "object_key").alias("uri"))
+
+    def form(uri: str) -> F.Column:
+        plus = F.regexp_replace(uri, r"\+", "%2B")
+        return F.lower(F.coalesce(F.try_url_decode(plus), uri))
+
+    checked = check_media(manifest, listing).withColumn("form", form("uri"))
+    similar = listing.groupBy(form("uri").alias("form")).agg(F.min("uri").alias("similar_uri"))
+    return checked.join(similar, "form", "left").select(
+        "id", "uri", "missing", F.when(F.col("missing"), F.col("similar_uri")).alias("similar_uri"))
+
+
 # Transcription job results as stored: the job record and the transcript file.
 JOB_SCHEMA = ("struct<TranscriptionJobName:string,TranscriptionJobStatus:string,"
               "LanguageCode:string,IdentifiedLanguageScore:double,FailureReason:string>")

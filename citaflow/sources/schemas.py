@@ -78,6 +78,12 @@ DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_
 AGENDA_REQUESTS = _struct(("seq", L), ("received_at", TS), ("action", S), ("calendar_id", S), ("clinic_id", L),
                           ("event_id", S), ("start", S), ("end", S))
 
+QUESTIONNAIRE = _struct(("id", L), ("clinic_id", L), ("appointment_id", L), ("question_order", I),
+                        ("question_text", S), ("active", B), ("response_text", S))
+SPECIALTY_LINKS = _struct(("id", L), ("doctor_id", L), ("specialty_name", S), ("is_primary", B))
+MEDIA_LOG = _struct(("id", L), ("logged_at", TS), ("kind", S), ("audio_url", S), ("language_code", S), ("bucket", S),
+                    ("object_key", S), ("size_bytes", L))
+
 TABLES: dict[str, T.StructType] = {
     "clinic": CLINIC,
     "location": LOCATION,
@@ -99,6 +105,9 @@ TABLES: dict[str, T.StructType] = {
     "evaluation_question": EVALUATION_QUESTION,
     "evaluation_response": EVALUATION_RESPONSE,
     "clinic_onboarding": CLINIC_ONBOARDING,
+    "questionnaire": QUESTIONNAIRE,
+    "specialty_links": SPECIALTY_LINKS,
+    "media_log": MEDIA_LOG,
     "pages": PAGES,
     "documents": DOCUMENTS,
 }

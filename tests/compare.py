@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["clinic", "location", "clinic_branch", "clinic_working_hours", "doctor", "patient",
           "appointment", "chat_history", "booking_requests", "calendar_events", "crm_clinic_sheet",
-          "crm_doctor_sheet", "pages", "documents"]
+          "crm_doctor_sheet", "pages", "documents", "questionnaire", "specialty_links", "media_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

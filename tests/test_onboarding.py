@@ -68,7 +68,8 @@ def test_sync_all_or_nothing_and_idempotent(spark):
     staging = {r.clinic_name: r for r in tables["clinic_onboarding"].collect()}
     assert staging["Nueva Sede"].error_message == f"Clinic ID: {got['Nueva Sede'].clinic_id}"
     again, _ = crm.run_sync(spark, root, db=read_tables(spark, root).with_tables(**tables))
-    assert again.count() == 0
+    assert {r.clinic_name: r.onboarding_status for r in again.collect()} == {
+        name: "Error" for name, r in got.items() if r.onboarding_status == "Error"}
 
 
 def test_grouping_matches_brute_force_on_sheets(spark, sf001):
