@@ -140,22 +140,29 @@ def _sweep(keys: list[str]):
     """Overlapping pairs of each key and part, whose rows come sorted by start.
     What has begun and not ended is held; every held row of the other side
     makes a pair with the next one."""
+    sides = ("_left", "_right")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held = None, {True: [], False: []}
+        group, held = None, ([], [])
         for batch in batches:
+            rows = [batch.column(side) for side in sides]
+            groups = zip(*(batch.column(k).to_pylist() for k in keys))
+            starts, ends = (batch.column(c).cast(pa.int64()).to_pylist() for c in ("_start", "_end"))
+            carried, on_right = batch.column("_carried").to_pylist(), rows[0].is_null().to_pylist()
             pairs = []
-            for row in batch.to_pylist():
-                if (own := tuple(row[k] for k in keys)) != group:
-                    group, held = own, {True: [], False: []}
-                is_left = row["_left"] is not None
-                others = held[not is_left] = [o for o in held[not is_left] if o["_end"] > row["_start"]]
+            for n, own in enumerate(groups):
+                if own != group:
+                    group, held = own, ([], [])
+                side, start = on_right[n], starts[n]
+                others = held[not side]
+                if others:
+                    others[:] = [o for o in others if o[0] > start]
+                mine = ends[n], carried[n], rows[side], n
                 # Two intervals carried over from an earlier part have met there.
-                met = [o for o in others if not (o["_carried"] and row["_carried"])]
-                pairs += [(row, o) if is_left else (o, row) for o in met]
-                held[is_left].append(row)
-            kinds = [batch.schema.field(side).type for side in ("_left", "_right")]
-            yield pa.record_batch([pa.array([p[n]["_left" if n == 0 else "_right"] for p in pairs], kinds[n])
-                                   for n in (0, 1)], ["_left", "_right"])
+                pairs += [(o, mine) if side else (mine, o) for o in others if not (o[1] and carried[n])]
+                held[side].append(mine)
+            yield pa.record_batch([pa.array([column[n].as_py() for _, _, column, n in (p[side] for p in pairs)],
+                                            rows[side].type) for side in (0, 1)], sides)
     return run
 
 

@@ -16,7 +16,7 @@ from citaflow.functions.timeofday import day_at, iso_weekday
 from citaflow.operators import intervals
 from citaflow.operators.hours import opening_spans
 from citaflow.plans.common import (AS_OF, PERIOD_FIRST, PERIOD_LAST, doctor_calendar, ts_lit)
-from citaflow.session import work_dir
+from citaflow.session import parallelism, work_dir
 from citaflow.sources import calendar as cal
 from citaflow.sources.tables import read_back, read_table, table_path, write_table
 
@@ -114,7 +114,8 @@ def write_free_slots(slots: DataFrame, path: str) -> str:
     files whatever the number of partitions that made its slots.
     """
     share = F.pmod(F.xxhash64("calendar_id"), F.lit(DATE_SHARES))
-    return write_table(slots.repartition("slot_date", share), path, partition_by=["slot_date"])
+    dealt = slots.repartition(parallelism(slots.sparkSession), "slot_date", share)
+    return write_table(dealt, path, partition_by=["slot_date"])
 
 
 def doctor_windows(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
