@@ -53,3 +53,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
                 status.getPath().suffix("/_COMMITTED")):
             out.append(int(name[1:]))
     return sorted(out)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    fs, hpath = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
