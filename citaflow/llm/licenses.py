@@ -1,24 +1,25 @@
-"""License notices in documents, found word by word and by voting along diagonals."""
+"""License notices in documents, found by voting along diagonals."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citaflow.llm.storage import documents
-from citaflow.llm.words import ALPHANUMERIC, word_hashes
-
-# Diagonals this close belong to one notice with words added or left out.
-NEAR = 3
-# Share of a changed notice's word pairs that must be found in order.
-COVERED = 0.7
-# Words that may stand between those of a notice that is otherwise whole, and
-# words that it may lack.
+from citaflow.llm.words import ALPHANUMERIC, grams, word_hashes
+
+GRAM = 2
+# Words that may stand between those of a short notice, and words that it may lack.
 EXTRA, ARTICLES = 5, {"the", "a", "an"}
+# Diagonals further apart than this belong to different notices.
+NEAR = EXTRA + 1
+# Texts of this many words may be changed, as long as this share of them is there.
+LONG, COVERED = 20, 0.7
 
 # Phrases that mark a document wherever they stand, word for word.
 PHRASES = {
@@ -27,16 +28,28 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
-# Notices by which documents state their license; small changes are allowed.
+# Notices and texts by which documents state their license; small changes are allowed.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2.0"],
+    "apache-2.0": ["licensed under the apache license version 2.0",
+                   "you may not use this file except in compliance with the license you may obtain a copy of the license "
+                   "at http www apache org licenses license 2.0"],
     "mit": ["released under the mit license", "licensed under the mit license",
+            "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+            "associated documentation files the software to deal in the software without restriction including without "
+            "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
+            "software and to permit persons to whom the software is furnished to do so",
             "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"],
-    "gpl-3.0": ["licensed under the gnu general public license version 3"],
-    "gpl-2.0": ["licensed under the gnu general public license version 2"],
+    "gpl-3.0": ["licensed under the gnu general public license version 3",
+                "under the terms of the gnu general public license as published by the free software foundation either "
+                "version 3 of the license"],
+    "gpl-2.0": ["licensed under the gnu general public license version 2",
+                "under the terms of the gnu general public license as published by the free software foundation either "
+                "version 2 of the license"],
     "cc-by-4.0": ["licensed under cc by 4.0",
                   "licensed under a creative commons attribution 4.0 international license"],
     "cc-by-sa-4.0": ["licensed under cc by sa 4.0",
@@ -48,85 +61,84 @@ NOTICES = {
 }
 
 
-class Notice:
-    """Words of a phrase or notice, and those that it can't do without."""
-
-    def __init__(self, label: str, text: str):
-        self.label, self.words = label, word_hashes(text, ALPHANUMERIC)
-        self.needed = self.words[~np.isin(self.words, word_hashes(" ".join(ARTICLES), ALPHANUMERIC))]
-
-    def exact(self, words: np.ndarray, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
-        """Spans (first word, last word, score) with all words in a row."""
-        starts = places[int(self.words[0])]
-        starts = starts[starts <= len(words) - len(self.words)]
-        for k, word in enumerate(self.words):
-            starts = starts[words[starts + k] == word]
-        return [(int(s), int(s) + len(self.words) - 1, 1.0) for s in starts]
-
-    def whole(self, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
+class Template:
+    """The words of a phrase or notice, as hashes."""
+
+    def __init__(self, label: str, exact: bool, text: str):
+        self.label, self.exact = label, exact
+        self.words = word_hashes(text, ALPHANUMERIC)
+        articles = word_hashes(" ".join(ARTICLES), ALPHANUMERIC)
+        self.needed = np.flatnonzero(~np.isin(self.words, articles)).tolist()
+
+    def spans(self, votes: list[tuple[int, int]]) -> Iterator[tuple[int, int, float]]:
+        """First word, last word and score of what the votes of neighbouring
+        diagonals (place in the document, place in the template) bear out."""
+        found = sorted({(place + n, at + n) for place, at in votes for n in range(GRAM)})
+        size = len(self.words)
+        if self.exact:
+            for first in {place - at for place, at in found}:
+                if all((first + at, at) in votes for at in range(size - GRAM + 1)):
+                    yield first, first + size - 1, 1.0
+        elif size >= LONG:
+            first, last = found[0][0], found[-1][0]
+            covered = min(len({at for _, at in found}) / size, size / (last - first + 1))
+            if covered >= COVERED:
+                yield first, last, covered
+        else:
+            yield from self._in_order(found)
+
+    def _in_order(self, found: list[tuple[int, int]]) -> Iterator[tuple[int, int, float]]:
         """Spans with all needed words in order and at most EXTRA others."""
-        starts = ends = places[int(self.needed[0])]
-        for word in self.needed[1:].tolist():
-            after = np.searchsorted(places[word], ends, "right")
-            found = after < len(places[word])
-            starts, ends = starts[found], places[word][after[found]]
-        # Of several starts with one end, the last is the notice's own.
-        last = np.append(ends[1:] != ends[:-1], True)[:len(ends)]
-        extra = np.maximum(ends - starts + 1 - len(self.words), 0)
-        return [(int(s), int(e), 1 - int(x) / 100) for s, e, x in zip(starts[last], ends[last], extra[last])
-                if x <= EXTRA]
-
-    def changed(self, words: np.ndarray, places: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
-        """Spans that hold most of the notice and little else.
-
-        Each pair of words votes for the diagonal it lies on: position in the
-        document less position in the notice.  Diagonals near each other are
-        merged, once with and once without those of a single vote, which may
-        be part of the notice or chance.
-        """
-        size, votes = len(self.words) - 1, []
-        for at, (word, following) in enumerate(zip(self.words[:-1].tolist(), self.words[1:])):
-            found = places.get(word, words[:0].astype(np.int64))
-            found = found[found < len(words) - 1]
-            found = found[words[found + 1] == following]
-            votes.append(np.stack([found - at, found], 1))
-        table = np.concatenate(votes)
-        if len(table) < COVERED * size:
-            return []
-        table, spans = table[np.argsort(table[:, 0], kind="stable")], []
-        _, line, count = np.unique(table[:, 0], return_inverse=True, return_counts=True)
-        for kept in (table, table[count[line] > 1]):
-            for part in np.split(kept, np.flatnonzero(np.diff(kept[:, 0]) > NEAR) + 1):
-                if len(part) >= COVERED * size:
-                    low, high = int(part[:, 1].min()), int(part[:, 1].max())
-                    found = len(np.unique(part[:, 1] - part[:, 0]))
-                    spans.append((low, high + 1, min(found / size, size / (high - low + 1))))
-        return [s for s in spans if s[2] >= COVERED]
-
-
-def find_licenses(words: np.ndarray, phrases: list[Notice], notices: list[Notice],
-                  vocabulary: np.ndarray) -> list[tuple[str, bool, int, int, float]]:
-    """Spans (label, exact, first word, last word, score) of one document."""
-    known = np.flatnonzero(vocabulary[np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)] == words)
-    if not len(known):
-        return []
-    order = known[np.argsort(words[known], kind="stable")]
-    names, starts = np.unique(words[order], return_index=True)
-    places = dict(zip(names.tolist(), np.split(order, starts[1:])))
-    found = {(p.label, True, *span) for p in phrases if all(w in places for w in p.words.tolist())
-             for span in p.exact(words, places)}
-    stated = set()
-    for notice in notices:
-        present = [w in places for w in notice.words.tolist()]
-        if sum(present) >= COVERED * len(present):
-            stated |= {(notice.label, False, *span) for span in notice.changed(words, places)}
-        if all(w in places for w in notice.needed.tolist()):
-            stated |= {(notice.label, False, *span) for span in notice.whole(places)}
-    # Versions of one notice start alike; the one that fits best names it.
-    best: dict[int, float] = {}
-    for _, _, first, _, score in stated:
-        best[first] = max(score, best.get(first, 0.0))
-    return sorted(found | {s for s in stated if s[4] == best[s[2]]})
+        order = {at: n for n, at in enumerate(self.needed)}
+        begun: dict[int, int] = {}
+        for place, at in sorted(found, key=lambda f: (f[0], -f[1])):
+            n = order.get(at)
+            if n == 0:
+                begun[0] = place
+            elif n and n - 1 in begun:
+                begun[n] = begun[n - 1]
+            if n == len(self.needed) - 1 and n in begun:
+                first = begun.pop(n)
+                extra = max(place - first + 1 - len(self.words), 0)
+                if extra <= EXTRA:
+                    yield first, place, 1 - extra / 100
+
+
+def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of every GRAM words in a row of each document."""
+    for batch in batches:
+        hashed = [word_hashes(text, ALPHANUMERIC) for text in batch.column("text").to_pylist()]
+        rolled = [grams(words, GRAM).view(np.int64) for words in hashed]
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(r) for r in rolled])]).astype(np.int32),
+                                         np.concatenate(rolled) if rolled else np.empty(0, np.int64))
+        yield pa.record_batch([batch.column("doc_id"), pa.array([len(h) for h in hashed], pa.int64()), lists],
+                              ["doc_id", "n_words", "grams"])
+
+
+SPAN = ["label", "exact", "first_word", "last_word", "covered"]
+SPANS = pa.list_(pa.struct(list(zip(SPAN, [pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.float64()]))))
+
+
+def _verify(templates: list[Template]):
+    """The spans of each document that its merged diagonals bear out."""
+    def spans(groups: list[dict]) -> list[dict]:
+        found = set()
+        for group in groups:
+            template = templates[group["template"]]
+            votes = {(v["position"], v["at"]) for v in group["votes"]}
+            found |= {(template.label, template.exact, *span) for span in template.spans(votes)}
+        # Versions of one notice start alike; the one that fits best names it.
+        best: dict[int, float] = defaultdict(float)
+        for _, exact, first, _, score in found:
+            best[first] = max(best[first], 0 if exact else score)
+        return [dict(zip(SPAN, s)) for s in sorted(found) if s[1] or s[4] == best[s[2]]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [spans(groups) for groups in batch.column("groups").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("n_words"), pa.array(found, SPANS)],
+                                  ["doc_id", "n_words", "spans"])
+    return run
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -134,31 +146,44 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """Phrases and license notices of every document.
 
     ``docs`` needs ``doc_id`` and ``text``.  Words are runs of ASCII letters
-    and digits and of non-ASCII characters, A-Z lower-cased.  Returns one row
-    per input row: ``doc_id``, ``n_words``, ``spans`` (array of ``label``,
-    ``exact``, ``first_word``, ``last_word``, ``covered``).  A phrase counts
-    wherever all its words stand in a row.  A notice counts when its words
-    stand in order with at most EXTRA others between them, or when at least
-    COVERED of it is found in order.  Null and empty texts have no words and
-    no spans.
+    and digits and of non-ASCII characters, A-Z lower-cased; a phrase has two
+    of them at least.  Returns one row per input row: ``doc_id``, ``n_words``,
+    ``spans`` (array of ``label``, ``exact``, ``first_word``, ``last_word``,
+    ``covered``).  Null and empty texts have no words and no spans.
+
+    The hash of every two words in a row is joined with the templates'
+    positions, a table as large as the templates.  A match votes for the
+    diagonal on which it lies: position in the document less position in the
+    template.  Neighbouring diagonals are one notice with words added or left
+    out.  Their votes are then held against the template: a phrase must stand
+    there word for word, a short notice with all its words in order (articles
+    aside) and at most EXTRA others, a long text with COVERED of its words.
     """
-    exact = [Notice(label, text) for label, text in phrases.items()]
-    stated = [Notice(label, text) for label, several in notices.items() for text in several]
-    vocabulary = np.unique(np.concatenate([n.words for n in exact + stated]))
-    names = ["label", "exact", "first_word", "last_word", "covered"]
-    span = pa.list_(pa.struct(list(zip(names, [pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.float64()]))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashed = [word_hashes(text, ALPHANUMERIC) for text in batch.column("text").to_pylist()]
-            spans = [[dict(zip(names, s)) for s in find_licenses(words, exact, stated, vocabulary)]
-                     for words in hashed]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([len(h) for h in hashed], pa.int64()),
-                                   pa.array(spans, span)], ["doc_id", "n_words", "spans"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_words long, spans array<struct<label: string, exact: boolean, first_word: long, "
-             "last_word: long, covered: double>>")
+    templates = [Template(label, True, text) for label, text in phrases.items()]
+    templates += [Template(label, False, text) for label, several in notices.items() for text in several]
+    places = [(int(g), number, at, t.exact) for number, t in enumerate(templates)
+              for at, g in enumerate(grams(t.words, GRAM).view(np.int64))]
+    known = docs.sparkSession.createDataFrame(places, "gram long, template int, at int, exact boolean")
+    rolled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+              .mapInArrow(_rolling, "doc_id long, n_words long, grams array<long>")
+              .withColumn("row", F.monotonically_increasing_id()))
+    positions = rolled.select("row", "doc_id", "n_words", F.posexplode_outer("grams").alias("position", "gram"))
+    # The first position of each document stays without a match too, so that none is lost.
+    votes = (positions.join(F.broadcast(known), "gram", "left")
+             .where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0)))
+    diagonals = (votes.repartition("row").withColumn("diagonal", F.col("position") - F.col("at"))
+                 .groupBy("row", "doc_id", "n_words", "template", "exact", "diagonal")
+                 .agg(F.collect_list(F.when(F.col("template").isNotNull(), F.struct("position", "at"))).alias("votes")))
+    line = Window.partitionBy("row", "template").orderBy("diagonal")
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(line) > NEAR)
+    merged = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+              .withColumn("place", F.sum("apart").over(line))
+              .groupBy("row", "doc_id", "n_words", "template", "place")
+              .agg(F.flatten(F.collect_list("votes")).alias("votes")))
+    group = F.when(F.col("template").isNotNull(), F.struct("template", "votes"))
+    return (merged.groupBy("row", "doc_id", "n_words").agg(F.collect_list(group).alias("groups")).drop("row")
+            .mapInArrow(_verify(templates), "doc_id long, n_words long, spans array<struct<label: string, exact: boolean, "
+                                            "first_word: long, last_word: long, covered: double>>"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

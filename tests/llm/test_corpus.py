@@ -334,9 +334,30 @@ def test_licenses(spark, docs, nothing):
     assert not found[2].spans and not found[4].spans and found[4].n_words == 0 and len(found) == len(texts)
     worded = {"licensed under the terms of the MIT license": "mit", "released under the permissive MIT license": "mit",
               "licensed under the terms of the GNU General Public License version 3": "gpl-3.0",
-              "licensed under CC BY-SA 4.0": "cc-by-sa-4.0", "under the license of the MIT school": None}
+              "licensed under CC BY-SA 4.0": "cc-by-sa-4.0", "under the license of the MIT school": None,
+             "The album was released under the MIT radio label, which had no license": None,
+             "licensed under an MIT license": "mit", "licensed under the MIT license " * 40: "mit",
+             " ".join(licenses.NOTICES["isc"][0].replace("fee", "any charge").split()[2:]): "isc"}
     found = licenses.scan_licenses(spark.createDataFrame(rows(enumerate(worded)), SCHEMA)).collect()
     assert [{s.label for s in r.spans if not s.exact} for r in sorted(found)] == [
         {label} - {None} for label in worded.values()]
     assert licenses.scan_licenses(docs).count() == len(ODD)
+
+
+def test_license_phrases_match_brute_force(spark):
+    """Every place of every phrase in random texts of its words."""
+    generator = np.random.default_rng(8)
+    known = ["cc", "by", "General", "public", "license", "all", "rights", "reserved", "é", "cc by", "all rights reserved"]
+    texts = [" ".join(known[k] for k in generator.integers(0, len(known), 60)) + "-" for _ in range(40)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows(enumerate(texts)), SCHEMA)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        want = sorted((label, at) for label, phrase in licenses.PHRASES.items() for at in range(len(words))
+                      if words[at:at + len(phrase.split())] == phrase.split())
+        assert r.n_words == len(words)
+        assert sorted((s.label, s.first_word) for s in r.spans if s.exact) == want
+
+
+def test_licenses_of_nothing(nothing):
     assert licenses.scan_licenses(nothing).count() == 0
