@@ -29,22 +29,40 @@ def max_ids(tables: dict[str, DataFrame], col: str = "id") -> dict[str, int]:
     return {r.t: int(r.m) if r.m is not None else 0 for r in union.collect()}
 
 
+def _offsets(counts: DataFrame, width: int, levels: int) -> DataFrame:
+    """Rows before each ``_bucket``, from the ``_n`` rows of each.
+
+    The sums run within ranges of ``width`` buckets, to which the rows before
+    the range are added; those come from the ranges' sums in the same way.
+    """
+    before = F.coalesce(F.sum("_n").over(
+        (Window.partitionBy("_range") if levels else Window).orderBy("_bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    if not levels:
+        return counts.select("_bucket", before.alias("_offset"))
+    counts = counts.withColumn("_range", F.floor(F.col("_bucket") / width))
+    ranges = counts.groupBy(F.col("_range").alias("_bucket")).agg(F.sum("_n").alias("_n"))
+    above = _offsets(ranges, width, levels - 1).select(F.col("_bucket").alias("_range"), F.col("_offset").alias("_above"))
+    return counts.select("_bucket", "_range", before.alias("_within")).join(above, "_range").select(
+        "_bucket", (F.col("_within") + F.col("_above")).alias("_offset"))
+
+
 def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "id",
                bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
     """Dense ids base+1, base+2, ... in ``order_cols`` order, without a
     global sort into one partition.
 
-    Rows are bucketed by ranges of the first (integer) ordering column; the
-    small bucket-count table gets a running sum (one row per bucket), and
-    rows are ranked within their bucket in parallel.
+    Rows are bucketed by ranges of the first (integer) ordering column, and
+    ranked within their bucket in parallel.  The rows before a bucket come
+    from a prefix sum in two steps, within ranges of buckets and over the
+    ranges, so that sparse values, where every row is a bucket of its own,
+    don't meet in one task either.
     """
     lead = order_cols[0]
     bucketed = df.withColumn("_bucket", F.floor(F.col(lead) / bucket_width))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
-    return (bucketed.join(offsets, "_bucket")
+    return (bucketed.join(_offsets(counts, bucket_width, 1), "_bucket")
             .withColumn(id_col, (F.lit(base) + F.col("_offset") + rank).cast("bigint"))
             .drop("_bucket", "_offset"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citaflow.operators.intervals import overlap_join
 from citaflow.operators.keys import assign_ids
+from citaflow.operators.text_search import find_terms
 from citaflow.plans import chat, media
 from citaflow.plans.patients import age_at
 from citaflow.plans.scheduling import patient_event_matches
@@ -21,6 +22,26 @@ def test_assign_ids_dense_and_ordered(spark):
     assert [i for _, i in got] == list(range(101, 601))
 
 
+def test_find_terms_matches_brute_force(spark):
+    rng = random.Random(5)
+    terms = sorted({"".join(rng.choice("abé1") for _ in range(rng.randrange(1, 6))) for _ in range(60)})
+    texts = [(i, "x", "".join(rng.choice("abé1 ") for _ in range(rng.randrange(60)))) for i in range(80)]
+    texts += [(80, "x", None), (81, "x", ""), (82, "x", "aé1b" * 20_000)]
+    found = find_terms(spark.createDataFrame(texts, "a long, b string, text string"), ["a", "b"], "text",
+                       spark.createDataFrame([(t,) for t in [*terms, *terms, "", None]], "t string"), automaton_terms=7)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(
+        (a, b, t) for a, b, text in texts if text for t in terms if t in text)
+    assert find_terms(found.where("false"), ["a"], "term", found.select("term")).count() == 0
+    assert find_terms(found, ["a"], "term", found.where("false").select("term")).count() == 0
+
+
+def test_sparse_ids_never_meet_in_one_task(spark):
+    """A million rows, each in a bucket of its own."""
+    df = spark.range(0, 1_000_000, numPartitions=8).select((F.col("id") * 99_991 + 5).alias("seq"))
+    numbered = assign_ids(df, ["seq"], 10)
+    assert numbered.where("id <> (seq - 5) / 99991 + 11").count() == 0 and numbered.count() == 1_000_000
+
+
 @pytest.mark.parametrize("part_rows", [100_000, 20])
 def test_overlap_join_matches_brute_force(spark, part_rows):
     """Also with busy keys cut into parts, and with events that never end."""
