@@ -94,7 +94,10 @@ class TextEncoder:
 
     def _bare_word(self, word: str) -> bytes:
         """A word of a vocabulary that composes, lower-cases and drops white
-        space.  Where case depends on context, its encoder gets the whole word."""
+        space.  Where case depends on context, or Unicode tables of different
+        age may differ, its encoder gets the whole word."""
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            return self.pieces[word]
         lower = unicodedata.normalize("NFC", word).lower()
         if "ς" in lower or "̇" in lower or unicodedata.normalize("NFC", lower) != lower:
             return self.pieces[word]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from citaflow.llm.storage import clusters, hashed_sample, store, work_dir
 
 TOP = 5
-# Queries of one group, held by the task that solves it, and how many vectors
-# meet such a group in one task.
-GROUP_QUERIES, GROUP_VECTORS = 1024, 50_000
-# Pivots are this many queries, drawn by a hash of their id.
+# Queries of one group, held by the task that solves it, and about how many
+# vectors meet such a group in one task.
+GROUP_QUERIES, GROUP_VECTORS = 8192, 16_384
+# Pivots are this many vectors, drawn by a hash of their id.
 PIVOTS = 64
 # Integers up to here are exact as doubles.
 EXACT = 2.0 ** 53
@@ -24,7 +25,8 @@ EXACT = 2.0 ** 53
 
 def whole_components(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``values``: floor(``scale`` * x) of each component; rows
-    with a null or non-finite component, or without any, are left out."""
+    with a null or non-finite component, without any, or without an id are left
+    out."""
     x = F.col("embedding")
     sound = x.isNotNull() & (F.size(x) > 0) & F.forall(
         x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
@@ -66,21 +68,152 @@ def nearest(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, top: int) -> I
 def _solve(top: int):
     """The best vectors of each query within one share of its group's data."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in clusters(batches, ["cell", "share"]):
+        for group in clusters(batches, ["team", "share"]):
             is_query = group.column("is_query").to_numpy()
             asked = group.filter(pa.array(is_query))
             data = group.filter(pa.array(~is_query))
             if not asked.num_rows or not data.num_rows:
                 continue
             ids, own = data.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
-            vectors, found = _matrix(data.column("values")), []
+            vectors = _matrix(data.column("values"))
             for first in range(0, len(own), 128):
-                part = slice(first, first + 128)
+                part, found = slice(first, first + 128), []
                 scores = products(_matrix(asked.column("values").slice(first, 128)), vectors)
                 for row, places in nearest(scores, ids, own[part], top):
                     found += [(own[first + row], ids[p], scores[row, p]) for p in places]
-            columns = np.array(found, np.int64).reshape(-1, 3)
-            yield pa.record_batch([pa.array(columns[:, k]) for k in range(3)], ["query_id", "vec_id", "score"])
+                columns = np.array(found, np.int64).reshape(-1, 3)
+                yield pa.record_batch([pa.array(columns[:, k]) for k in range(3)], ["query_id", "vec_id", "score"])
+    return run
+
+
+def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and matrix of the vectors of each length in a batch."""
+    lengths = np.diff(column.offsets.to_numpy())
+    for n in np.unique(lengths):
+        places = np.flatnonzero(lengths == n)
+        yield places, _matrix(column.take(pa.array(places)))
+
+
+@dataclass
+class Cells:
+    """Voronoi cells around pivots, numbered through all vector lengths.
+
+    ``known`` and ``ids`` are vectors that tell which score a query surely
+    reaches.  Vectors of a length without pivots share one cell, whose number
+    is the negative length.
+    """
+
+    pivots: dict[int, np.ndarray]
+    known: dict[int, np.ndarray]
+    ids: dict[int, np.ndarray]
+
+    @classmethod
+    def around(cls, sample: list, count: int) -> "Cells":
+        """Cells of a sample (``vec_id``, ``values``), its first ``count`` rows as pivots."""
+        lengths = {len(r["values"]) for r in sample[:count]}
+        ordered = {n: sorted((r for r in sample if len(r["values"]) == n), key=lambda r: r.vec_id) for n in lengths}
+        return cls({n: np.unique([r["values"] for r in sample[:count] if len(r["values"]) == n], axis=0)
+                    for n in lengths},
+                   {n: np.array([r["values"] for r in rows]) for n, rows in ordered.items()},
+                   {n: np.array([r.vec_id for r in rows]) for n, rows in ordered.items()})
+
+    def first(self, length: int) -> int:
+        return sum(len(p) for n, p in self.pivots.items() if n < length)
+
+    def pivot(self, cell: int, length: int) -> np.ndarray:
+        return self.pivots[length][cell - self.first(length)]
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell and distance from its pivot."""
+        length = vectors.shape[1]
+        if length not in self.pivots:
+            return np.full(len(vectors), -length), np.full(len(vectors), np.inf)
+        away = np.stack([((vectors - p) ** 2).sum(1) for p in self.pivots[length]], axis=1)
+        nearest_pivot = away.argmin(1)
+        return self.first(length) + nearest_pivot, np.sqrt(away[np.arange(len(vectors)), nearest_pivot])
+
+    def floors(self, queries: np.ndarray, own: np.ndarray, top: int) -> np.ndarray:
+        """The score that ``top`` other vectors surely reach for each query."""
+        ids = self.ids.get(queries.shape[1])
+        if ids is None:
+            return np.full(len(queries), -np.inf)
+        names, runs = np.unique(ids, return_index=True)
+        reached = np.maximum.reduceat(queries @ self.known[queries.shape[1]].T, runs, axis=1)
+        reached[own[:, None] == names[None, :]] = -np.inf
+        return np.sort(reached, axis=1)[:, -top] if len(names) >= top else np.full(len(queries), -np.inf)
+
+
+def _placed(cells: Cells, top: int | None = None):
+    """Adds each vector's ``cell`` and distance ``away`` from its pivot, and
+    with ``top`` the score that a query surely reaches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("vec_id").to_numpy()
+            cell, away, floor = np.zeros(len(own), np.int64), np.zeros(len(own)), np.full(len(own), -np.inf)
+            for places, vectors in _by_length(batch.column("values")):
+                cell[places], away[places] = cells.place(vectors)
+                if top:
+                    floor[places] = cells.floors(vectors, own[places], top)
+            yield pa.record_batch([batch.column("vec_id"), batch.column("values"), pa.array(cell), pa.array(away),
+                                   pa.array(floor)], ["vec_id", "values", "cell", "away", "floor"])
+    return run
+
+
+def _reachable(asked, data, cells: Cells) -> bool:
+    """Whether a vector of a data cell may score what a query cell's queries
+    surely reach, by the pivots and radii of both."""
+    if asked.length != data.length:
+        return False
+    if asked.cell < 0:
+        return True
+    p, d = cells.pivot(asked.cell, asked.length), cells.pivot(data.cell, data.length)
+    bound = p @ d + np.linalg.norm(p) * data.away + np.linalg.norm(d) * asked.away + asked.away * data.away
+    return bound + abs(bound) * 1e-9 + 1e-6 >= asked.floor
+
+
+def _teams(asked: list, cells: Cells) -> list[tuple[list, int]]:
+    """Query cells that are solved together, and into how many parts they are
+    cut.  Neighbouring cells join up to ``GROUP_QUERIES`` queries, since a
+    vector is sent once to all of them."""
+    teams: list[tuple[list, int]] = []
+    left = sorted(asked, key=lambda c: (c.length, c.cell))
+    while left:
+        team = [left.pop(0)]
+        size = team[0].rows
+        while team[0].cell >= 0:
+            near = [c for c in left if c.length == team[0].length and size + c.rows <= GROUP_QUERIES]
+            if not near:
+                break
+            centre = cells.pivot(team[0].cell, team[0].length)
+            chosen = min(near, key=lambda c: float(((cells.pivot(c.cell, c.length) - centre) ** 2).sum()))
+            left.remove(chosen)
+            team.append(chosen)
+            size += chosen.rows
+        teams.append((team, -(-size // GROUP_QUERIES)))
+    return teams
+
+
+def _wanted(teams: list[tuple[list, int]], reach: dict[int, set[int]], cells: Cells):
+    """Adds the teams that may want each vector: those with a query cell that
+    its own cell can reach and that the vector itself can reach as well."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own_cell = batch.column("cell").to_numpy()
+            wanted = np.zeros((batch.num_rows, len(teams)), bool)
+            for places, vectors in _by_length(batch.column("values")):
+                sizes = np.linalg.norm(vectors, axis=1)
+                for number, (team, _) in enumerate(teams):
+                    for c in team:
+                        if c.length != vectors.shape[1]:
+                            continue
+                        near = np.isin(own_cell[places], list(reach[c.cell])) & ~wanted[places, number]
+                        if c.cell >= 0 and near.any():
+                            bound = vectors @ cells.pivot(c.cell, c.length) + c.away * sizes
+                            near &= bound + np.abs(bound) * 1e-9 + 1e-6 >= c.floor
+                        wanted[places[near], number] = True
+            offsets = np.concatenate([[0], np.cumsum(wanted.sum(1))]).astype(np.int32)
+            yield pa.record_batch([batch.column("vec_id"), batch.column("values"), pa.ListArray.from_arrays(
+                pa.array(offsets), pa.array(np.nonzero(wanted)[1].astype(np.int64)))], ["vec_id", "values", "teams"])
     return run
 
 
@@ -93,83 +226,44 @@ def top_products(queries: DataFrame, vectors: DataFrame, folder: str, top: int =
     Where rows share an id, their best score counts, once.
     Vectors only meet queries of the same length.
 
-    Pivots split the queries into Voronoi cells.  A cell's summary, the
-    distance r of its farthest query from the pivot p, bounds what a vector v
-    can score there: p.v + r|v|.  Each cell's queries surely reach the lowest
-    of their own best scores among a sample of vectors, so only vectors whose
-    bound reaches that are sent to the cell.  Large cells are cut, and each
-    cell's vectors are dealt into shares of a bounded size; the shares' best
-    are merged at the end.
+    Pivots split queries and vectors into Voronoi cells, each summed up by the
+    distance of its farthest member.  With query pivot p and radius r, data
+    pivot d and radius s, no score exceeds p.d + |p|s + |d|r + rs, and none of
+    a single vector v exceeds p.v + r|v|.  Each query surely reaches the score
+    of its own best among a sample of vectors, so a vector is only sent where
+    both bounds reach the lowest such score of the query cell.  Neighbouring
+    query cells form teams that take each vector once; large teams are cut,
+    and their vectors are dealt into shares, whose best are merged at the end.
     """
-    length = F.size("values")
-    pivots = hashed_sample(queries, "vec_id", PIVOTS).collect()
-    sample = sorted(hashed_sample(vectors, "vec_id", 16 * PIVOTS).collect(), key=lambda r: r.vec_id)
-    by_length = {n: (np.array([r["values"] for r in pivots if len(r["values"]) == n]),
-                     np.array([r["values"] for r in sample if len(r["values"]) == n]).reshape(-1, n),
-                     np.array([r.vec_id for r in sample if len(r["values"]) == n]))
-                 for n in {len(r["values"]) for r in pivots}}
-    numbers = {n: k * PIVOTS for k, n in enumerate(sorted(by_length))}
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cell, distance from its pivot and surely reached score of each query."""
-        for batch in batches:
-            cells, spans, floors = [], [], []
-            for i, values in zip(batch.column("vec_id").to_pylist(), batch.column("values").to_pylist()):
-                centres, known, ids = by_length.get(len(values), (np.zeros((0, 0)), None, None))
-                if not len(centres):
-                    cells.append(-len(values))
-                    spans.append(float("inf"))
-                    floors.append(float("-inf"))
-                    continue
-                q = np.array(values)
-                away = ((centres - q) ** 2).sum(1)
-                cells.append(numbers[len(values)] + int(away.argmin()))
-                spans.append(float(np.sqrt(away.min())))
-                reached = known @ q
-                if len(ids):
-                    names, runs = np.unique(ids, return_index=True)
-                    reached = np.sort(np.maximum.reduceat(reached, runs)[names != i])
-                floors.append(float(reached[-top]) if len(reached) >= top else float("-inf"))
-            yield pa.record_batch([batch.column("vec_id"), batch.column("values"), pa.array(cells, pa.int64()),
-                                   pa.array(spans, pa.float64()), pa.array(floors, pa.float64())],
-                                  ["vec_id", "values", "cell", "span", "floor"])
-
-    placed = store(queries.mapInArrow(assign, "vec_id long, values array<double>, cell long, span double, "
-                                              "floor double"), folder, "queries")
+    spark, length = queries.sparkSession, F.size("values").alias("length")
+    drawn = hashed_sample(vectors, "vec_id", 16 * PIVOTS).collect()
+    cells = Cells.around(drawn, PIVOTS)
+    shape = "vec_id long, values array<double>, cell long, away double, floor double"
+    asked = store(queries.mapInArrow(_placed(cells, top), shape), folder, "queries")
+    data = store(vectors.mapInArrow(_placed(cells), shape), folder, "vectors")
     # At most one row for each pivot, and one for each length that no pivot has.
-    cells = placed.groupBy("cell", length.alias("length")).agg(
-        F.max("span").alias("span"), F.min("floor").alias("floor"),
-        F.ceil(F.count("*") / GROUP_QUERIES).alias("groups")).collect()
-
-    def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The cells that may want each vector."""
-        for batch in batches:
-            wanted = []
-            for values in batch.column("values").to_pylist():
-                v = np.array(values)
-                size, centres = float(np.sqrt(v @ v)), by_length.get(len(v), (None,))[0]
-                scores = centres @ v if centres is not None else None
-                wanted.append([c.cell for c in cells if c.length == len(v) and (
-                    scores is None or scores[c.cell - numbers[len(v)]] + c.span * size * (1 + 1e-9) + 1e-6 >= c.floor)])
-            yield pa.record_batch([batch.column("vec_id"), batch.column("values"),
-                                   pa.array(wanted, pa.list_(pa.int64()))], ["vec_id", "values", "cells"])
-
-    sent = store(vectors.mapInArrow(replicate, "vec_id long, values array<double>, cells array<long>"),
-                 folder, "vectors")
-    needs = sent.select(F.explode("cells").alias("cell")).groupBy("cell").agg(
-        F.ceil(F.count("*") / GROUP_VECTORS).alias("shares"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("groups")).join(needs, "cell")
-    groups, shares = F.sequence(F.lit(0), F.col("groups") - 1), F.sequence(F.lit(0), F.col("shares") - 1)
-    asked = (placed.join(F.broadcast(sizes), "cell")
-             .withColumn("group", F.pmod(F.xxhash64("vec_id"), "groups"))
-             .select("cell", "group", F.explode(shares).alias("share"), F.lit(True).alias("is_query"), "vec_id",
+    query_cells, data_cells = (t.groupBy("cell", length).agg(
+        F.max("away").alias("away"), F.min("floor").alias("floor"), F.count("*").alias("rows")).collect()
+        for t in (asked, data))
+    reach = {q.cell: {d.cell for d in data_cells if _reachable(q, d, cells)} for q in query_cells}
+    teams = _teams(query_cells, cells)
+    rows_of = {d.cell: d.rows for d in data_cells}
+    plan = [(number, c.cell, parts, -(-sum(rows_of[d] for d in set().union(*(reach[c.cell] for c in team)))
+                                      // GROUP_VECTORS))
+            for number, (team, parts) in enumerate(teams) for c in team]
+    plan = spark.createDataFrame(plan, "team long, cell long, parts long, shares long").where("shares > 0")
+    shares, parts = F.sequence(F.lit(0), F.col("shares") - 1), F.sequence(F.lit(0), F.col("parts") - 1)
+    asked = (asked.join(F.broadcast(plan), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+             .select("team", "part", F.explode(shares).alias("share"), F.lit(True).alias("is_query"), "vec_id",
                      "values"))
-    data = (sent.select("vec_id", "values", F.explode("cells").alias("cell")).join(F.broadcast(sizes), "cell")
-            .withColumn("share", F.pmod(F.xxhash64("vec_id"), "shares"))
-            .select("cell", F.explode(groups).alias("group"), "share", F.lit(False).alias("is_query"), "vec_id",
+    sent = data.mapInArrow(_wanted(teams, reach, cells), "vec_id long, values array<double>, teams array<long>")
+    sent = (sent.select("vec_id", "values", F.explode("teams").alias("team"))
+            .join(F.broadcast(plan.drop("cell").distinct()), "team")
+            .withColumn("share", F.pmod(F.xxhash64("vec_id", "values"), "shares"))
+            .select("team", F.explode(parts).alias("part"), "share", F.lit(False).alias("is_query"), "vec_id",
                     "values"))
-    met = asked.unionByName(data).withColumn("share", F.col("share") * (1 << 32) + F.col("group")).drop("group")
-    best = (met.repartition("cell", "share").sortWithinPartitions("cell", "share")
+    met = asked.unionByName(sent).withColumn("share", F.col("share") * (1 << 32) + F.col("part")).drop("part")
+    best = (met.repartition("team", "share").sortWithinPartitions("team", "share")
             .mapInArrow(_solve(top), "query_id long, vec_id long, score long"))
     best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

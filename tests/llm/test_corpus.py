@@ -306,6 +306,26 @@ def test_vector_search_matches_all_products(spark):
     assert vector_search.top_products(none, none, work_dir(spark, "no-vectors")).count() == 0
 
 
+def test_vector_search_in_clusters_of_several_lengths(spark, monkeypatch):
+    """Far clusters are not sent to each other's queries, large teams are cut,
+    and every result still equals the one of all products."""
+    monkeypatch.setattr(vector_search, "GROUP_QUERIES", 8)
+    monkeypatch.setattr(vector_search, "GROUP_VECTORS", 50)
+    generator = np.random.default_rng(13)
+    centres = 4000 * np.eye(6)
+    table = [(i, np.floor(centres[i % 6][:4 + 2 * (i % 5 > 0)] + 20 * generator.normal(size=4 + 2 * (i % 5 > 0))).tolist())
+             for i in range(900)] + [(5000, [3.0]), (5001, [4.0])]
+    vectors = spark.createDataFrame(table, "vec_id long, values array<double>")
+    found = vector_search.top_products(vectors.where("vec_id % 20 = 0 OR vec_id > 1000"), vectors,
+                                       work_dir(spark, "clusters")).collect()
+    expected = set()
+    for q, x in table:
+        if q % 20 == 0 or q > 1000:
+            scores = sorted((-int(np.dot(x, v)), i) for i, v in table if i != q and len(v) == len(x))[:5]
+            expected |= {(q, k + 1, i, -score) for k, (score, i) in enumerate(scores)}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_vector_search_with_repeated_ids(spark):
     generator = np.random.default_rng(12)
     data = np.floor(generator.normal(size=(400, 8)) * 256)
