@@ -163,9 +163,10 @@ def mark_answered(appointment: DataFrame, answered_ids: DataFrame) -> DataFrame:
 
 def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat: DataFrame,
          doctor: DataFrame, clinic: DataFrame, question_ids: list[int], as_of: datetime,
-         materialize) -> dict[str, DataFrame]:
+         materialize, last_ids: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Book validated requests.  ``materialize(df, name)`` persists a frame
-    that several outputs read (and cuts its lineage).
+    that several outputs read (and cuts its lineage).  New ids follow
+    ``last_ids``, by default the largest of each table.
 
     Returns results, rejected, patient, appointment, chat_history (whole
     new tables), confirmations and evaluation_response, plus the rows each
@@ -174,7 +175,7 @@ def book(validated: DataFrame, patient: DataFrame, appointment: DataFrame, chat:
     checked = materialize(check_references(validated.where("valid"), doctor, clinic, question_ids),
                           "checked")
     accepted = checked.where("fk_ok")
-    bases = max_ids({"patient": patient, "appointment": appointment, "chat_history": chat})
+    bases = last_ids or max_ids({"patient": patient, "appointment": appointment, "chat_history": chat})
     patient_table, patient_ids = upsert_patients(patient, accepted, as_of, bases["patient"])
     with_patient = materialize(accepted.join(patient_ids, "seq"), "with_patient")
     confirmations = materialize(log_confirmations(chat, with_patient, as_of, bases["chat_history"]),

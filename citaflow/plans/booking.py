@@ -53,11 +53,15 @@ class Materializer:
 
 def book_validated(spark: SparkSession, db: Store, validated: DataFrame, as_of: datetime,
                    question_ids: list[int], root: str,
-                   outputs: tuple[str, ...] = OUTPUT_TABLES) -> dict[str, DataFrame]:
+                   outputs: tuple[str, ...] = OUTPUT_TABLES,
+                   last_ids: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Book against ``db`` and write the named outputs under ``root``.
+    ``last_ids`` are the largest ids given so far, where ``db`` holds only
+    the rows that the requests may touch."""
     keep = Materializer(spark, root)
     validated = keep(validated, "validated")
     out = bk.book(validated, db["patient"], db["appointment"], db["chat_history"], db["doctor"],
-                  db["clinic"], question_ids, as_of, keep)
+                  db["clinic"], question_ids, as_of, keep, last_ids)
     written = keep.many({f"out_{name}": out[name] for name in outputs})
     return {name: written[f"out_{name}"] for name in outputs}
 

@@ -50,7 +50,7 @@ def test_booking_stream_equals_batch(spark, sf0001):
     # A restart that sees a replayed file books nothing twice.
     log.where(F.col("seq") < 20).coalesce(1).write.mode("append").parquet(source)
     stream_bookings.run(spark, sf0001, state, source_dir=os.path.join(root, "src"), max_files=1)
-    final = stream_bookings.final_state(spark, sf0001, state)
+    final = stream_bookings.current_state(spark, sf0001, state)
     batch = booking.run_booking(spark, sf0001)
     for name in ("results", "patient", "appointment", "chat_history", "evaluation_response"):
         a, b = final[name].select(*batch[name].columns), batch[name]
@@ -73,8 +73,10 @@ def test_booking_stream_in_any_order_after_a_crash(spark, sf0001, monkeypatch):
     state, sources = os.path.join(root, "state"), os.path.join(root, "src")
     commit = stream_bookings.touch
 
-    def crash(*_):
-        raise RuntimeError("stopped before the commit")
+    def crash(session, path):
+        if "delta" in path:
+            raise RuntimeError("stopped before the commit")
+        commit(session, path)
 
     monkeypatch.setattr(stream_bookings, "touch", crash)
     with pytest.raises(Exception, match="stopped before the commit"):
@@ -83,6 +85,22 @@ def test_booking_stream_in_any_order_after_a_crash(spark, sf0001, monkeypatch):
     stream_bookings.run(spark, sf0001, state, source_dir=sources)
     log.where(F.col("seq") <= middle).coalesce(1).write.mode("append").parquet(source)
     stream_bookings.run(spark, sf0001, state, source_dir=sources)
-    final, batch = stream_bookings.final_state(spark, sf0001, state), booking.run_booking(spark, sf0001)
+    final, batch = stream_bookings.current_state(spark, sf0001, state), booking.run_booking(spark, sf0001)
     for name in ("results", "patient", "appointment", "chat_history", "evaluation_response"):
         assert _same(final[name], batch[name]), name
+
+
+def test_booking_batch_reads_only_the_buckets_it_touches(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="booking-buckets-")
+    stream_bookings.begin(spark, sf0001, root)
+    appointments, patients = (read_table(spark, sf0001, name) for name in ("appointment", "patient"))
+    person = patients.join(appointments.select(F.col("patient_id").alias("id")), "id").orderBy("id").first()
+    request = spark.createDataFrame([(True, person.first_name, person.last_name, person.phone_number_str)],
+                                    "valid boolean, first_name string, last_name string, phone string")
+    near, booked = stream_bookings.touched_rows(stream_bookings.BookingState(spark, root), request)
+    for rows, key, folder in ((near, F.col("id") == person.id, "patient"),
+                              (booked, F.col("patient_id") == person.id, "appointment")):
+        whole = (patients if folder == "patient" else appointments).where(key)
+        assert _same(rows.where(key), whole) and whole.count()
+        buckets = {part for path in rows.inputFiles() for part in path.split("/") if part.startswith("bucket=")}
+        assert len(buckets - {"bucket=-1"}) == 1
