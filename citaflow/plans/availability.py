@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.functions.timeofday import day_at, iso_weekday
@@ -18,7 +18,7 @@ from citaflow.operators.hours import opening_spans
 from citaflow.plans.common import (AS_OF, PERIOD_FIRST, PERIOD_LAST, doctor_calendar, ts_lit)
 from citaflow.session import parallelism, work_dir
 from citaflow.sources import calendar as cal
-from citaflow.sources.tables import read_back, read_table, table_path, write_table
+from citaflow.sources.tables import read_table, table_path, write_table
 
 
 # Tasks, and so files, that hold the slots of one date.
@@ -44,15 +44,18 @@ def write_current_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current event table written beside a report of the versions and
     deletions applied, read back."""
     root = work_dir(spark, "calendar")
-    write_table(cal.event_version_counts(_events(spark, data_dir)), os.path.join(root, "report"))
-    return read_back(current_calendar_events(spark, data_dir), os.path.join(root, "events"))
+    counts = apply_calendar_versions(spark, data_dir, os.path.join(root, "events"))
+    write_table(spark.createDataFrame([counts], "versions_applied bigint, events bigint, events_deleted bigint"),
+                os.path.join(root, "report"))
+    return spark.read.parquet(os.path.join(root, "events"))
 
 
 def apply_calendar_versions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the current event table and report versions and deletions applied."""
-    events = _events(spark, data_dir)
-    write_table(cal.current_events(events).drop("valid"), out_dir)
-    return cal.event_version_counts(events).first().asDict()
+    """Write the current event table and report versions and deletions
+    applied, counted during the write."""
+    counts = Observation("calendar versions")
+    write_table(cal.observed_events(_events(spark, data_dir), counts).drop("valid"), out_dir)
+    return counts.get
 
 
 def busy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

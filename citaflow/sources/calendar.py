@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citaflow.functions.timeofday import clinic_time
@@ -66,24 +66,27 @@ def current_events(events: DataFrame, columns: list[str] | None = None) -> DataF
     long texts never reach the shuffle.
     """
     wanted = columns or CURRENT_COLUMNS
-    parsed = calendar_intervals(events, dedupe=False)
+    return _latest_versions(events, wanted).where(F.col("status") != F.lit("cancelled")).select(*wanted)
+
+
+def _latest_versions(events: DataFrame, wanted: list[str], *more: Column) -> DataFrame:
+    """The latest version of every event, with further aggregates of its versions."""
     carried = [c for c in wanted if c not in ("calendar_id", "event_id", "updated", "status")]
-    latest = (parsed.groupBy("calendar_id", "event_id")
-              .agg(F.max_by(F.struct("updated", "status", *carried), F.col("updated")).alias("v"))
-              .select("calendar_id", "event_id", "v.*"))
-    return latest.where(F.col("status") != F.lit("cancelled")).select(*wanted)
-
-
-def event_version_counts(events: DataFrame) -> DataFrame:
-    """How many versions were applied and how many events were deleted."""
-    parsed = calendar_intervals(events)
-    latest = (parsed.groupBy("calendar_id", "event_id")
-              .agg(F.count(F.lit(1)).alias("versions"),
-                   F.max_by("status", "updated").alias("status")))
-    return latest.agg(F.sum("versions").alias("versions_applied"),
-                      F.count(F.lit(1)).alias("events"),
-                      F.sum(F.when(F.col("status") == "cancelled", 1).otherwise(0))
-                      .alias("events_deleted"))
+    return (calendar_intervals(events, dedupe=False).groupBy("calendar_id", "event_id")
+            .agg(F.max_by(F.struct("updated", "status", *carried), F.col("updated")).alias("v"), *more)
+            .select("*", "v.*").drop("v"))
+
+
+def observed_events(events: DataFrame, counts: Observation) -> DataFrame:
+    """:func:`current_events`, which fills ``counts`` while it is written:
+    ``versions_applied`` (exact repeats once), ``events`` and
+    ``events_deleted``, so that a report needs no second pass."""
+    versions = F.size(F.collect_set("updated")).alias("versions")
+    latest = _latest_versions(events, CURRENT_COLUMNS, versions)
+    cancelled = F.col("status") == "cancelled"
+    return latest.observe(counts, F.coalesce(F.sum("versions"), F.lit(0)).alias("versions_applied"),
+                          F.count(F.lit(1)).alias("events"), F.count_if(cancelled).alias("events_deleted")
+                          ).where(~cancelled).select(*CURRENT_COLUMNS)
 
 
 def busy_intervals(events: DataFrame) -> DataFrame:

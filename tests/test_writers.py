@@ -6,6 +6,7 @@ import tempfile
 from citaflow.operators.keys import insert_if_absent
 from citaflow.operators.onboarding import append_crm_rows
 from citaflow.plans import availability, context, quality
+from citaflow.sources.tables import read_table
 
 
 def _out():
@@ -22,7 +23,17 @@ def test_write_jobs(spark, sf0001):
     gone = {r.clinic_id for r in deleted.where("outcome = 'deleted'").collect()}
     assert not gone & {r.id for r in kept.collect()}
     counts = availability.apply_calendar_versions(spark, sf0001, os.path.join(out, "events"))
-    assert counts["events"] - counts["events_deleted"] == spark.read.parquet(os.path.join(out, "events")).count()
+    latest, versions = {}, set()
+    for r in read_table(spark, sf0001, "calendar_events").collect():
+        versions.add((r.calendar_id, r.id, r.updated))
+        latest[r.calendar_id, r.id] = max(latest.get((r.calendar_id, r.id), (r.updated, "")), (r.updated, r.status))
+    deleted = sum(status == "cancelled" for _, status in latest.values())
+    assert counts == {"versions_applied": len(versions), "events": len(latest), "events_deleted": deleted}
+    written = spark.read.parquet(os.path.join(out, "events"))
+    assert written.count() == len(latest) - deleted
+    again = availability.write_current_events(spark, sf0001)
+    assert written.columns == again.columns and written.exceptAll(again).isEmpty()
+    assert written.exceptAll(availability.current_calendar_events(spark, sf0001)).isEmpty()
     availability.write_free_slots(availability.free_slots(spark, sf0001), os.path.join(out, "slots"))
     assert any(name.startswith("slot_date=") for name in os.listdir(os.path.join(out, "slots")))
 
