@@ -122,13 +122,21 @@ def write_free_slots(slots: DataFrame, path: str) -> str:
 
 
 def doctor_windows(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
-    """Opening window of every doctor's calendar on every open day."""
+    """Opening window of every doctor's calendar on every open day.
+
+    Doctors meet their clinic's hours before the days are laid out.  The
+    optimizer doesn't see how many days a row becomes, and would broadcast
+    every doctor's whole period.
+    """
     doctors = read_table(spark, data_dir, "doctor").select(
         F.col("id").alias("doctor_id"), "clinic_id")
     spans = opening_spans(read_table(spark, data_dir, "clinic_working_hours"))
-    days = doctors.withColumn("day", F.explode(intervals.days_between(first, last)))
-    open_days = days.join(spans, (days.clinic_id == spans.clinic_id)
-                          & (iso_weekday(days.day) == spans.day_of_week)).drop(spans.clinic_id)
+    start, days = F.lit(str(first)).cast("date"), F.datediff(F.lit(str(last)).cast("date"), F.lit(str(first)).cast("date"))
+    weekly = doctors.join(spans, "clinic_id").withColumn("next", F.pmod(F.col("day_of_week") - iso_weekday(start), F.lit(7)))
+    # Few bytes become many rows: without an explicit count one task would lay them all out.
+    dealt = weekly.where(F.col("next") <= days).repartition(parallelism(spark), "doctor_id")
+    open_days = dealt.withColumn("next", F.explode(F.sequence("next", days, F.lit(7)))).withColumn(
+        "day", F.date_add(start, F.col("next")))
     return open_days.select(
         doctor_calendar(F.col("doctor_id")).alias("calendar_id"), "doctor_id", "clinic_id", "day",
         day_at(F.col("day"), F.col("open_sec")).alias("open_ts"),
