@@ -61,10 +61,11 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     on = (join_keys or keys) + ["day"]
     # Partition on (calendar, day) explicitly: the optimizer would otherwise
     # reuse a partitioning on the calendar alone and put a shared calendar's
-    # whole period into one task.
+    # whole period into one task.  Both sides lie ready for a merge then, so
+    # neither is gathered for a broadcast, however small its files look.
     n = parallelism(windows.sparkSession)
     windows = windows.repartition(n, *on)
-    busy_days = busy_days.repartition(n, *on)
+    busy_days = busy_days.repartition(n, *on).hint("merge")
     overlap = [F.col("b.end_ts") > F.col("w.open_ts")]
     if clamp:
         overlap.append(F.col("b.start_ts") < F.col("w.close_ts"))
