@@ -48,7 +48,8 @@ def broadcast_parts(job, spark, folder):
             yield lines[at + 1:end]
 
 
-@pytest.mark.parametrize("job", [availability.free_slots_in_hours, scheduling.appointments_on_free_slots], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [availability.free_slots_in_hours, scheduling.appointments_on_free_slots,
+                                 scheduling.suggest_alternatives], ids=lambda j: j.__name__)
 def test_rows_laid_out_over_days_are_not_broadcast(spark, sf0001, job):
     for part in broadcast_parts(job, spark, sf0001):
         assert not [line for line in part if "Generate" in line]
