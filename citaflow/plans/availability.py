@@ -184,7 +184,7 @@ def slot_supply_by_clinic_day(spark: SparkSession, data_dir: str, first: date =
     per_day = (slots.groupBy("clinic_id", F.col("slot_date").alias("day"))
                .agg(F.count(F.lit(1)).alias("free_slots"),
                     F.count_distinct("doctor_id").alias("doctors_with_slots")))
-    return (grid.join(per_day, ["clinic_id", "day"], "left")
+    return (grid.join(per_day.hint("merge"), ["clinic_id", "day"], "left")
             .select("clinic_id", "day", "doctors",
                     F.coalesce("free_slots", F.lit(0)).alias("free_slots"),
                     F.coalesce("doctors_with_slots", F.lit(0)).alias("doctors_with_slots")))

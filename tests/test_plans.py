@@ -49,7 +49,7 @@ def broadcast_parts(job, spark, folder):
 
 
 @pytest.mark.parametrize("job", [availability.free_slots_in_hours, scheduling.appointments_on_free_slots,
-                                 scheduling.suggest_alternatives], ids=lambda j: j.__name__)
+                                 scheduling.suggest_alternatives, availability.slot_supply_by_clinic_day], ids=lambda j: j.__name__)
 def test_rows_laid_out_over_days_are_not_broadcast(spark, sf0001, job):
     for part in broadcast_parts(job, spark, sf0001):
         assert not [line for line in part if "Generate" in line]
