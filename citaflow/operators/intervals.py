@@ -57,7 +57,6 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
     (default ``keys``) names the columns shared with ``busy_days``; the other
     keys ride along from ``windows``.
     """
-    part = keys + ["day"]
     on = (join_keys or keys) + ["day"]
     # Partition on (calendar, day) explicitly: the optimizer would otherwise
     # reuse a partitioning on the calendar alone and put a shared calendar's
@@ -73,13 +72,26 @@ def free_slots_sweep(windows: DataFrame, busy_days: DataFrame, keys: list[str],
         busy_days.alias("b"),
         [F.col(f"w.{k}") == F.col(f"b.{k}") for k in on] + overlap,
         "left",
-    ).select(*[F.col(f"w.{k}") for k in part], "w.open_ts", "w.close_ts",
+    ).select(*[F.col(f"w.{k}") for k in [*keys, "day"]], "w.open_ts", "w.close_ts",
              "b.start_ts", "b.end_ts")
+    return slots_between(joined, keys, on, slot_minutes, clamp)
+
+
+def slots_between(rows: DataFrame, keys: list[str], on: list[str], slot_minutes: int = 30,
+                  clamp: bool = True) -> DataFrame:
+    """Free slots of windows that already stand beside their busy intervals.
+
+    ``rows``: keys + day + open_ts + close_ts + start_ts + end_ts, one row per
+    window and overlapping interval, or with null bounds where there is none;
+    ``on`` names the columns that tell the windows apart.  The rule is that of
+    :func:`free_slots_sweep`.
+    """
+    part = keys + ["day"]
     order = Window.partitionBy(*on).orderBy(
         F.col("start_ts").asc_nulls_last(), F.col("end_ts").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     cursor = F.greatest(F.col("open_ts"), F.coalesce(F.max("end_ts").over(before), F.col("open_ts")))
-    swept = joined.select(
+    swept = rows.select(
         *part, "open_ts", "close_ts", "start_ts", "end_ts",
         cursor.alias("cursor"),
         F.lead("open_ts").over(order).isNull().alias("is_last"))

@@ -96,6 +96,26 @@ def test_slot_requests(spark):
     assert counts[1] == 12 and counts[2] == 19 and counts[5] == 20
 
 
+def test_request_texts_are_parsed_once(spark):
+    # Request documents made up for the test.
+    docs = spark.range(3).selectExpr("id AS seq", """'{"date":"2026-01-05","busyEvents":[]}' || repeat(' ', id) AS query""")
+    found = slots_for_requests(parse_slot_requests(docs, dt.date(2026, 3, 15)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and not [line for line in plan.splitlines() if "Filter" in line and "parse_json" in line]
+    assert found.count() == 60
+
+
+def test_busy_events_outside_the_day_leave_requests_whole(spark):
+    # Request documents made up for the test: before opening, after closing, inverted, repeated, and no date.
+    event = '{{"start":"2026-01-05T{}:00-06:00","end":"2026-01-05T{}:00-06:00"}}'.format
+    days = [[event("06:00", "08:00")], [event("18:00", "19:00")], [event("12:00", "11:00")], [event("09:00", "10:00")] * 2]
+    docs = spark.createDataFrame([(n, "[" + ",".join(e) + "]") for n, e in enumerate(days)]
+                                 + [(9, '{"date":"soon","busyEvents":[' + days[3][0] + "]}")], "seq long, query string")
+    parsed = parse_slot_requests(docs, dt.date(2026, 3, 15))
+    assert {r.seq: r["count"] for r in slots_for_requests(parsed).groupBy("seq").count().collect()} == {
+        0: 20, 1: 20, 2: 20, 3: 18}
+
+
 def test_slots_do_not_depend_on_partitioning(spark, sf0001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
