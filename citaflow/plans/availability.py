@@ -110,15 +110,19 @@ def publish_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(slots.schema).parquet(path).select(*slots.columns)
 
 
-def write_free_slots(slots: DataFrame, path: str) -> str:
-    """Persist slots partitioned by date, so a day's look-up prunes files.
+def by_date(slots: DataFrame) -> DataFrame:
+    """Slots dealt for writing by date.
 
     A date's slots meet in DATE_SHARES tasks at most, so a date has as few
     files whatever the number of partitions that made its slots.
     """
     share = F.pmod(F.xxhash64("calendar_id"), F.lit(DATE_SHARES))
-    dealt = slots.repartition(parallelism(slots.sparkSession), "slot_date", share)
-    return write_table(dealt, path, partition_by=["slot_date"])
+    return slots.repartition(parallelism(slots.sparkSession), "slot_date", share)
+
+
+def write_free_slots(slots: DataFrame, path: str) -> str:
+    """Persist slots partitioned by date, so a day's look-up prunes files."""
+    return write_table(by_date(slots), path, partition_by=["slot_date"])
 
 
 def doctor_windows(spark: SparkSession, data_dir: str, first, last) -> DataFrame:

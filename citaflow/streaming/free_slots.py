@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from citaflow.functions.timeofday import day_at
 from citaflow.operators import intervals
+from citaflow.plans.availability import by_date
 from citaflow.plans.common import PERIOD_FIRST, PERIOD_LAST
 from citaflow.session import work_dir
 from citaflow.sources import calendar as cal
@@ -117,7 +118,7 @@ def apply_batch(store: SlotStore, events: DataFrame, batch_id: int, first: date,
         busy = _latest(after.read("days").where(F.col("day").isin(dates)), *EVENT, "day").where("busy")
         busy = busy.select("calendar_id", "day", "start_ts", "end_ts").distinct()
         slots = intervals.free_slots_sweep(windows, busy, ["calendar_id"], slot_minutes)
-        store.add("slots", slots.repartition("slot_date"), batch, "slot_date")
+        store.add("slots", by_date(slots), batch, "slot_date")
         store.add("dates", store.spark.createDataFrame([(d,) for d in dates], "slot_date date"), batch)
     touch(store.spark, os.path.join(store.root, "commits", batch))
     store.batches = after.batches

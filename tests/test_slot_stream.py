@@ -65,3 +65,9 @@ def test_only_touched_dates_are_written(spark):
     assert touched == [set(range(1, 8)), {2, 3, 5}, set(), {4}]
     assert free == [[20, 18, 0, 18, 20, 20, 20], [20, 20, 20, 18, 18, 20, 20], [20, 20, 20, 18, 18, 20, 20],
                     [20, 20, 20, 0, 18, 20, 20]]
+
+
+def test_slots_of_a_date_are_written_by_several_tasks(spark, sf0001):
+    day, root = dt.date(2026, 2, 3), tempfile.mkdtemp(prefix="slots-")
+    store = stream.run(spark, sf0001, root, day, day)
+    assert store.read("slots").select(F.input_file_name()).distinct().count() > 1
