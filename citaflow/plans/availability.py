@@ -148,19 +148,26 @@ def doctor_windows(spark: SparkSession, data_dir: str, first, last) -> DataFrame
 
 
 def doctor_free_slots(spark: SparkSession, data_dir: str, first: date = PERIOD_FIRST,
-                      last: date = PERIOD_LAST, slot_minutes: int = 30) -> DataFrame:
+                      last: date = PERIOD_LAST, slot_minutes: int = 30, days: DataFrame | None = None) -> DataFrame:
     """Free slots of doctors' calendars inside their clinic's hours, with
-    doctor and clinic ids kept for capacity reports."""
+    doctor and clinic ids kept for capacity reports.
+
+    ``days`` (calendar_id, day) names the only days wanted, so that no slots
+    of others are made.
+    """
     windows = doctor_windows(spark, data_dir, first, last)
+    if days is not None:
+        windows = windows.join(days.hint("merge"), ["calendar_id", "day"], "left_semi")
     busy = _busy_days(_events(spark, data_dir), first, last)
     return intervals.free_slots_sweep(windows, busy, ["calendar_id", "doctor_id", "clinic_id"],
                                       slot_minutes, clamp=True, join_keys=["calendar_id"])
 
 
 def free_slots_in_hours(spark: SparkSession, data_dir: str, first: date = PERIOD_FIRST,
-                        last: date = PERIOD_LAST, slot_minutes: int = 30) -> DataFrame:
-    """Free slots of each doctor's calendar inside the clinic's working hours."""
-    return doctor_free_slots(spark, data_dir, first, last, slot_minutes).select(
+                        last: date = PERIOD_LAST, slot_minutes: int = 30, days: DataFrame | None = None) -> DataFrame:
+    """Free slots of each doctor's calendar inside the clinic's working hours,
+    on all days or on ``days`` (calendar_id, day)."""
+    return doctor_free_slots(spark, data_dir, first, last, slot_minutes, days).select(
         "calendar_id", "slot_date", "slot_start", "slot_end", "label")
 
 

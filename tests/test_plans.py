@@ -55,6 +55,12 @@ def test_rows_laid_out_over_days_are_not_broadcast(spark, sf0001, job):
         assert not [line for line in part if "Generate" in line]
 
 
+@pytest.mark.parametrize("job", [scheduling.appointment_conflicts, scheduling.suggest_alternatives], ids=lambda j: j.__name__)
+def test_appointments_are_not_broadcast(spark, sf0001, job):
+    for part in broadcast_parts(job, spark, sf0001):
+        assert not [line for line in part if "appointment_id" in line]
+
+
 def test_short_periods_of_open_days(spark, sf0001):
     from datetime import date, timedelta
     whole = {(r.calendar_id, r.day) for r in availability.doctor_windows(
