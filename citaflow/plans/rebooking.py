@@ -51,7 +51,7 @@ def assign_slots(blocked: DataFrame, slots: DataFrame) -> DataFrame:
     needs no more than its DAY_SLOTS best pairs, however many appointments
     want it.
     """
-    pairs = blocked.withColumn("slot_date", F.to_date("appointment_timestamp")).join(slots, DAY)
+    pairs = blocked.withColumn("slot_date", F.to_date("appointment_timestamp")).join(slots.hint("merge"), DAY)
     micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("slot_start", "appointment_timestamp")]
     pairs = pairs.select(*DAY, "appointment_id", "slot_start", "slot_end", F.abs(micros[0] - micros[1]).alias("distance"))
     place = F.row_number().over(Window.partitionBy("calendar_id", "slot_start").orderBy("distance", "appointment_id"))
@@ -67,29 +67,32 @@ def rebook_blocked_appointments(spark: SparkSession, data_dir: str) -> DataFrame
     Slots that an unblocked appointment of the same doctor overlaps are not
     offered.  The appointment table with the moves ('rescheduled') is written
     beside the result; its input stays as it is.
+
+    Tables of appointments are merged, never broadcast: read back from small
+    files, they look far smaller than their rows are.
     """
     root = work_dir(spark, "rebooking")
     appointments = read_table(spark, data_dir, "appointment")
     blocked = read_back(appointment_conflicts(spark, data_dir).select(
         "appointment_id", "calendar_id", "appointment_timestamp").distinct(), os.path.join(root, "blocked"))
-    wanted = blocked.select("calendar_id", F.to_date("appointment_timestamp").alias("slot_date")).distinct()
-    slots = free_slots_in_hours(spark, data_dir).drop("label").join(wanted, DAY, "left_semi")
+    wanted = blocked.select("calendar_id", F.to_date("appointment_timestamp").alias("day")).distinct()
+    slots = free_slots_in_hours(spark, data_dir, days=wanted).drop("label")
 
     def number(c: str) -> F.Column:
         return F.floor(F.unix_seconds(F.col(c).cast("timestamp")) / (60 * APPOINTMENT_MINUTES))
 
-    kept = live_appointments(appointments).join(blocked, "appointment_id", "left_anti").select(
+    kept = live_appointments(appointments).join(blocked.hint("merge"), "appointment_id", "left_anti").select(
         "calendar_id", F.col("appointment_timestamp").alias("taken"), F.col("appointment_end").alias("taken_until")).distinct()
     kept = kept.withColumn("half_hour", F.explode(F.sequence(number("taken") - 1, number("taken") + 1)))
     slots = slots.withColumn("half_hour", number("slot_start"))
-    free = slots.join(kept, (slots.calendar_id == kept.calendar_id) & (slots.half_hour == kept.half_hour)
+    free = slots.join(kept.hint("merge"), (slots.calendar_id == kept.calendar_id) & (slots.half_hour == kept.half_hour)
                       & (F.col("taken") < F.col("slot_end")) & (F.col("slot_start") < F.col("taken_until")),
                       "left_anti").drop("half_hour")
-    result = read_back(blocked.join(assign_slots(blocked, free), "appointment_id", "left"), os.path.join(root, "moves"))
+    result = read_back(blocked.join(assign_slots(blocked, free).hint("merge"), "appointment_id", "left"), os.path.join(root, "moves"))
 
     moves = result.where("slot_start IS NOT NULL").select(F.col("appointment_id").alias("id"), "slot_start")
     moved = F.col("slot_start").isNotNull()
-    read_back(appointments.join(moves, "id", "left").withColumns({
+    read_back(appointments.join(moves.hint("merge"), "id", "left").withColumns({
         "appointment_timestamp": F.coalesce("slot_start", "appointment_timestamp"),
         "status": F.when(moved, "rescheduled").otherwise(F.col("status"))}).select(*appointments.columns),
         os.path.join(root, "appointment"))

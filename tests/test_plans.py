@@ -2,7 +2,7 @@
 
 import pytest
 
-from citaflow.plans import (admission, availability, chat, context, crm, intake, media, patients, quality,
+from citaflow.plans import (admission, availability, chat, context, crm, intake, media, patients, quality, rebooking,
                             scheduling)
 
 JOBS = [availability.calendar_intervals, availability.current_calendar_events, availability.busy_intervals,
@@ -61,6 +61,13 @@ def test_appointments_are_not_broadcast(spark, sf0001, job):
         assert not [line for line in part if "appointment_id" in line]
 
 
+def test_no_side_of_a_slot_assignment_is_broadcast(spark):
+    blocked = spark.createDataFrame([], "appointment_id long, calendar_id string, appointment_timestamp timestamp_ntz")
+    slots = spark.createDataFrame([], "calendar_id string, slot_date date, slot_start timestamp_ntz, slot_end timestamp_ntz")
+    with_rows = [df.union(df) for df in (blocked, slots)]
+    assert "BroadcastExchange" not in rebooking.assign_slots(*with_rows)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_periods_of_open_days(spark, sf0001):
     from datetime import date, timedelta
     whole = {(r.calendar_id, r.day) for r in availability.doctor_windows(
