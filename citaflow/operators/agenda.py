@@ -91,7 +91,9 @@ def settle_agenda(requests: DataFrame, events: DataFrame,
     asked = keep(open_requests.join(exported, EVENT, "left").withColumn("accepted", F.lit(True)), "asked")
     period = asked.where("action <> 'cancel'").groupBy("calendar_id").agg(
         F.to_date(F.min("start_ts")).alias("first_day"), F.to_date(F.max("start_ts")).alias("last_day"))
-    held = keep(_steps(_on_days(events, period), HOLD), "held")
+    # Only days with requests are folded, so the events of others need not move with every fold.
+    days = asked.where("action <> 'cancel'").select("calendar_id", F.to_date("start_ts").alias("day")).distinct()
+    held = keep(_steps(_on_days(events, period).join(days.hint("merge"), DAY, "left_semi"), HOLD), "held")
 
     earlier = Window.partitionBy(*EVENT).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     placed = F.when(F.col("accepted") & (F.col("action") != "cancel"), F.struct("start_ts", "end_ts"))

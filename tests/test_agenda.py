@@ -87,3 +87,21 @@ def test_refusals_that_need_no_calendar(spark):
     assert [r.refusal for r in got] == [None, None, "unsupported_action", "invalid_interval", "past", "unknown_clinic",
                                         "out_of_hours", "invalid_interval", None, "no_event_named"]
     assert got[0].end_ts == dt.datetime(2026, 2, 2, 9, 30) and got[1].start_ts == dt.datetime(2026, 2, 2, 10)
+
+
+def test_only_events_of_asked_days_are_folded(spark):
+    """An event of a month and one of a day without requests, made up for the test."""
+    schema = "calendar_id string, event_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    events = spark.createDataFrame([("c", "long", dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 28)),
+                                    ("c", "other", dt.datetime(2026, 2, 9, 9), dt.datetime(2026, 2, 9, 10))], schema)
+    asked = [(n, "schedule", "c", f"e{n}", dt.datetime(2026, 2, day, 9), dt.datetime(2026, 2, day, 10), None)
+             for n, day in enumerate((3, 20))]
+    write, kept = Materializer(spark, work_dir(spark, "test")), {}
+
+    def keep(df, name):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    got = decide_agenda(spark.createDataFrame(asked, f"seq long, action string, {schema}, refusal string"), events, keep)
+    assert [r.reason for r in got.collect()] == ["overlap", "overlap"]
+    assert sorted((r.event_id, r.day.day) for r in kept["held"].collect()) == [("long", 3), ("long", 20)]
