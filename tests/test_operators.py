@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citaflow.operators.intervals import overlap_join
 from citaflow.operators.keys import assign_ids
-from citaflow.operators.text_search import find_terms
+from citaflow.operators.text_search import find_pairs, find_terms
 from citaflow.plans import chat, media
 from citaflow.plans.patients import age_at
 from citaflow.plans.scheduling import patient_event_matches
@@ -35,6 +35,34 @@ def test_find_terms_matches_brute_force(spark):
     assert find_terms(found, ["a"], "term", found.where("false").select("term")).count() == 0
 
 
+def test_find_pairs_matches_brute_force(spark):
+    rng = random.Random(6)
+    pairs = [(i, *("".join(rng.choices("abé1", k=rng.randrange(1, 5))) for _ in "xy")) for i in range(200)]
+    pairs += [(200, "a", "a"), (200, "a", "a"), (201, "", "a"), (202, None, "a"), (203, "a", None), (204, "é" * 40, "b")]
+    texts = [(i, "".join(rng.choice("abé1 ") for _ in range(rng.randrange(60)))) for i in range(80)]
+    texts += [(80, None), (81, ""), (82, "aé1b" * 20_000), (83, "b" + "é" * 40), (None, "a")]
+    texts, schema = spark.createDataFrame(texts, "a long, text string"), "id long, x string, y string"
+    found = find_pairs(texts, ["a"], "text", spark.createDataFrame(pairs, schema), ["x", "y"]).select("a", "id")
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(
+        repr((a, i)) for a, text in texts.collect() if text for i, x, y in pairs if x and y and x in text and y in text)
+    assert find_pairs(texts, ["a"], "text", spark.createDataFrame([], schema), ["x", "y"]).count() == 0
+
+
+def test_descriptions_are_searched_where_they_lie(spark, capsys):
+    # Patients and events made up for the test: all share one short phone, each has a name of its own.
+    named = F.concat(F.lit("Ana "), F.col("id").cast("string"), F.lit("."))
+    patients = spark.range(3000).select(F.col("id").alias("patient_id"), named.alias("full_name"),
+                                        F.lit("3000").alias("phone"))
+    events = spark.range(3000).select(F.lit("c").alias("calendar_id"), F.col("id").cast("string").alias("event_id"),
+                                      F.lit(None).cast("timestamp_ntz").alias("start_ts"),
+                                      F.concat(named, F.lit(" 3000")).alias("description"))
+    found = patient_event_matches(patients, events)
+    assert found.where("patient_id = event_id").count() == found.count() == 3000
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan
+
+
 def test_sparse_ids_never_meet_in_one_task(spark):
     """A million rows, each in a bucket of its own."""
     df = spark.range(0, 1_000_000, numPartitions=8).select((F.col("id") * 99_991 + 5).alias("seq"))
