@@ -14,7 +14,8 @@ requests on different days never interact through overlaps, and the fold
 runs per (calendar, day) in parallel instead of per calendar.  A reschedule
 to another day is decided on its new day and releases the event on the day
 it leaves; cancels go to the day where the event is admitted.  Both depend
-on earlier decisions, so the days are folded again until they settle.
+on earlier decisions, so days whose releases or cancels change are folded
+again until none does.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import bisect
 import itertools
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,9 +49,11 @@ DECISION = T.StructType([
 def requests_from_versions(events: DataFrame) -> DataFrame:
     """Schedule, reschedule and cancel requests from event versions, with the
     request's clinic-time arrival and a ``seq`` key per request (arrival
-    order itself is ``updated``)."""
-    versions = cal.calendar_intervals(events).select(
-        "calendar_id", "event_id", "updated", "start_ts", "end_ts", "status")
+    order itself is ``updated``).  All versions of an event meet in one task,
+    which drops the repeated ones and compares the others."""
+    versions = cal.calendar_intervals(events, dedupe=False).select(
+        "calendar_id", "event_id", "updated", "start_ts", "end_ts", (F.col("status") == "cancelled").alias("cancelled"))
+    versions = versions.repartition("calendar_id", "event_id").dropDuplicates(["calendar_id", "event_id", "updated"])
     per_event = Window.partitionBy("calendar_id", "event_id").orderBy("updated")
     prev_start = F.lag("start_ts").over(per_event)
     prev_end = F.lag("end_ts").over(per_event)
@@ -57,8 +61,8 @@ def requests_from_versions(events: DataFrame) -> DataFrame:
     staged = versions.select("*", first.alias("first"), prev_start.alias("prev_start"),
                              prev_end.alias("prev_end"))
     moved = ~(F.col("start_ts").eqNullSafe(F.col("prev_start")) & F.col("end_ts").eqNullSafe(F.col("prev_end")))
-    action = (F.when(F.col("first") & (F.col("status") != "cancelled"), "schedule")
-              .when(~F.col("first") & (F.col("status") == "cancelled"), "cancel")
+    action = (F.when(F.col("first") & ~F.col("cancelled"), "schedule")
+              .when(~F.col("first") & F.col("cancelled"), "cancel")
               .when(~F.col("first") & moved, "reschedule"))
     reqs = staged.select("calendar_id", "event_id", "updated", "start_ts", "end_ts", "prev_start",
                          action.alias("action")).where(F.col("action").isNotNull())
@@ -97,35 +101,34 @@ class _Agenda:
         return i > 0 and self.items[i - 1][1] > start
 
 
-def _decide_one(r, agenda: _Agenda) -> tuple:
-    decision, reason, change = "refused", None, None
-    if r.action == "release":
-        if r.event_id in agenda.by_id:
-            agenda.remove(r.event_id)
-        decision = "release"
-    elif r.action == "cancel":
-        if r.event_id in agenda.by_id:
-            agenda.remove(r.event_id)
-            decision, change = "accepted", "delete"
-        else:
-            reason = "unknown_event"
-    elif pd.isna(r.start_ts) or pd.isna(r.end_ts) or not r.end_ts > r.start_ts:
-        reason = "invalid_interval"
-    elif r.start_ts < r.arrival:
-        reason = "past"
-    elif pd.isna(r.open_ts) or r.start_ts < r.open_ts or r.end_ts > r.close_ts:
-        reason = "out_of_hours"
-    else:
-        previous = agenda.remove(r.event_id) if r.event_id in agenda.by_id else None
-        if agenda.overlaps(r.start_ts, r.end_ts):
-            reason = "overlap"
-            if previous is not None:
-                agenda.add(r.event_id, *previous)
-        else:
-            agenda.add(r.event_id, r.start_ts, r.end_ts)
-            decision, change = "accepted", "create" if r.action == "schedule" else "update"
-    return (r.calendar_id, r.day, r.seq, r.event_id, r.action, r.start_ts, r.end_ts,
-            decision, reason, change, r.updated)
+# A missing time among microseconds.
+MISSING = np.iinfo(np.int64).min
+
+
+def _decide_one(agenda: _Agenda, event_id, action, start, end, arrival, opening, closing) -> tuple:
+    """Decision, reason and change of a request, with times in microseconds."""
+    if action == "release":
+        if event_id in agenda.by_id:
+            agenda.remove(event_id)
+        return "release", None, None
+    if action == "cancel":
+        if event_id not in agenda.by_id:
+            return "refused", "unknown_event", None
+        agenda.remove(event_id)
+        return "accepted", None, "delete"
+    if start == MISSING or end == MISSING or end <= start:
+        return "refused", "invalid_interval", None
+    if start < arrival:
+        return "refused", "past", None
+    if opening == MISSING or start < opening or end > closing:
+        return "refused", "out_of_hours", None
+    previous = agenda.remove(event_id) if event_id in agenda.by_id else None
+    if agenda.overlaps(start, end):
+        if previous is not None:
+            agenda.add(event_id, *previous)
+        return "refused", "overlap", None
+    agenda.add(event_id, start, end)
+    return "accepted", None, "create" if action == "schedule" else "update"
 
 
 def _fold_sorted(batches):
@@ -134,13 +137,15 @@ def _fold_sorted(batches):
     agenda = _Agenda()
     current = None
     for pdf in batches:
+        times = [pdf[c].to_numpy("datetime64[us]").astype(np.int64).tolist()
+                 for c in ("start_ts", "end_ts", "arrival", "open_ts", "close_ts")]
         out = []
-        for r in pdf.itertuples(index=False):
-            key = (r.calendar_id, r.day)
-            if key != current:
-                agenda, current = _Agenda(), key
-            out.append(_decide_one(r, agenda))
-        yield pd.DataFrame(out, columns=DECISION.fieldNames())
+        for calendar, day, *request in zip(pdf["calendar_id"], pdf["day"], pdf["event_id"], pdf["action"], *times):
+            if (calendar, day) != current:
+                agenda, current = _Agenda(), (calendar, day)
+            out.append(_decide_one(agenda, *request))
+        decided = pd.DataFrame(out, columns=["decision", "reason", "change"], index=pdf.index, dtype=object)
+        yield pd.concat([pdf.drop(columns=decided.columns, errors="ignore"), decided], axis=1)[DECISION.fieldNames()]
 
 
 def decide(requests: DataFrame, windows: DataFrame) -> DataFrame:
@@ -165,26 +170,25 @@ def _moves(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     was admitted before; a cancel goes to the day where the event is
     admitted at that time (its export day when it never was).
     """
-    placed = decisions.where((F.col("decision") == "accepted") & F.col("action").isin("schedule", "reschedule"))
-    timeline = Window.partitionBy("calendar_id", "event_id").orderBy("updated")
-    releases = (placed.select("calendar_id", "event_id", "updated", "seq", "day",
-                              F.lag("day").over(timeline).alias("from_day"))
-                .where(F.col("from_day").isNotNull() & (F.col("from_day") != F.col("day")))
-                .select("calendar_id", "event_id", F.lit("release").alias("action"),
-                        F.lit(None).cast("timestamp_ntz").alias("start_ts"),
-                        F.lit(None).cast("timestamp_ntz").alias("end_ts"),
-                        F.col("updated").alias("arrival"), F.col("from_day").alias("day"), "updated", "seq"))
-    cancels = requests.where(F.col("action") == "cancel")
-    marks = (placed.select("calendar_id", "event_id", "updated", F.col("day").alias("placed_day"),
-                           F.lit(None).cast("long").alias("seq"))
-             .unionByName(cancels.select("calendar_id", "event_id", "updated",
-                                         F.lit(None).cast("date").alias("placed_day"), "seq")))
-    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    routed = (marks.select("*", F.last("placed_day", ignorenulls=True).over(before).alias("at"))
-              .where(F.col("seq").isNotNull()).select("seq", "at"))
-    cancels = (cancels.join(routed, "seq", "left")
-               .withColumn("day", F.coalesce(F.col("at"), F.col("day"))).drop("at"))
-    return releases.unionByName(cancels.select(*releases.columns))
+    none = F.lit(None)
+    placed = decisions.where((F.col("decision") == "accepted") & F.col("action").isin("schedule", "reschedule")).select(
+        "calendar_id", "event_id", F.lit("release").alias("action"), none.cast("timestamp_ntz").alias("start_ts"),
+        none.cast("timestamp_ntz").alias("end_ts"), F.col("updated").alias("arrival"), "day", "updated", "seq",
+        F.col("day").alias("placed_day"))
+    cancels = requests.where(F.col("action") == "cancel").withColumn("placed_day", none.cast("date"))
+    before = Window.partitionBy("calendar_id", "event_id").orderBy("updated").rowsBetween(
+        Window.unboundedPreceding, -1)
+    moves = placed.unionByName(cancels).withColumn("at", F.last("placed_day", ignorenulls=True).over(before))
+    return moves.where((F.col("action") == "cancel") | (F.col("at") != F.col("day"))).withColumn(
+        "day", F.coalesce("at", "day")).drop("at", "placed_day")
+
+
+def _changed_days(moves: DataFrame, new_moves: DataFrame) -> DataFrame:
+    """The calendars' days whose releases and cancels differ."""
+    columns = ["calendar_id", "event_id", "action", "day", "seq"]
+    both = moves.select(*columns, F.lit(1).alias("n")).unionByName(new_moves.select(*columns, F.lit(-1).alias("n")))
+    return both.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0").select(
+        F.col("calendar_id").alias("_calendar"), F.col("day").alias("_day")).distinct()
 
 
 def with_changes(decisions: DataFrame) -> DataFrame:
@@ -205,9 +209,9 @@ def decide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Days are folded independently; an event that a reschedule moves to
     another day is released on its old day, and cancels are routed to the
     day where the event is admitted.  Those moves depend on decisions, so
-    the days are re-folded until the moves stop changing.  A decision depends
-    only on earlier requests, so every round settles at least one more.  Each
-    round is one distributed job.
+    days whose moves change are folded again until none does; the others
+    keep their decisions.  A decision depends only on earlier requests, so
+    every round settles at least one more.
     """
     from citaflow.plans.booking import Materializer
     from citaflow.session import work_dir
@@ -232,16 +236,16 @@ def decide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(close_sec.isNotNull(), day_at(F.col("day"), close_sec)).alias("close_ts")), "windows")
     placed = reqs.where(F.col("action") != "cancel")
     moves = reqs.where(F.col("action") == "cancel")
-    decisions = None
-    for round_no in itertools.count():
-        decisions = keep(decide(placed.unionByName(moves), windows), f"decisions_{round_no}")
+    decisions = keep(decide(placed.unionByName(moves), windows), "decisions_0")
+    for round_no in itertools.count(1):
         new_moves = keep(_moves(decisions, reqs), f"moves_{round_no}")
-        cols = ["calendar_id", "event_id", "action", "day", "seq"]
-        changed = (new_moves.select(*cols).exceptAll(moves.select(*cols)).count()
-                   + moves.select(*cols).exceptAll(new_moves.select(*cols)).count())
-        moves = new_moves
-        if changed == 0:
+        changed = keep(_changed_days(moves, new_moves), f"changed_{round_no}")
+        if changed.isEmpty():
             break
+        moves = new_moves
+        there = F.col("calendar_id").eqNullSafe(F.col("_calendar")) & F.col("day").eqNullSafe(F.col("_day"))
+        again = decide(placed.unionByName(moves).join(changed, there, "left_semi"), windows)
+        decisions = keep(decisions.join(changed, there, "left_anti").unionByName(again), f"decisions_{round_no}")
     return with_changes(decisions.where(F.col("action") != "release"))
 
 

@@ -127,6 +127,31 @@ def test_reschedule_to_another_day_frees_the_old_slot(spark):
     assert got[("z", "schedule")] == ("refused", "overlap", None)
 
 
+def test_only_days_with_new_moves_are_decided_again(spark, monkeypatch):
+    from citaflow.plans import admission
+    from tests.store import write_store
+
+    def version(event_id, day, hour, updated, status="confirmed"):
+        at = [{"dateTime": f"2026-02-{day:02d}T{hour:02d}:{m}:00-06:00", "date": None, "timeZone": None}
+              for m in ("00", "30")]
+        return (event_id, "agenda", None, None, *at, status, dt.datetime(2026, 1, updated))
+
+    # Calendar export versions made up for the test: x moves from the 2nd to the 3rd, where its cancel then belongs.
+    rows = [version("x", 2, 9, 1), version("x", 3, 10, 2), version("y", 2, 9, 3), version("x", 4, 9, 4, "cancelled"),
+            version("z", 3, 10, 5), *[version(f"o{day}", day, 9, 6) for day in range(10, 20)]]
+    folded = []
+
+    def decided(requests, windows):
+        folded.append({r.day.day for r in requests.select("day").distinct().collect()})
+        return decide(requests, windows)
+
+    monkeypatch.setattr(admission, "decide", decided)
+    root = write_store(spark, {"calendar_events": rows})
+    found = admission.decide_requests(spark, root).collect()
+    assert len(found) == len(rows) and {r.decision for r in found} == {"accepted"}
+    assert folded[0] == {2, 3, *range(10, 20)} and folded[1:] and all(days <= {2, 3} for days in folded[1:])
+
+
 def test_update_after_a_delete_is_unknown(spark):
     from citaflow.operators.calendar_changes import apply_calendar_changes
     events = spark.createDataFrame([("c", "e", _t(9), _t(10), "old", "old")],
