@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ LONGEST = 5
 BLOCK, HELD = 4 << 20, 4_000_000
 # A filter has this many bits (as a power of two) whatever the corpus: 4 MB.
 BITS = 25
+# Lots of texts are kept for this many hashes (as a power of two), one byte each: 4 MB.
+PLACES = 22
 # Shares into which a language's phrases are dealt before the final ranking.
 SHARES = 64
 
@@ -29,14 +32,18 @@ CHARACTERS = bytes(END if b in b".,;:!?\n\x0b\x0c\r" else SPACE if b == 0x09 els
 
 
 class Words:
-    """The words of a block of text: hashes, byte spans and piece numbers."""
+    """The words of a block of text: hashes, byte spans, piece numbers and the lots of their texts.
 
-    def __init__(self, language: str, data: bytes):
+    ``begins`` and ``lots`` tell where each text begins and its lot.
+    """
+
+    def __init__(self, language: str, data: bytes, begins: np.ndarray, lots: np.ndarray):
         characters = np.frombuffer(data, np.uint8)
         inside = np.concatenate([[False], (characters != SPACE) & (characters != END), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.data, self.starts, self.ends = data, edges[::2], edges[1::2]
         self.pieces = np.searchsorted(np.flatnonzero(characters == END), self.starts)
+        self.lots = lots[np.searchsorted(begins, self.starts, "right") - 1]
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int32)
         distinct = pa.Array.from_buffers(pa.binary(), len(self.starts), [
             None, pa.py_buffer(offsets), pa.py_buffer(characters[inside[1:-1]])]).dictionary_encode()
@@ -54,6 +61,11 @@ class Words:
         return b" ".join(self.data[self.starts[at]:self.ends[at + size - 1]].split()).decode("utf-8", "replace")
 
 
+def lot(text: bytes) -> int:
+    """A number from 1 to 65 that a text draws by its content; each is half as likely as the one before."""
+    return 65 - xxhash.xxh3_64_intdigest(text).bit_length()
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """Whole texts of ``lang`` and ``text`` in blocks of one language.
 
@@ -66,11 +78,13 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     def cut() -> Iterator[tuple[str, Words]]:
         for language, texts in held.items():
             data, at = b"\n".join(texts).translate(CHARACTERS), 0
+            begins = np.cumsum([0] + [len(text) + 1 for text in texts[:-1]])
+            lots = np.array([lot(text) for text in texts], np.int8)
             while at < len(data):
                 end = data.rfind(b"\n", at, at + BLOCK) if len(data) - at > BLOCK else -1
                 end = data.find(b"\n", at + BLOCK) if end < 0 < len(data) - at - BLOCK else end
                 end = len(data) if end < 0 else end + 1
-                yield language, Words(language, data[at:end])
+                yield language, Words(language, data[at:end], begins - at, lots)
                 at = end
         held.clear()
 
@@ -103,85 +117,109 @@ def _possible(words: Words, size: int, filters: list[np.ndarray]) -> tuple[np.nd
     return hashes, possible
 
 
-def frequent_filter(docs: DataFrame, size: int, filters: list[np.ndarray], least: int) -> np.ndarray:
-    """Bits of all sequences of ``size`` words that occur ``least`` times or
-    more in a language.  Counts are of 64-bit hashes; no frequent sequence is missed."""
+def frequent_sequences(docs: DataFrame, size: int, filters: list[np.ndarray], least: int) -> DataFrame:
+    """The sequences of ``size`` words that occur ``least`` times or more in a language.
+
+    Returns their 64-bit ``hash``, in which the language takes part, their
+    occurrences ``n``, and the highest ``lot`` of a text that holds them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number = [], 0
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        number = 0
 
         def counted() -> pa.RecordBatch:
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+            hashes, lots = (np.concatenate(column) for column in zip(*held))
+            held.clear()
+            order = np.argsort(hashes)
+            hashes, lots = hashes[order], lots[order]
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            n = np.diff(first, append=len(hashes))
+            return pa.record_batch([pa.array(hashes[first].view(np.int64)), pa.array(n),
+                                    pa.array(np.maximum.reduceat(lots, first))], ["hash", "n", "lot"])
 
         for _, words in blocks(batches):
             hashes, possible = _possible(words, size, shared.value)
-            held.append(hashes[possible])
-            number += len(held[-1])
+            held.append((hashes[possible], words.lots[:len(hashes)][possible]))
+            number += len(held[-1][0])
             if number >= HELD:
                 yield counted()
-                held, number = [], 0
+                number = 0
         if number:
             yield counted()
 
-    counts = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "hash long, n long, lot byte").groupBy("hash").agg(
+        F.sum("n").alias("n"), F.max("lot").alias("lot")).where(F.col("n") >= least)
+
+
+def frequent_filter(frequent: DataFrame) -> np.ndarray:
+    """Bits of the hashes of frequent sequences; none is missed."""
     place = f"shiftrightunsigned(hash, {64 - BITS})"
-    bits = counts.where(F.col("n") >= least).groupBy(F.expr(f"{place} div 64").alias("word")).agg(
+    bits = frequent.groupBy(F.expr(f"{place} div 64").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast({place} % 64 as int)))").alias("bits")).toArrow()
     found = np.zeros(1 << BITS - 6, np.int64)
     found[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
     return found.view(np.uint64)
 
 
-def stripes(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """How often each word follows each sequence that may be frequent.
+def lowest_lots(frequent: DataFrame) -> np.ndarray:
+    """For each place of a hash the lot from which on texts tell its frequent sequences."""
+    lots = frequent.groupBy(F.expr(f"shiftrightunsigned(hash, {64 - PLACES})").alias("place")).agg(
+        F.min("lot").alias("lot"))
+    eight = lots.groupBy(F.expr("place div 8").alias("word")).agg(
+        F.expr("bit_or(shiftleft(cast(lot as long), cast(place % 8 * 8 as int)))").alias("lots")).toArrow()
+    found = np.zeros(1 << PLACES - 3, "<i8")
+    found[eight.column("word").to_numpy()] = eight.column("lots").to_numpy()
+    return found.view(np.int8)
+
 
-    A stripe belongs to a ``prefix`` of up to LONGEST - 1 words in a ``lang``
-    and counts the next words with which it may still be frequent.  That of
-    the empty prefix counts all other words under null, so it adds up to all
-    words.  Every task gives stripes of its own; they are merged word by word.
-    Returns ``lang``, ``prefix``, ``next`` and ``n``.
+def stripes(docs: DataFrame, filters: list[np.ndarray], lots: list[np.ndarray]) -> DataFrame:
+    """The words that follow each sequence, where both together are frequent.
+
+    A stripe belongs to a ``prefix`` of up to LONGEST - 1 words in a ``lang``.
+    Its ``words`` are the ``next`` ones, each with the ``hash`` of the whole
+    sequence.  Only texts with the highest lots tell a sequence, one or two of
+    all that hold it, so stripes grow with the sequences and not with the
+    tasks that meet them.  A few sequences that are not frequent come along.
+    ``n`` of the empty prefix adds up to all words of the language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-    entry = pa.struct([("next", pa.string()), ("n", pa.int64())])
+    shared = docs.sparkSession.sparkContext.broadcast((filters, lots))
+    entry = pa.struct([("next", pa.string()), ("hash", pa.int64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters, lots = shared.value
         texts: dict[tuple[str, int], str] = {}
-        counts: dict[tuple[str, int], int] = defaultdict(int)
-        others: dict[str, int] = defaultdict(int)
+        totals: dict[str, int] = defaultdict(int)
 
         def told() -> pa.RecordBatch:
-            found: dict[tuple[str, str], list[tuple[str | None, int]]] = defaultdict(list)
-            for key, n in counts.items():
-                prefix, _, word = texts[key].rpartition(" ")
-                found[key[0], prefix].append((word, n))
-            for language, n in others.items():
-                found[language, ""].append((None, n))
-            for held in (texts, counts, others):
-                held.clear()
+            found: dict[tuple[str, str], list[tuple[str, int]]] = {(language, ""): [] for language in totals}
+            for (language, h), text in texts.items():
+                prefix, _, word = text.rpartition(" ")
+                found.setdefault((language, prefix), []).append((word, h))
+            numbers = [0 if prefix else totals[language] for language, prefix in found]
+            texts.clear()
+            totals.clear()
             return pa.record_batch([pa.array([k[0] for k in found], pa.string()),
-                                    pa.array([k[1] for k in found], pa.string()),
-                                    pa.array(list(found.values()), pa.list_(entry))], ["lang", "prefix", "words"])
+                                    pa.array([k[1] for k in found], pa.string()), pa.array(numbers, pa.int64()),
+                                    pa.array(list(found.values()), pa.list_(entry))], ["lang", "prefix", "n", "words"])
 
         for language, words in blocks(batches):
+            totals[language] += len(words.hashes)
             for size in range(1, LONGEST + 1):
-                hashes, possible = _possible(words, size, shared.value)
-                places = np.flatnonzero(possible & passes(shared.value[size - 1], hashes))
-                if size == 1:
-                    others[language] += len(hashes) - len(places)
-                distinct, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                for h, at, times in zip(distinct.tolist(), places[first].tolist(), n.tolist()):
-                    key = language, h
-                    if key not in texts:
-                        texts[key] = words.text(at, size)
-                    counts[key] += times
+                hashes, whole = words.sequences(size)
+                places = np.flatnonzero(whole & passes(filters[size - 1], hashes))
+                lowest = lots[size - 1][hashes[places] >> np.uint64(64 - PLACES)]
+                places = places[words.lots[places] >= lowest]
+                distinct, first = np.unique(hashes[places], return_index=True)
+                for h, at in zip(distinct.view(np.int64).tolist(), places[first].tolist()):
+                    if (language, h) not in texts:
+                        texts[language, h] = words.text(at, size)
             if len(texts) >= HELD // 8:
                 yield told()
         yield told()
 
-    own = docs.mapInArrow(count, "lang string, prefix string, words array<struct<next: string, n: long>>")
-    return own.select("lang", "prefix", F.inline("words")).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(tell, "lang string, prefix string, n long, words array<struct<next: string, hash: long>>")
 
 
 def bound(parts: DataFrame) -> DataFrame:
@@ -203,19 +241,27 @@ def collocations(docs: DataFrame, least: int = 100, top: int | None = 2000) -> D
     all; ties go to the more frequent phrase, then to byte order.
 
     A part is as frequent as its phrase at least, so the corpus is read once
-    for each length, and only sequences whose parts are frequent are counted.
-    What tells them is a filter of fixed size; where a very large corpus fills
-    it, more sequences are counted, with the same result.
+    for each length, and only sequences whose parts are frequent are counted,
+    by their 64-bit hashes.  Then one or two texts tell the words of each
+    frequent sequence.  What selects sequences and texts are filters of fixed
+    size; where a very large corpus fills them, more are counted and told, with
+    the same result.
     """
     folder = work_dir(docs.sparkSession, "collocations")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     filters: list[np.ndarray] = []
+    lots: list[np.ndarray] = []
+    counts: list[DataFrame] = []
     for size in range(1, LONGEST + 1):
-        filters.append(frequent_filter(docs, size, filters, least))
-    merged = store(stripes(docs, filters), folder, "stripes")
-    words = merged.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
-    phrases = merged.where(F.col("next").isNotNull() & (F.col("n") >= least)).select(
-        "lang", "prefix", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a"))
+        counts.append(store(frequent_sequences(docs, size, filters, least), folder, f"counts_{size}"))
+        filters.append(frequent_filter(counts[-1]))
+        lots.append(lowest_lots(counts[-1]))
+    told = store(stripes(docs, filters, lots), folder, "stripes")
+    words = told.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
+    named = told.select("lang", "prefix", F.inline("words")).dropDuplicates(["hash"])
+    phrases = store(named.join(reduce(DataFrame.unionAll, counts), "hash").select(
+        "lang", "prefix", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), F.col("n").alias("a")),
+        folder, "phrases")
 
     several = phrases.where("prefix <> ''")
     longer = several.select("lang", "a", F.explode(F.array(

@@ -5,7 +5,8 @@ from collections import Counter
 
 import numpy as np
 
-from citaflow.llm.phrases import bound, collocations
+from citaflow.llm.phrases import (LONGEST, bound, collocations, frequent_filter, frequent_sequences, lowest_lots,
+                                  stripes)
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string"
 
@@ -58,6 +59,21 @@ def test_collocations_match_plain_counting(spark):
     assert few == plain(rows, 12, 7)
 
 
+def test_sequences_are_told_by_few_texts_however_many_tasks_hold_them(spark):
+    generator = np.random.default_rng(7)
+    rows = [(", ".join(f"first{k} second{k}" for k in generator.permutation(60)[:40]), "en") for _ in range(240)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(24).cache()
+    filters, lots, frequent = [], [], set()
+    for size in range(1, LONGEST + 1):
+        counts = frequent_sequences(docs, size, filters, 100).cache()
+        frequent |= {r.hash for r in counts.collect()}
+        filters.append(frequent_filter(counts))
+        lots.append(lowest_lots(counts))
+    told = [w.hash for r in stripes(docs, filters, lots).collect() for w in r.words]
+    assert len(frequent) == 180 and frequent <= set(told)
+    assert len(told) < 3 * len(frequent)
+
+
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([], SCHEMA), 2).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, 1, None)], SCHEMA), 2).count() == 0
